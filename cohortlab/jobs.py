@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from .functions import clinical
 from .plans import cohort as C
+from .plans import describe as D
+from .plans import model as M
 from .plans import regional as R
 from .plans.study import EXCLUSION_COLUMNS, CohortBuild
 from .sources.registry import Tables
@@ -264,3 +266,73 @@ def pooled_rt_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient counts at each step of the cohort build."""
     return study(spark, data_dir).funnel()
+
+
+# Descriptive tables -------------------------------------------------------
+
+def categorical_summary_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and column percentages of categorical cohort variables by radiotherapy receipt."""
+    return D.categorical_summary(study(spark, data_dir).cohort)
+
+
+def median_summary_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and quartiles of numeric cohort variables by radiotherapy receipt."""
+    return D.median_summary(study(spark, data_dir).cohort)
+
+
+def smd_continuous_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means, SDs and standardized mean differences of numeric variables."""
+    return D.smd_continuous(study(spark, data_dir).cohort)
+
+
+def smd_categorical_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized mean difference of each categorical variable."""
+    return D.smd_categorical(study(spark, data_dir).cohort)
+
+
+def baseline_table_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline characteristics table by radiotherapy receipt, with SMDs."""
+    return study(spark, data_dir).baseline_table()
+
+
+# Rate model -----------------------------------------------------------------
+
+def stratum_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model strata of the analytic cohort with size, treated count and covariates."""
+    return study(spark, data_dir).strata
+
+
+def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed levels of each model factor in declared order."""
+    return study(spark, data_dir).levels_table
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model design per stratum: indicator and rescaled numeric term columns."""
+    return study(spark, data_dir).design
+
+
+def poisson_rt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisson model coefficients with model-based and district-clustered SEs."""
+    return study(spark, data_dir).coefficients()
+
+
+def cluster_robust_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District-clustered sandwich covariance of the model coefficients."""
+    b = study(spark, data_dir)
+    return M.covariance_table(spark, b.fit)
+
+
+def rt_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence rate ratios with clustered 95 % limits."""
+    return study(spark, data_dir).rate_ratios()
+
+
+def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-expected treated count per stratum."""
+    return study(spark, data_dir).expected
+
+
+def district_rt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against expected radiotherapy rate per district."""
+    return study(spark, data_dir).district_rates()

@@ -35,6 +35,8 @@ from ..operators.lineage import materialize
 from ..sources.registry import Tables
 from ..spec import DEFAULT_SPEC, StudySpec
 from . import cohort as C
+from . import describe as D
+from . import model as M
 from . import regional as R
 from .outcomes import with_first_radiotherapy, with_follow_up
 
@@ -256,3 +258,43 @@ class CohortBuild:
         return wide.selectExpr(f"stack({len(FUNNEL_STEPS)}, {stack}) as (step, count)").select(
             "step", F.col("count").cast("bigint").alias("count")
         )
+
+    # Model ----------------------------------------------------------------
+    @cached_property
+    def strata(self) -> DataFrame:
+        """Model strata; stored because the fit makes several passes over them."""
+        return materialize(M.stratum_collapse(self.cohort))
+
+    @cached_property
+    def levels_table(self) -> DataFrame:
+        return M.category_levels(self.strata)
+
+    @cached_property
+    def levels(self) -> dict[str, list[str]]:
+        return M.observed_levels(self.levels_table)
+
+    @cached_property
+    def design(self) -> DataFrame:
+        return M.design_matrix(self.strata, self.levels)
+
+    @cached_property
+    def fit(self) -> M.PoissonFit:
+        terms = [name for name, _ in M.term_columns(self.levels)]
+        return M.fit_poisson(self.design, terms)
+
+    @cached_property
+    def expected(self) -> DataFrame:
+        return M.expected_counts(self.design, self.fit, self.spec.expected_digits)
+
+    def coefficients(self) -> DataFrame:
+        return M.coefficient_table(self.t.spark, self.fit)
+
+    def rate_ratios(self) -> DataFrame:
+        return M.rate_ratios(self.coefficients(), self.spec.z_value, self.spec.irr_digits)
+
+    def district_rates(self) -> DataFrame:
+        return M.observed_vs_expected(self.expected, M.pooled_rate(self.strata), self.spec.share_digits)
+
+    # Descriptive tables ---------------------------------------------------
+    def baseline_table(self) -> DataFrame:
+        return D.baseline_table(self.cohort)
