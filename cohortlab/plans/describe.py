@@ -14,16 +14,22 @@ Only the categorical SMD needs matrix algebra; it runs per variable in
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .model import FACTOR_LEVELS
 
+# Task code of this module (pandas functions run on executors) is shipped by
+# value, so executors need NumPy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GROUPS = ("0", "1", "Overall")
 
 CATEGORICAL_VARIABLES = (

@@ -24,15 +24,17 @@ uncentred parameterisation, so only internal numerics change.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,10 @@ from pyspark.sql import types as T
 from ..functions.numeric import round_half_even, rounded_ratio
 from ..operators.lineage import materialize
 
+# Task code of this module (pandas functions run on executors) is shipped by
+# value, so executors need NumPy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Declared levels of each model factor, reference level first.
 FACTOR_LEVELS: dict[str, tuple[str, ...]] = {
     "age_group": ("50-54", "18-39", "40-44", "45-49", "55-59", "60-64", "65-69", "70-74", "75-79", "80+"),
@@ -173,8 +179,11 @@ def _cross_sums(df: DataFrame, cols: Sequence[str], weight: Column) -> np.ndarra
         yield pd.DataFrame({"_m": [acc.ravel().tolist()]})
 
     parts = df.select(*[F.col(c).cast("double").alias(c) for c in cols], weight.cast("double").alias("_w"))
+    # A zero matrix keeps the sum defined when the input has no partitions.
+    zero = df.sparkSession.createDataFrame([([0.0] * (p * p),)], "_m array<double>")
     total = (
         parts.mapInPandas(partial, "_m array<double>")
+        .unionByName(zero)
         .select(array_to_vector("_m").alias("_v"))
         .agg(Summarizer.sum(F.col("_v")).alias("_s"))
         .collect()[0]["_s"]
@@ -229,7 +238,9 @@ class PoissonFit:
         return np.sqrt(np.clip(np.diag(self.robust), 0.0, None))
 
     def linear_predictor(self) -> Column:
-        """``x'b`` as a column expression over the design columns."""
+        """``x'b`` as a column expression over the design columns (null for an empty fit)."""
+        if not self.columns:
+            return F.lit(None).cast("double")
         expr = F.lit(0.0)
         for col, b in zip(self.columns, self.beta):
             expr = expr + (F.lit(float(b)) if col == "_one" else F.col(col) * F.lit(float(b)))
@@ -257,7 +268,9 @@ def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "di
     xtx = _cross_sums(rows, candidates, F.lit(1.0))
     keep = non_aliased(xtx)
     if not keep or keep[0] != 0:
-        raise ValueError("the model has no rows to fit")
+        # No stratum has all covariates: nothing can be estimated or scored.
+        empty = np.zeros((0, 0))
+        return PoissonFit([], [], np.zeros(0), empty, empty, 0, 0)
     columns = [candidates[i] for i in keep]
     features = columns[1:]
     n_clusters = rows.select(cluster).distinct().count()

@@ -86,6 +86,14 @@ class Tables:
         self.data_dir = data_dir
         self._cache: dict = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
+        """Tables backed by given DataFrames (for example rows built in a test)."""
+        t = cls(spark, "")
+        for name, df in frames.items():
+            t._cache[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+        return t
+
     def rows(self, name: str) -> int:
         """Row count of an input table (answered from Parquet metadata), cached."""
         key = "_rows_" + name
