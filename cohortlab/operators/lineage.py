@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
+    """The shared checkpoint folder of the session, if one is configured."""
+    sc = spark.sparkContext
+    return sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or None
 
 
 def materialize(df: DataFrame) -> DataFrame:
