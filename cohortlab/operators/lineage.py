@@ -6,10 +6,15 @@ the whole cohort build each time.  When the cluster names a shared
 lineage and survives the loss of executors.  Without that setting the result
 is persisted in memory and on disk; lost blocks are then recomputed from the
 lineage.  Machine-local temporary folders are never used.
+
+Stored results are named after a fresh random id and are not removed by the
+library; the folder's owner decides how long it keeps them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +26,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a DataFrame reading the stored result."""
+    """Compute ``df`` once and return a DataFrame reading the stored result.
+
+    With a shared checkpoint folder the rows are written there as Parquet and
+    read back: one computation, a plan without the original lineage, and
+    file statistics that let the planner size later joins.  Every call
+    writes a new folder of its own.
+    """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder is not None:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        path = f"{folder.rstrip('/')}/cohortlab-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored
