@@ -1,0 +1,6 @@
+"""Streaming operators.
+
+The study is a batch analysis of a closed registry extract (diagnoses up to a
+study end date, follow-up censored there), so it has no streaming operators:
+every job in this package reads the whole tables as a batch.
+"""
