@@ -101,11 +101,21 @@ UICC_M0_RULES = (
 
 
 def uicc_stage(t: Column, n: Column, m: Column) -> Column:
-    """Stage from cleaned T, N and M; unknown combinations give null."""
-    expr = F.when(m == "1", F.lit("IV")).when((m == "0") & (n == "3"), F.lit("IIIC"))
+    """Stage from cleaned T, N and M; unknown combinations give null.
+
+    The M0 rules are one literal map keyed by ``T|N``, so each of T, N and M
+    is referenced only a few times and the expression stays small when the
+    optimizer inlines the cleaned categories or pushes a stage filter down.
+    """
+    pairs = []
     for tv, nv, stage in UICC_M0_RULES:
-        expr = expr.when((m == "0") & (t == tv) & (n == nv), F.lit(stage))
-    return expr
+        pairs += [F.lit(f"{tv}|{nv}"), F.lit(stage)]
+    by_t_and_n = F.try_element_at(F.create_map(*pairs), F.concat(t, F.lit("|"), n))
+    return (
+        F.when(m == "1", F.lit("IV"))
+        .when((m == "0") & (n == "3"), F.lit("IIIC"))
+        .when(m == "0", by_t_and_n)
+    )
 
 
 # Grade codes: well/moderately differentiated, poorly differentiated.
