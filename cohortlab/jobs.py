@@ -336,3 +336,34 @@ def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_rt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against expected radiotherapy rate per district."""
     return study(spark, data_dir).district_rates()
+
+
+# Reports ----------------------------------------------------------------------
+
+REPORTS = ("table1_baseline_by_rt", "model_irr", "district_rt_rates")
+
+
+def write_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Build the cohort once and write the study's outputs under ``out_dir``.
+
+    Writes the analytic cohort as a Parquet table and three ';'-separated
+    reports with a header and ``NA`` for missing values: the baseline table,
+    the rate ratios and the observed-versus-expected district rates.  All of
+    them come from one ``CohortBuild``, so the cohort and the fit are computed
+    once.  Returns the path of each output.
+    """
+    from .sources.files import write_report
+
+    b = study(spark, data_dir)
+    out = out_dir.rstrip("/")
+    paths = {"analytic_cohort": f"{out}/analytic_cohort"}
+    b.cohort.write.mode("overwrite").parquet(paths["analytic_cohort"])
+    outputs = {
+        "table1_baseline_by_rt": b.baseline_table(),
+        "model_irr": b.rate_ratios(),
+        "district_rt_rates": b.district_rates(),
+    }
+    for name, df in outputs.items():
+        paths[name] = f"{out}/{name}"
+        write_report(df, paths[name])
+    return paths

@@ -53,3 +53,17 @@ def test_headerless_centres_and_sheet_export(spark):
     )
     types = drop_label_rows(read_delimited(spark, str(folder / "types.csv"), SCHEMAS["district_types"]), "area_key")
     assert [r["area_key"] for r in types.collect()] == ["01001000"]
+
+
+def test_study_reports_written(spark, medium_dir):
+    from cohortlab.jobs import write_reports
+
+    out = _scratch() / "out"
+    paths = write_reports(spark, medium_dir, str(out))
+    assert spark.read.parquet(paths["analytic_cohort"]).count() > 0
+    irr = (Path(paths["model_irr"]) / next(p.name for p in Path(paths["model_irr"]).glob("part-*.csv"))).read_text()
+    assert irr.splitlines()[0] == "IRR;LL;UL;variable"
+    rates = "".join(p.read_text() for p in Path(paths["district_rt_rates"]).glob("part-*.csv"))
+    assert rates.splitlines()[0].startswith("kreis_id;all;st_obs;st_pred")
+    table = "".join(p.read_text() for p in Path(paths["table1_baseline_by_rt"]).glob("part-*.csv"))
+    assert table.splitlines()[0] == "variable;Overall;0;1;SMD"
