@@ -26,6 +26,18 @@ ELIGIBLE_COLUMNS = (
 )
 
 
+def diagnosis_fields(tumors: DataFrame, derive: bool) -> DataFrame:
+    """Diagnosis year and state: as supplied, or derived from the date and the district code."""
+    if not derive:
+        return tumors
+    return tumors.withColumns(
+        {
+            "diagnosis_year": F.year("diagnosis_date"),
+            "state": digits_to_int(F.substring("district_code", 1, 2)),
+        }
+    )
+
+
 def eligible_tumors(tumors: DataFrame, spec: StudySpec, clinical: bool = True) -> DataFrame:
     """First breast tumour per patient that meets the site, state, year and age limits.
 
@@ -35,6 +47,7 @@ def eligible_tumors(tumors: DataFrame, spec: StudySpec, clinical: bool = True) -
     diagnosis date counts as earliest; ties go to the smallest tumour id.
     """
     extra = list(CLINICAL_COLUMNS) if clinical else []
+    tumors = diagnosis_fields(tumors, spec.derive_diagnosis_fields)
     sited = tumors.filter(F.col("icd10").isin(*spec.site_codes)).select(
         "patient_id", "tumor_id", "diagnosis_date", "diagnosis_year", "age", "state",
         digits_to_int("district_code").alias("district_id"), *extra,
@@ -126,7 +139,7 @@ def treatment_sequence(first_days: DataFrame) -> DataFrame:
 
 def bcs_cohort(eligible: DataFrame, sequence: DataFrame) -> DataFrame:
     """Eligible tumours treated by breast-conserving surgery alone within the window."""
-    bet = sequence.filter(F.col("sequence") == "bet").select("tumor_id", "bcs_day")
+    bet = sequence.filter(F.col("sequence") == "bet").select("tumor_id", "bcs_day", "sequence")
     return eligible.join(bet, "tumor_id", "inner")
 
 

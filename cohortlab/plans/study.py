@@ -1,9 +1,8 @@
 """The whole cohort build, from registry and regional tables to the analytic cohort.
 
-``CohortBuild`` names every intermediate result of the study as a lazy
-DataFrame.  Nothing runs until an action is called on one of them; asking for
-the analytic cohort produces one Catalyst plan that covers the entire build,
-so filters are pushed into the scans and unused columns are pruned.
+``CohortBuild`` names every intermediate result of the study as a
+DataFrame.  Each stage is a lazy Catalyst plan over the stages before it, so
+filters are pushed into the scans and unused columns are pruned.
 
 Shuffle layout of the build (registry tables grow, lookups do not):
 
@@ -13,10 +12,15 @@ Shuffle layout of the build (registry tables grow, lookups do not):
   one row per tumour before they meet the cohort;
 * radiotherapy series -> joined on tumour keys and reduced to one row per
   tumour (partial aggregation), then left-joined back;
-* district lookups (a few hundred rows each) are broadcast after a row-count
-  check; district-level results derived from the registry (case rates,
-  mastectomy rates) are left to adaptive execution, which broadcasts them at
-  run time once their real size is known.
+* district lookups (a few hundred rows each) are broadcast when the row
+  count of their source file is under a bound; district-level results
+  derived from the registry (case rates, mastectomy rates) are left to
+  adaptive execution, which broadcasts them at run time once their real size
+  is known.
+
+``CohortBuild(reuse=True)`` stores the stages that several later stages read
+(eligible tumours, treatment sequences, the cohort after exclusions), so
+their scans and shuffles run once per build.
 """
 
 from __future__ import annotations
@@ -126,8 +130,7 @@ class CohortBuild:
     @cached_property
     def bcs(self) -> DataFrame:
         """BCS-only cohort with the raw clinical columns and the sequence label."""
-        bet = self.sequence.filter(F.col("sequence") == "bet").select("tumor_id", "bcs_day", "sequence")
-        return self.eligible.join(bet, "tumor_id", "inner")
+        return C.bcs_cohort(self.eligible, self.sequence)
 
     @cached_property
     def denominator(self) -> DataFrame:

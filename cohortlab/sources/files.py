@@ -41,6 +41,30 @@ def read_text_columns(
     return read_delimited(spark, path, schema, sep=sep, header=header)
 
 
+def read_decimal_comma(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
+    """Read a German-locale export into ``schema``: decimal commas, placeholder text as null.
+
+    Every field is read as text first; double columns are then parsed with
+    the comma read as a decimal point and other columns cast with
+    ``try_cast``, so ``'6,81'`` gives 6.81 and ``'k.A.'`` gives null.
+    """
+    raw = read_text_columns(spark, path, [f.name for f in schema.fields], sep=sep)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.regexp_replace(c, ",", ".").try_cast(f.dataType)
+        elif not isinstance(f.dataType, T.StringType):
+            c = c.try_cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)
+
+
+def load_sheet_export(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Read a spreadsheet exported to CSV, dropping label rows under the header."""
+    return drop_label_rows(read_delimited(spark, path, schema), key)
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Write a report as ';'-separated text with a header and NA for missing.
 

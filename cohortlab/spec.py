@@ -19,6 +19,10 @@ class StudySpec:
         "c50.0", "c50.1", "c50.2", "c50.3", "c50.4", "c50.5", "c50.6",
     )
     states: tuple[int, int] = (1, 16)
+    # Use the registry-supplied diagnosis year and state (False), or derive
+    # them from the diagnosis date and the first two digits of the district
+    # code (True), for extracts that do not carry the supplied fields.
+    derive_diagnosis_fields: bool = False
     diagnosis_years: tuple[int, int] = (2020, 2022)
     # Eligible age at diagnosis: min_age <= age < max_age on the supplied age.
     min_age: float = 18.0

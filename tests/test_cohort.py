@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans.study import CohortBuild
 from cohortlab.sources.registry import SCHEMAS, Tables
+from cohortlab.spec import DEFAULT_SPEC
 
 D0 = dt.date(2021, 3, 1)
 
@@ -267,3 +268,28 @@ def test_exclusions_age_boundary(spark):
     dep = [dict(district_id=1001, year=2021, score=0.2, quintile=3)]
     b = build(spark, tumors=tumors, surgeries=surgeries, procedures=procedures, deprivation=dep)
     assert [r["tumor_id"] for r in b.exclusions.collect()] == [2]
+
+
+def test_derived_diagnosis_fields(spark):
+    from dataclasses import replace
+
+    tumors = [tumour(1, 1, diagnosis_year=None, state=None, district_code="05111"),
+              tumour(2, 2, diagnosis_year=2021, state=3, diagnosis_date=dt.date(2019, 2, 1))]
+    frames = {name: frame(spark, name, tumors if name == "tumors" else []) for name in SCHEMAS}
+    b = CohortBuild(Tables.from_frames(spark, frames), spec=replace(DEFAULT_SPEC, derive_diagnosis_fields=True), reuse=False)
+    got = {r["tumor_id"]: (r["diagnosis_year"], r["state"]) for r in b.eligible.collect()}
+    assert got == {1: (2021, 5)}
+
+
+def test_results_do_not_depend_on_row_order(spark, medium_dir):
+    """Shuffled and repartitioned inputs give the same cohort stages."""
+    base = Tables(spark, medium_dir)
+    shuffled = Tables.from_frames(
+        spark,
+        {n: getattr(base, n).orderBy(F.rand(seed=3)).repartition(5) for n in SCHEMAS},
+    )
+    a, b = CohortBuild(base, reuse=False), CohortBuild(shuffled, reuse=False)
+    for stage in ("eligible", "patients_first", "sequence", "radiotherapy"):
+        left = getattr(a, stage)
+        right = getattr(b, stage)
+        assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0, stage

@@ -67,3 +67,14 @@ def test_study_reports_written(spark, medium_dir):
     assert rates.splitlines()[0].startswith("kreis_id;all;st_obs;st_pred")
     table = "".join(p.read_text() for p in Path(paths["table1_baseline_by_rt"]).glob("part-*.csv"))
     assert table.splitlines()[0] == "variable;Overall;0;1;SMD"
+
+
+def test_read_decimal_comma_typed(spark):
+    from cohortlab.sources.files import read_decimal_comma
+
+    folder = _scratch()
+    # A made-up export with a placeholder and a bad number.
+    (folder / "x.csv").write_text("d;v;w\n1001;1,25;7\n1002;k.A.;x\n")
+    schema = T.StructType([T.StructField("d", T.IntegerType()), T.StructField("v", T.DoubleType()),
+                           T.StructField("w", T.IntegerType())])
+    assert sorted(read_decimal_comma(spark, str(folder / "x.csv"), schema).collect()) == [(1001, 1.25, 7), (1002, None, None)]
