@@ -272,22 +272,22 @@ def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_summary_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and column percentages of categorical cohort variables by radiotherapy receipt."""
-    return D.categorical_summary(study(spark, data_dir).cohort)
+    return D.categorical_summary(study(spark, data_dir).stored_cohort)
 
 
 def median_summary_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and quartiles of numeric cohort variables by radiotherapy receipt."""
-    return D.median_summary(study(spark, data_dir).cohort)
+    return D.median_summary(study(spark, data_dir).stored_cohort)
 
 
 def smd_continuous_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means, SDs and standardized mean differences of numeric variables."""
-    return D.smd_continuous(study(spark, data_dir).cohort)
+    return D.smd_continuous(study(spark, data_dir).stored_cohort)
 
 
 def smd_categorical_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized mean difference of each categorical variable."""
-    return D.smd_categorical(study(spark, data_dir).cohort)
+    return D.smd_categorical(study(spark, data_dir).stored_cohort)
 
 
 def baseline_table_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:

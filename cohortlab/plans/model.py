@@ -40,7 +40,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import round_half_even, rounded_ratio
-from ..operators.lineage import materialize
 
 # Task code of this module (pandas functions run on executors) is shipped by
 # value, so executors need NumPy and pandas but not this package installed.
@@ -160,8 +159,8 @@ def design_matrix(strata: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     )
 
 
-def _cross_sums(df: DataFrame, cols: Sequence[str], weight: Column) -> np.ndarray:
-    """``sum w x x'`` over the rows of ``df`` as a symmetric numpy matrix.
+def _cross_sums(df: DataFrame, cols: Sequence[str], weight: Column) -> tuple[np.ndarray, int]:
+    """``sum w x x'`` over the rows of ``df`` as a symmetric numpy matrix, and the row count.
 
     Each partition reduces its rows to one p-by-p partial sum with NumPy
     (Arrow batches in, one row out); MLlib's ``Summarizer`` then adds the
@@ -172,15 +171,17 @@ def _cross_sums(df: DataFrame, cols: Sequence[str], weight: Column) -> np.ndarra
 
     def partial(batches):
         acc = np.zeros((p, p))
+        rows = 0
         for pdf in batches:
             x = pdf[list(cols)].to_numpy(dtype=float)
             w = pdf["_w"].to_numpy(dtype=float)
             acc += (x * w[:, None]).T @ x
-        yield pd.DataFrame({"_m": [acc.ravel().tolist()]})
+            rows += len(pdf)
+        yield pd.DataFrame({"_m": [acc.ravel().tolist() + [float(rows)]]})
 
     parts = df.select(*[F.col(c).cast("double").alias(c) for c in cols], weight.cast("double").alias("_w"))
     # A zero matrix keeps the sum defined when the input has no partitions.
-    zero = df.sparkSession.createDataFrame([([0.0] * (p * p),)], "_m array<double>")
+    zero = df.sparkSession.createDataFrame([([0.0] * (p * p + 1),)], "_m array<double>")
     total = (
         parts.mapInPandas(partial, "_m array<double>")
         .unionByName(zero)
@@ -188,10 +189,9 @@ def _cross_sums(df: DataFrame, cols: Sequence[str], weight: Column) -> np.ndarra
         .agg(Summarizer.sum(F.col("_v")).alias("_s"))
         .collect()[0]["_s"]
     )
-    if total is None:
-        return np.zeros((p, p))
-    m = total.toArray().reshape(p, p)
-    return (m + m.T) / 2.0
+    values = total.toArray()
+    m = values[: p * p].reshape(p, p)
+    return (m + m.T) / 2.0, int(round(values[-1]))
 
 
 def non_aliased(xtx: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[int]:
@@ -257,15 +257,20 @@ class PoissonFit:
 
 def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "district_id",
                 max_iter: int = 100, tol: float = 1e-10) -> PoissonFit:
-    """Fit ``treated ~ Poisson(n exp(x'b))`` over the strata flagged ``in_fit``."""
+    """Fit ``treated ~ Poisson(n exp(x'b))`` over the strata flagged ``in_fit``.
+
+    The design is read once per pass (one for aliasing, one per iteration,
+    two for the sandwich), so it should come from stored strata, as the
+    ``CohortBuild`` stages do.
+    """
     year_col = design_column("diagnosis_year")
     rows = design.filter(F.col("in_fit")).withColumn("_one", F.lit(1.0))
     if "diagnosis_year" in term_names:
         rows = rows.withColumn(year_col, F.col(year_col) - F.lit(YEAR_CENTRE))
-    rows = materialize(rows.withColumn("_offset", F.log(F.col("n").cast("double"))))
+    rows = rows.withColumn("_offset", F.log(F.col("n").cast("double")))
 
     candidates = ["_one", *[design_column(t) for t in term_names]]
-    xtx = _cross_sums(rows, candidates, F.lit(1.0))
+    xtx, _ = _cross_sums(rows, candidates, F.lit(1.0))
     keep = non_aliased(xtx)
     if not keep or keep[0] != 0:
         # No stratum has all covariates: nothing can be estimated or scored.
@@ -273,9 +278,6 @@ def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "di
         return PoissonFit([], [], np.zeros(0), empty, empty, 0, 0)
     columns = [candidates[i] for i in keep]
     features = columns[1:]
-    n_clusters = rows.select(cluster).distinct().count()
-    if n_clusters < 2:
-        raise ValueError("clustered standard errors need at least two districts")
 
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(rows) if features else rows.withColumn("_features", F.array())
     glr = GeneralizedLinearRegression(
@@ -290,7 +292,7 @@ def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "di
     for col, b in zip(columns, beta_c):
         eta = eta + F.col(col) * F.lit(float(b))
     scored = rows.withColumn("_mu", F.col("n") * F.exp(eta + F.lit(0.0)))
-    info = _cross_sums(scored, columns, F.col("_mu"))
+    info, _ = _cross_sums(scored, columns, F.col("_mu"))
     bread_c = np.linalg.inv(info)
 
     # Score of each district: sum over its strata of x (treated - mu).
@@ -303,7 +305,9 @@ def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "di
         .select(vector_to_array("_g").alias("_g"))
         .select(*[F.col("_g")[k].alias(f"g_{k}") for k in range(len(columns))])
     )
-    meat = _cross_sums(scores, [f"g_{k}" for k in range(len(columns))], F.lit(1.0))
+    meat, n_clusters = _cross_sums(scores, [f"g_{k}" for k in range(len(columns))], F.lit(1.0))
+    if n_clusters < 2:
+        raise ValueError("clustered standard errors need at least two districts")
     g = float(n_clusters)
     robust_c = (g / (g - 1.0)) * bread_c @ meat @ bread_c
 

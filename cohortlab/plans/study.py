@@ -245,12 +245,13 @@ class CohortBuild:
             n(self.eligible, "eligible"),
             seq,
             n(self.bcs, "bcs_cohort"),
-            n(self.radiotherapy.filter(F.col("rt") == 1), "treated_in_year"),
+            self.radiotherapy.agg(F.count_if(F.col("rt") == 1).alias("treated_in_year")),
             n(self.exclusions, "after_exclusions"),
             n(self.case_rates, "districts_30"),
             n(self.trimmed, "districts_kept"),
-            n(self.cohort, "final_cohort"),
-            n(self.cohort.filter(F.col("rt") == 1), "final_treated"),
+            self.cohort.agg(
+                F.count(F.lit(1)).alias("final_cohort"), F.count_if(F.col("rt") == 1).alias("final_treated")
+            ),
         ]
         # Every part is a single aggregated row: joining them side by side
         # is a chain of one-row broadcasts.
@@ -262,6 +263,11 @@ class CohortBuild:
             "step", F.col("count").cast("bigint").alias("count")
         )
 
+    @cached_property
+    def stored_cohort(self) -> DataFrame:
+        """The analytic cohort, stored when reused (the descriptive tables read it several times)."""
+        return self._shared(self.cohort)
+
     # Model ----------------------------------------------------------------
     @cached_property
     def strata(self) -> DataFrame:
@@ -300,4 +306,4 @@ class CohortBuild:
 
     # Descriptive tables ---------------------------------------------------
     def baseline_table(self) -> DataFrame:
-        return D.baseline_table(self.cohort)
+        return D.baseline_table(self.stored_cohort)
