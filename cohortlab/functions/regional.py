@@ -49,7 +49,7 @@ def centre_location(has_centre="has_centre", location_type="location_type") -> C
     peripheral, counts as ``none``.
     """
     h, lt = _col(has_centre), _col(location_type)
-    # A type naming both counts as central, as in the original recode order.
+    # A type naming both counts as central: the central test comes first.
     with_centre = (
         F.when(lt.contains("zentral"), F.lit("central district"))
         .when(lt.contains("peripher"), F.lit("peripheral district"))
