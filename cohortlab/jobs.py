@@ -41,7 +41,7 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def eligible_tumors(spark: SparkSession, data_dir: str) -> DataFrame:
     """First breast tumour per patient within the study's site, state, year and age limits."""
-    return _lazy(spark, data_dir).eligible.select(*C.ELIGIBLE_COLUMNS)
+    return _lazy(spark, data_dir).eligible_tumours.select(*C.ELIGIBLE_COLUMNS)
 
 
 def patients_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def follow_up_status(spark: SparkSession, data_dir: str) -> DataFrame:
     from .plans.outcomes import with_follow_up
 
     b = study(spark, data_dir)
-    return with_follow_up(b.bcs.select("tumor_id", "patient_id", "diagnosis_date"), b.patients_first, b.spec).select(
+    return with_follow_up(b.bcs.select("tumor_id", "patient_id", "diagnosis_date", "death_date"), b.spec).select(
         "tumor_id", "patient_id", "death_date", "status", "fu_days"
     )
 
@@ -171,7 +171,7 @@ def histology_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumor_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """State abbreviation and East/West flag per eligible tumour."""
-    return R.tumor_region(_lazy(spark, data_dir).eligible)
+    return R.tumor_region(_lazy(spark, data_dir).eligible_tumours)
 
 
 # Regional lookups --------------------------------------------------------

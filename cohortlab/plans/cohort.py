@@ -147,7 +147,8 @@ def with_death_date(df: DataFrame, patients_first: DataFrame, spec: StudySpec) -
     """Add ``death_date`` (and ``deceased``) from each patient's authoritative row.
 
     A missing patient row, a null flag or a death flag without a date mean
-    alive.
+    alive.  Both sides are keyed by patient, so after the first-per-patient
+    steps this join needs no further shuffle.
     """
     vital = patients_first.select(
         "patient_id",
@@ -157,22 +158,17 @@ def with_death_date(df: DataFrame, patients_first: DataFrame, spec: StudySpec) -
     return df.join(vital, "patient_id", "left")
 
 
-def mastectomy_denominator(
-    eligible: DataFrame, patients_first: DataFrame, sequence: DataFrame, spec: StudySpec
-) -> DataFrame:
+def mastectomy_denominator(eligible: DataFrame, sequence: DataFrame, spec: StudySpec) -> DataFrame:
     """Every eligible tumour followed at least the minimum time, marked if mastectomy came first.
 
     Operated or not and at any stage: this is the denominator of the
     district mastectomy rate.  No upper cap on follow-up applies here.
+    ``eligible`` carries ``death_date`` (see ``with_death_date``).
     """
     end = F.lit(spec.study_end)
     seq = sequence.select("tumor_id", "sequence")
     return (
-        with_death_date(
-            eligible.select("patient_id", "tumor_id", "district_id", "diagnosis_year", "diagnosis_date"),
-            patients_first,
-            spec,
-        )
+        eligible.select("patient_id", "tumor_id", "district_id", "diagnosis_year", "diagnosis_date", "death_date")
         .filter(F.datediff(F.least(F.col("death_date"), end), F.col("diagnosis_date")) >= spec.min_follow_up_days)
         .join(seq, "tumor_id", "left")
         .select(

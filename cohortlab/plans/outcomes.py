@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import first_event_in_window
 from ..spec import StudySpec
-from .cohort import with_death_date
 
 
 def with_first_radiotherapy(cohort: DataFrame, radiation: DataFrame, spec: StudySpec) -> DataFrame:
@@ -28,8 +27,8 @@ def with_first_radiotherapy(cohort: DataFrame, radiation: DataFrame, spec: Study
     )
 
 
-def with_follow_up(cohort: DataFrame, patients_first: DataFrame, spec: StudySpec) -> DataFrame:
-    """Add ``deceased``, ``death_date``, ``status`` and ``fu_days``.
+def with_follow_up(cohort: DataFrame, spec: StudySpec) -> DataFrame:
+    """Add ``status`` and ``fu_days`` to a cohort that carries ``death_date``.
 
     Survivors count as followed to the study end.  Fewer than the minimum
     days gives a null follow-up (status kept); more than the cap gives the cap
@@ -40,8 +39,7 @@ def with_follow_up(cohort: DataFrame, patients_first: DataFrame, spec: StudySpec
     fu = F.datediff(F.least(death, end), F.col("diagnosis_date"))
     status = F.when(death.isNotNull() & (death <= end), 1).otherwise(0)
     return (
-        with_death_date(cohort, patients_first, spec)
-        .withColumn("_fu", fu)
+        cohort.withColumn("_fu", fu)
         .withColumn("status", F.when(F.col("_fu") > spec.max_follow_up_days, 0).otherwise(status))
         .withColumn(
             "fu_days",

@@ -103,9 +103,21 @@ class CohortBuild:
         return materialize(df) if self.reuse else df
 
     # Registry cohort -----------------------------------------------------
+    @cached_property
+    def eligible_tumours(self) -> DataFrame:
+        """First eligible tumour per patient, as a lazy plan."""
+        return C.eligible_tumors(self.t.tumors, self.spec)
+
     @cached_property
     def eligible(self) -> DataFrame:
-        return self._shared(C.eligible_tumors(self.t.tumors, self.spec))
+        """Eligible tumours with the patient's vital status (``deceased``, ``death_date``)."""
+        return self._shared(C.with_death_date(self.eligible_tumours, self.patients_first, self.spec))
+
+    @property
+    def _eligible_keys(self) -> DataFrame:
+        # The stored stage when there is one; otherwise the plan without the
+        # vital-status join, which event windows do not need.
+        return self.eligible if self.reuse else self.eligible_tumours
 
     @cached_property
     def patients_first(self) -> DataFrame:
@@ -117,7 +129,7 @@ class CohortBuild:
 
     @cached_property
     def surgeries_in_window(self) -> DataFrame:
-        return C.surgeries_in_window(self.eligible, self.t.surgeries, self.operation_flags, self.spec)
+        return C.surgeries_in_window(self._eligible_keys, self.t.surgeries, self.operation_flags, self.spec)
 
     @cached_property
     def first_surgery_days(self) -> DataFrame:
@@ -134,7 +146,7 @@ class CohortBuild:
 
     @cached_property
     def denominator(self) -> DataFrame:
-        return C.mastectomy_denominator(self.eligible, self.patients_first, self.sequence, self.spec)
+        return C.mastectomy_denominator(self.eligible, self.sequence, self.spec)
 
     @cached_property
     def mastectomy_panel(self) -> DataFrame:
@@ -167,7 +179,7 @@ class CohortBuild:
             ["district_id", "diagnosis_year"],
             "deprivation",
         )
-        df = with_follow_up(self.radiotherapy, self.patients_first, self.spec)
+        df = with_follow_up(self.radiotherapy, self.spec)
         df = with_clinical_recodes(df)
         # The carried-forward panel has at most three rows per source row.
         bound = 3 * self.t.rows("deprivation")

@@ -155,7 +155,7 @@ def test_follow_up(spark):
     b = build(spark, tumors=tumors, patients=patients, surgeries=surgeries, procedures=procedures)
     from cohortlab.plans.outcomes import with_follow_up
 
-    got = {r["tumor_id"]: (r["fu_days"], r["status"]) for r in with_follow_up(b.bcs, b.patients_first, b.spec).collect()}
+    got = {r["tumor_id"]: (r["fu_days"], r["status"]) for r in with_follow_up(b.bcs, b.spec).collect()}
     assert got == {i: (c[3], c[4]) for i, c in enumerate(cases, start=1)}
 
 
