@@ -350,14 +350,15 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     reports with a header and ``NA`` for missing values: the baseline table,
     the rate ratios and the observed-versus-expected district rates.  All of
     them come from one ``CohortBuild``, so the cohort and the fit are computed
-    once.  Returns the path of each output.
+    once.  Outputs that already exist are not replaced; the write fails.
+    Returns the path of each output.
     """
     from .sources.files import write_report
 
     b = study(spark, data_dir)
     out = out_dir.rstrip("/")
     paths = {"analytic_cohort": f"{out}/analytic_cohort"}
-    b.cohort.write.mode("overwrite").parquet(paths["analytic_cohort"])
+    b.cohort.write.mode("errorifexists").parquet(paths["analytic_cohort"])
     outputs = {
         "table1_baseline_by_rt": b.baseline_table(),
         "model_irr": b.rate_ratios(),

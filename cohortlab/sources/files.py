@@ -69,11 +69,12 @@ def write_report(df: DataFrame, path: str) -> None:
     """Write a report as ';'-separated text with a header and NA for missing.
 
     Reports are small (one row per district or model term), so the output is
-    coalesced to one file for readers that expect a single table.
+    coalesced to one file for readers that expect a single table.  An
+    existing ``path`` is never replaced: the write fails instead.
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("sep", ";")
         .option("header", True)
         .option("nullValue", "NA")
