@@ -91,7 +91,12 @@ def operation_flags(procedures: DataFrame, spec: StudySpec) -> DataFrame:
     Codes that are neither are dropped before the shuffle: they cannot change
     the maximum of a kept group, and groups without a flag are dropped anyway.
     """
-    flagged = procedure_flags(procedures, spec).filter((F.col("mast") == 1) | (F.col("bcs") == 1))
+    breast = None
+    for frag in (*spec.mastectomy_codes, *spec.bcs_codes):
+        term = F.col("code").contains(frag)
+        breast = term if breast is None else (breast | term)
+    # A plain substring predicate on the raw column reaches the Parquet scan.
+    flagged = procedure_flags(procedures.filter(breast), spec)
     return (
         flagged.groupBy("procedure_id", "surgery_id")
         .agg(F.max("mast").alias("mast_m"), F.max("bcs").alias("bcs_m"))
