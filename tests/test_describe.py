@@ -74,3 +74,22 @@ def test_baseline_table_shape(spark, medium_dir):
     assert n_all == n0 + n1
     labels = [r["variable"] for r in table]
     assert "nodes = affected (%)" in labels and "east = yes (%)" in labels
+
+
+def test_cohort_smd_against_pandas(spark, medium_dir):
+    from cohortlab import jobs
+
+    b = jobs.study(spark, medium_dir)
+    pdf = b.cohort.toPandas()
+    out = {r["variable"]: r for r in D.smd_categorical(b.stored_cohort).collect()}
+    for var in D.CATEGORICAL_VARIABLES:
+        col = pdf[var].astype("string").fillna("<NA>")
+        levels = sorted(col.unique())
+        p1 = np.array([(col[pdf["rt"] == 1] == lv).mean() for lv in levels])
+        p0 = np.array([(col[pdf["rt"] == 0] == lv).mean() for lv in levels])
+        want = D.categorical_smd_value(p1, p0)
+        assert out[var]["levels"] == len(levels)
+        if want is None:
+            assert out[var]["smd"] is None
+        else:
+            assert out[var]["smd"] == pytest.approx(want, abs=1e-9)

@@ -77,3 +77,70 @@ def test_study_fit_matches_numpy(spark, medium_dir):
     assert all((r["expected"] is None) == (r["scored"] == 0) for r in expected)
     rates = b.district_rates().collect()
     assert sum(r["all"] for r in rates) == sum(r["n"] for r in expected)
+
+
+@pytest.fixture(scope="module")
+def built(spark, medium_dir):
+    from cohortlab import jobs
+
+    return jobs.study(spark, medium_dir)
+
+
+def test_design_matrix_brute_force(built):
+    cohort = built.cohort.toPandas()
+    design = built.design.toPandas()
+    levels = built.levels
+    # Brute force: every non-reference level of every factor is a 0/1 column.
+    for var, lv in levels.items():
+        # Observed levels, in declared order.
+        assert lv == [x for x in M.FACTOR_LEVELS[var] if x in set(cohort[var].dropna().unique())]
+        for level in lv[1:]:
+            col = M.design_column(f"{var}{level}")
+            assert ((design[var] == level).astype(float) == design[col]).all()
+    strata = built.strata.toPandas()
+    both = design.merge(strata, on=list(M.STRATUM_KEYS))
+    rate = both["mastectomy_rate"].to_numpy(float) / 10.0
+    x_rate = both[M.design_column("mastectomy_rate")].to_numpy(float)
+    assert np.allclose(rate, x_rate, equal_nan=True)
+    assert np.array_equal(both[M.design_column("diagnosis_year")].to_numpy(float), both["diagnosis_year"].to_numpy(float))
+    assert int(design["n"].sum()) == len(cohort)
+    assert int(design["treated"].sum()) == int(cohort["rt"].sum())
+
+
+def test_covariance_and_expected_brute_force(spark, built):
+    fit = built.fit
+    cols = [c for c in fit.columns if c != "_one"]
+    pdf = built.design.toPandas()
+    fit_rows = pdf[pdf["in_fit"]]
+    x = np.column_stack([np.ones(len(fit_rows))] + [fit_rows[c].to_numpy(float) for c in cols])
+    beta, _, _, _ = _numpy_fit(x, fit_rows["treated"].to_numpy(float), fit_rows["n"].to_numpy(float),
+                               fit_rows["district_id"].to_numpy())
+    mu = fit_rows["n"].to_numpy(float) * np.exp(x @ beta)
+    bread = np.linalg.inv((x * mu[:, None]).T @ x)
+    s = {}
+    for g, row in zip(fit_rows["district_id"], x * (fit_rows["treated"].to_numpy(float) - mu)[:, None]):
+        s[g] = s.get(g, 0) + row
+    k = len(s)
+    v = k / (k - 1) * bread @ sum(np.outer(a, a) for a in s.values()) @ bread
+    cov = {(r["term_i"], r["term_j"]): r["value"] for r in M.covariance_table(spark, fit).collect()}
+    for i, ti in enumerate(fit.terms):
+        for j, tj in enumerate(fit.terms):
+            assert cov[(ti, tj)] == pytest.approx(v[i, j], rel=1e-5, abs=1e-10)
+
+    expected = built.expected.toPandas()
+    merged = expected.merge(pdf, on=list(M.STRATUM_KEYS), suffixes=("", "_d"))
+    scored = merged[merged["in_fit"]]
+    xs = np.column_stack([np.ones(len(scored))] + [scored[c].to_numpy(float) for c in cols])
+    want = np.round(scored["n"].to_numpy(float) * np.exp(xs @ beta), 1)
+    assert np.abs(scored["expected"].to_numpy(float) - want).max() <= 0.1 + 1e-9
+    assert merged.loc[~merged["in_fit"], "expected"].isna().all()
+
+    rates = built.district_rates().toPandas().set_index("kreis_id")
+    by = expected.assign(e=expected["expected"].fillna(0.0)).groupby("district_id")
+    pooled = expected["treated"].sum() / expected["n"].sum()
+    for d, g in by:
+        row = rates.loc[d]
+        assert row["all"] == g["n"].sum() and row["st_obs"] == g["treated"].sum()
+        assert row["st_pred"] == pytest.approx(g["e"].sum(), abs=1e-6)
+        assert row["prob_st_obs"] == pytest.approx(round(g["treated"].sum() / g["n"].sum(), 2), abs=0.0051)
+        assert row["mean_deutschland"] == pytest.approx(pooled)
