@@ -38,7 +38,8 @@ def materialize(df: DataFrame) -> DataFrame:
     if folder is not None:
         path = f"{folder.rstrip('/')}/cohortlab-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+        # The schema is known, so the read skips the footer-inference job.
+        return spark.read.schema(df.schema).parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored

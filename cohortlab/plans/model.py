@@ -127,12 +127,26 @@ def term_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
     return out
 
 
-def observed_levels(cohort_levels: DataFrame) -> dict[str, list[str]]:
-    """Level lists per factor (a few dozen rows) on the driver."""
-    rows = cohort_levels.orderBy("variable", "position").collect()
+def observed_levels(cohort: DataFrame) -> dict[str, list[str]]:
+    """Observed levels per factor in declared order, reference level first, on the driver.
+
+    One global aggregate: each partition keeps the set of declared levels it
+    has seen, so at most the declared levels (a few dozen values) move and
+    reach the driver, whatever the size of ``cohort``.  Same lists as
+    ``category_levels``.
+    """
+    sets = cohort.agg(
+        *[
+            F.collect_set(F.when(F.col(v).cast("string").isin(*declared), F.col(v).cast("string"))).alias(v)
+            for v, declared in FACTOR_LEVELS.items()
+        ]
+    ).collect()[0]
     levels: dict[str, list[str]] = {}
-    for r in rows:
-        levels.setdefault(r["variable"], []).append(r["level"])
+    for v, declared in FACTOR_LEVELS.items():
+        seen = set(sets[v])
+        present = [x for x in declared if x in seen]
+        if present:
+            levels[v] = present
     return levels
 
 

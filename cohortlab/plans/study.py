@@ -292,7 +292,7 @@ class CohortBuild:
 
     @cached_property
     def levels(self) -> dict[str, list[str]]:
-        return M.observed_levels(self.levels_table)
+        return M.observed_levels(self.strata)
 
     @cached_property
     def design(self) -> DataFrame:

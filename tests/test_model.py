@@ -144,3 +144,26 @@ def test_covariance_and_expected_brute_force(spark, built):
         assert row["st_pred"] == pytest.approx(g["e"].sum(), abs=1e-6)
         assert row["prob_st_obs"] == pytest.approx(round(g["treated"].sum() / g["n"].sum(), 2), abs=0.0051)
         assert row["mean_deutschland"] == pytest.approx(pooled)
+
+
+def test_observed_levels_match_the_level_table(spark):
+    # Made-up strata: undeclared, null and repeated levels, and a factor with no rows at all.
+    rows = [
+        ("80+", "IIA", "lobular", None, "yes"),
+        ("18-39", "IA", "lobular", "poorly", "no"),
+        ("18-39", "IIIB", "sarcoma", "poorly", "no"),
+        ("50-54", None, "ductal", "unknown", None),
+    ]
+    df = spark.createDataFrame(rows, "age_group string, stage string, histology string, grade string, east string")
+    for v in M.FACTOR_LEVELS:
+        if v not in df.columns:
+            df = df.withColumn(v, F.lit(None).cast("string"))
+    table = {}
+    for r in M.category_levels(df).orderBy("variable", "position").collect():
+        table.setdefault(r["variable"], []).append(r["level"])
+    levels = M.observed_levels(df)
+    assert levels == table
+    assert levels["age_group"] == ["50-54", "18-39", "80+"]
+    assert levels["stage"] == ["IA", "IIA"]
+    assert levels["grade"] == ["poorly", "unknown"]
+    assert "nodes" not in levels
