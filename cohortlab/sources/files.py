@@ -68,12 +68,14 @@ def load_sheet_export(spark: SparkSession, path: str, schema: T.StructType, key:
 def write_report(df: DataFrame, path: str) -> None:
     """Write a report as ';'-separated text with a header and NA for missing.
 
-    Reports are small (one row per district or model term), so the output is
-    coalesced to one file for readers that expect a single table.  An
+    Reports are small (one row per district, model term or table line), so
+    the output is one file for readers that expect a single table.  The rows
+    are shuffled into that file's task (``repartition(1)``) rather than
+    coalesced, so the stage that computes them keeps all of its tasks.  An
     existing ``path`` is never replaced: the write fails instead.
     """
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode("errorifexists")
         .option("sep", ";")
         .option("header", True)
