@@ -413,9 +413,10 @@ def observed_vs_expected(expected: DataFrame, pooled: DataFrame, digits: int = 2
         F.sum("treated").cast("bigint").alias("st_obs"),
         F.sum(tenths).cast("bigint").alias("_tenths"),
     )
-    mean = F.broadcast(pooled.select(F.col("rate").alias("mean_deutschland")))
+    # The pooled rate is one aggregated row: a scalar subquery, computed once.
+    mean = pooled.select("rate").scalar()
     return (
-        per_district.crossJoin(mean)
+        per_district.withColumn("mean_deutschland", mean)
         .select(
             F.col("district_id").alias("kreis_id"),
             "all",

@@ -212,14 +212,13 @@ class CohortBuild:
     def trimmed(self) -> DataFrame:
         """Districts with enough cases and a share strictly above the lower fence.
 
-        The fences are a single aggregated row, so the comparison is a
-        broadcast nested-loop join against exactly one row.
+        The fences are a single aggregated row, so the lower fence enters the
+        filter as a scalar subquery: computed once, then compared on every
+        district row without a join.  No districts give a null fence and an
+        empty result.
         """
-        fence = F.broadcast(self.fences.select("lower_fence"))
-        return (
-            self.case_rates.join(fence, F.col("share") > F.col("lower_fence"), "inner")
-            .select("district_id", "cases", "treated", "share")
-        )
+        lower = self.fences.select("lower_fence").scalar()
+        return self.case_rates.filter(F.col("share") > lower).select("district_id", "cases", "treated", "share")
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -265,11 +264,14 @@ class CohortBuild:
                 F.count(F.lit(1)).alias("final_cohort"), F.count_if(F.col("rt") == 1).alias("final_treated")
             ),
         ]
-        # Every part is a single aggregated row: joining them side by side
-        # is a chain of one-row broadcasts.
+        # Every part is a single aggregated row.  The first is the base row;
+        # each other part enters it as one scalar subquery returning its row
+        # as a struct, which Spark computes once and inlines.
         wide = parts[0]
-        for p in parts[1:]:
-            wide = wide.crossJoin(F.broadcast(p))
+        for i, p in enumerate(parts[1:]):
+            packed = f"_part{i}"
+            wide = wide.withColumn(packed, p.select(F.struct(*p.columns).alias(packed)).scalar())
+            wide = wide.select("*", f"{packed}.*").drop(packed)
         stack = ", ".join(f"'{s}', `{s}`" for s in FUNNEL_STEPS)
         return wide.selectExpr(f"stack({len(FUNNEL_STEPS)}, {stack}) as (step, count)").select(
             "step", F.col("count").cast("bigint").alias("count")

@@ -31,3 +31,22 @@ def test_procedure_codes_filtered_before_shuffle(spark, medium_dir):
     exchange = next(i for i, ln in enumerate(lines) if "Exchange" in ln)
     assert any("Filter" in ln for ln in lines[exchange:])
     assert "partial_max" in plan
+
+
+def test_one_row_results_enter_as_scalar_subqueries(spark, medium_dir):
+    from cohortlab.plans import model as M
+
+    b = jobs.study(spark, medium_dir, reuse=False)
+    # Made-up strata: two districts, one of them with an unscored stratum.
+    expected = spark.createDataFrame(
+        [(1, 10, 4, 3.96), (1, 5, 1, None), (2, 20, 9, 8.05)],
+        "district_id int, n long, treated long, expected double",
+    )
+    rates = M.observed_vs_expected(expected, M.pooled_rate(expected))
+    for df in (b.trimmed, b.cohort, b.funnel(), rates):
+        plan = _plan(df)
+        assert "NestedLoopJoin" not in plan
+        assert "CartesianProduct" not in plan
+    assert "Subquery" in _plan(b.trimmed)
+    got = {r["kreis_id"]: (r["prob_st_obs"], r["mean_deutschland"]) for r in rates.collect()}
+    assert got == {1: (0.33, 14 / 35), 2: (0.45, 14 / 35)}
