@@ -20,7 +20,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,7 +79,11 @@ def level_counts(df: DataFrame, by: str, variables: Sequence[str]) -> DataFrame:
 
 def categorical_summary(df: DataFrame, by: str = "rt", variables: Sequence[str] = CATEGORICAL_VARIABLES) -> DataFrame:
     """Count and column percentage per (variable, level, group)."""
-    counts = level_counts(df, by, variables)
+    return _percentages(level_counts(df, by, variables))
+
+
+def _percentages(counts: DataFrame) -> DataFrame:
+    """Level counts of ``level_counts`` as (variable, level, grp, count, percent) rows."""
     stacked = counts.select(
         "variable",
         "level",
@@ -120,9 +124,36 @@ def smd_continuous(df: DataFrame, by: str = "rt", variables: Sequence[str] = CON
         F.avg(v0).alias("mean0"), F.stddev_samp(v0).alias("sd0"),
         F.avg(v1).alias("mean1"), F.stddev_samp(v1).alias("sd1"),
     )
+    return out.withColumn("smd", _continuous_smd()).select("variable", "mean0", "sd0", "mean1", "sd1", "smd")
+
+
+def _continuous_smd() -> Column:
+    """``|mean1 - mean0| / sqrt((sd1^2 + sd0^2) / 2)``; null when the denominator is 0 or null."""
     denom = F.sqrt((F.col("sd1") * F.col("sd1") + F.col("sd0") * F.col("sd0")) / F.lit(2.0))
-    smd = F.when(denom > 0, F.abs(F.col("mean1") - F.col("mean0")) / denom)
-    return out.withColumn("smd", smd).select("variable", "mean0", "sd0", "mean1", "sd1", "smd")
+    return F.when(denom > 0, F.abs(F.col("mean1") - F.col("mean0")) / denom)
+
+
+def numeric_summary(df: DataFrame, by: str, variables: Sequence[str]) -> DataFrame:
+    """Per (variable, grp): non-null count, median, quartiles, mean and sample SD.
+
+    One aggregation over one long table gives everything the numeric rows
+    of the baseline table need, the SMD included (from the moments of
+    groups 0 and 1).  Quantiles are exact, as in ``median_summary``.
+    """
+    long = _with_overall(_long(df, by, variables, "double"))
+    q = F.percentile(F.col("value"), [0.5, 0.25, 0.75])
+    return (
+        long.groupBy("variable", "grp")
+        .agg(
+            F.count("value").alias("n"), q.alias("_q"),
+            F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        )
+        .select(
+            "variable", "grp", "n",
+            F.col("_q")[0].alias("median"), F.col("_q")[1].alias("q1"), F.col("_q")[2].alias("q3"),
+            "mean", "sd",
+        )
+    )
 
 
 def categorical_smd_value(p1: np.ndarray, p0: np.ndarray) -> float | None:
@@ -160,7 +191,12 @@ def _smd_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def smd_categorical(df: DataFrame, by: str = "rt", variables: Sequence[str] = CATEGORICAL_VARIABLES) -> DataFrame:
     """Standardized mean difference of each categorical variable (null with one level)."""
-    return level_counts(df, by, variables).groupBy("variable").applyInPandas(_smd_group, _SMD_SCHEMA)
+    return _categorical_smd(level_counts(df, by, variables))
+
+
+def _categorical_smd(counts: DataFrame) -> DataFrame:
+    """(variable, levels, smd) from the level counts of ``level_counts``."""
+    return counts.groupBy("variable").applyInPandas(_smd_group, _SMD_SCHEMA)
 
 
 def _level_order(variable: str):
@@ -197,16 +233,18 @@ def baseline_table(df: DataFrame, by: str = "rt") -> DataFrame:
                 expr = F.when(F.col("variable") == v, pos).otherwise(expr)
         return expr
 
-    # Categorical rows.
-    cats = categorical_summary(df, by, cat_vars)
-    smd_cat = smd_categorical(df, by, cat_vars).select("variable", F.col("smd").alias("smd"))
+    # Categorical rows.  The level counts are aggregated once; percentages,
+    # the number of levels and the SMD of each variable all derive from them.
+    counts = level_counts(df, by, cat_vars)
+    cats = _percentages(counts)
+    var_info = _categorical_smd(counts).select("variable", F.col("levels").alias("_nlev"), "smd")
     cell = F.format_string("%d (%.1f)", F.col("count"), F.col("percent"))
     cat_cells = (
         cats.withColumn("cell", cell)
         .groupBy("variable", "level")
         .pivot("grp", list(GROUPS))
         .agg(F.first("cell"))
-        .withColumn("_nlev", F.count(F.lit(1)).over(Window.partitionBy("variable")))
+        .join(var_info, "variable", "left")
         .withColumn("_rank", declared_rank())
         .withColumn(
             "_pos",
@@ -217,7 +255,6 @@ def baseline_table(df: DataFrame, by: str = "rt") -> DataFrame:
             ),
         )
         .filter((F.col("_nlev") != 2) | (F.col("_pos") == 2))
-        .join(smd_cat, "variable", "left")
         .select(
             F.when(F.col("_nlev") == 2, F.concat(F.col("variable"), F.lit(" = "), F.coalesce(F.col("level"), F.lit("NA")), F.lit(" (%)")))
             .otherwise(F.concat(F.lit("   "), F.coalesce(F.col("level"), F.lit("NA"))))
@@ -229,34 +266,31 @@ def baseline_table(df: DataFrame, by: str = "rt") -> DataFrame:
         )
     )
     # Header rows of categorical variables with more than two levels carry the SMD.
-    headers = (
-        cats.groupBy("variable")
-        .agg(F.countDistinct(F.coalesce(F.col("level"), F.lit("\u0000"))).alias("_nlev"))
-        .filter(F.col("_nlev") != 2)
-        .join(smd_cat, "variable", "left")
-        .select(
-            F.concat(F.col("variable"), F.lit(" (%)")).alias("label"),
-            idx("variable").alias("_row"),
-            F.lit(0).alias("_sub"),
-            *[F.lit("").alias(g) for g in GROUPS],
-            "smd",
-        )
-    )
-    # Numeric rows.
-    meds = median_summary(df, by, med_vars).withColumn(
-        "cell", F.format_string("%.2f [%.2f, %.2f]", F.col("median"), F.col("q1"), F.col("q3"))
+    headers = var_info.filter(F.col("_nlev") != 2).select(
+        F.concat(F.col("variable"), F.lit(" (%)")).alias("label"),
+        idx("variable").alias("_row"),
+        F.lit(0).alias("_sub"),
+        *[F.lit("").alias(g) for g in GROUPS],
+        "smd",
     )
-    cont = smd_continuous(df, by, med_vars + mean_vars)
-    means = _with_overall(_long(df, by, mean_vars, "double")).groupBy("variable", "grp").agg(
-        F.format_string("%.2f (%.2f)", F.avg("value"), F.stddev_samp("value")).alias("cell")
+    # Numeric rows: one aggregation gives each group's cell and the SMD.
+    stats = numeric_summary(df, by, med_vars + mean_vars).withColumn(
+        "cell",
+        F.when(F.col("variable").isin(*mean_vars), F.format_string("%.2f (%.2f)", F.col("mean"), F.col("sd")))
+        .otherwise(F.format_string("%.2f [%.2f, %.2f]", F.col("median"), F.col("q1"), F.col("q3"))),
     )
+
+    def in_group(g: str, c: str) -> Column:
+        return F.max(F.when(F.col("grp") == g, F.col(c)))
+
     numeric = (
-        meds.select("variable", "grp", "cell")
-        .unionByName(means)
-        .groupBy("variable")
-        .pivot("grp", list(GROUPS))
-        .agg(F.first("cell"))
-        .join(cont.select("variable", "smd"), "variable", "left")
+        stats.groupBy("variable")
+        .agg(
+            *[in_group(g, "cell").alias(g) for g in GROUPS],
+            in_group("0", "mean").alias("mean0"), in_group("0", "sd").alias("sd0"),
+            in_group("1", "mean").alias("mean1"), in_group("1", "sd").alias("sd1"),
+        )
+        .withColumn("smd", _continuous_smd())
         .select(
             F.concat(
                 F.col("variable"),

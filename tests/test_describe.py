@@ -93,3 +93,45 @@ def test_cohort_smd_against_pandas(spark, medium_dir):
             assert out[var]["smd"] is None
         else:
             assert out[var]["smd"] == pytest.approx(want, abs=1e-9)
+
+
+def test_baseline_table_lines_match_the_summaries(spark):
+    # Made-up cohort rows with nulls in numeric and categorical columns.
+    rng = np.random.default_rng(3)
+    cat_vars = [v for v, kind in D.BASELINE_ROWS if kind == "cat"]
+    num_vars = [v for v, kind in D.BASELINE_ROWS if kind != "cat" and v != "rt"]
+    rows = []
+    for i in range(60):
+        rt = int(rng.integers(0, 2))
+        cats = [None if i % 11 == 0 else f"L{int(rng.integers(0, 3 if j % 2 else 2))}" for j, _ in enumerate(cat_vars)]
+        nums = [None if (i + j) % 9 == 0 else float(rng.integers(0, 40)) for j, _ in enumerate(num_vars)]
+        rows.append((rt, *cats, *nums))
+    schema = ", ".join(["rt int"] + [f"{v} string" for v in cat_vars] + [f"{v} double" for v in num_vars])
+    df = spark.createDataFrame(rows, schema)
+    table = {r["variable"]: r for r in D.baseline_table(df).collect()}
+
+    n = {g: sum(1 for r in rows if g == "Overall" or str(r[0]) == g) for g in D.GROUPS}
+    assert [int(table["n"][g]) for g in D.GROUPS] == [n[g] for g in D.GROUPS]
+
+    meds = {(r["variable"], r["grp"]): r for r in D.median_summary(df, "rt", num_vars).collect()}
+    smds = {r["variable"]: r["smd"] for r in D.smd_continuous(df, "rt", ["rt", *num_vars]).collect()}
+    for v in num_vars:
+        line = table[f"{v} (median [IQR])"]
+        for g in D.GROUPS:
+            m = meds[(v, g)]
+            assert line[g] == "%.2f [%.2f, %.2f]" % (m["median"], m["q1"], m["q3"])
+        assert line["SMD"] == (None if smds[v] is None else "%.3f" % smds[v])
+    rt_line = table["rt (mean (SD))"]
+    for g in ("0", "1"):
+        assert rt_line[g] == "%.2f (%.2f)" % (int(g), 0.0)
+    rts = np.array([r[0] for r in rows], dtype=float)
+    assert rt_line["Overall"] == "%.2f (%.2f)" % (rts.mean(), rts.std(ddof=1))
+
+    cat_smd = {r["variable"]: (r["levels"], r["smd"]) for r in D.smd_categorical(df, "rt", cat_vars).collect()}
+    for v in cat_vars:
+        levels, smd = cat_smd[v]
+        if levels == 2:
+            line = next(r for k, r in table.items() if k.startswith(f"{v} = "))
+        else:
+            line = table[f"{v} (%)"]
+        assert line["SMD"] == (None if smd is None else "%.3f" % smd)
