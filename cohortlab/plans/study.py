@@ -252,14 +252,20 @@ class CohortBuild:
         def n(df: DataFrame, step: str) -> DataFrame:
             return df.agg(F.count(F.lit(1)).alias(step))
 
+        # The radiotherapy stage has one row per BCS tumour, and the kept
+        # districts are the case-rate rows above the lower fence, so each
+        # of those pairs of steps is one aggregate.
+        lower = self.fences.select("lower_fence").scalar()
         parts = [
             n(self.eligible, "eligible"),
             seq,
-            n(self.bcs, "bcs_cohort"),
-            self.radiotherapy.agg(F.count_if(F.col("rt") == 1).alias("treated_in_year")),
+            self.radiotherapy.agg(
+                F.count(F.lit(1)).alias("bcs_cohort"), F.count_if(F.col("rt") == 1).alias("treated_in_year")
+            ),
             n(self.exclusions, "after_exclusions"),
-            n(self.case_rates, "districts_30"),
-            n(self.trimmed, "districts_kept"),
+            self.case_rates.agg(
+                F.count(F.lit(1)).alias("districts_30"), F.count_if(F.col("share") > lower).alias("districts_kept")
+            ),
             self.cohort.agg(
                 F.count(F.lit(1)).alias("final_cohort"), F.count_if(F.col("rt") == 1).alias("final_treated")
             ),
