@@ -71,8 +71,10 @@ def write_report(df: DataFrame, path: str) -> None:
     Reports are small (one row per district, model term or table line), so
     the output is one file for readers that expect a single table.  The rows
     are shuffled into that file's task (``repartition(1)``) rather than
-    coalesced, so the stage that computes them keeps all of its tasks.  An
-    existing ``path`` is never replaced: the write fails instead.
+    coalesced, so the stage that computes them keeps all of its tasks.  Text
+    is written as it is, with leading and trailing spaces (the level lines
+    of the baseline table are indented).  An existing ``path`` is never
+    replaced: the write fails instead.
     """
     (
         df.repartition(1)
@@ -81,6 +83,8 @@ def write_report(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("nullValue", "NA")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

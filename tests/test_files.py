@@ -22,12 +22,13 @@ def test_report_round_trip(spark):
         T.StructField("kreis_id", T.IntegerType()), T.StructField("rate", T.DoubleType()),
         T.StructField("label", T.StringType()),
     ])
-    df = spark.createDataFrame([(1001, 0.75, "Kreis Süd"), (1002, None, None)], schema)
+    df = spark.createDataFrame([(1001, 0.75, "Kreis Süd"), (1002, None, None), (1003, 0.5, "   2020 ")], schema)
     out = str(_scratch() / "report")
     write_report(df, out)
     text = "".join(p.read_text() for p in sorted(Path(out).glob("part-*.csv")))
     assert text.splitlines()[0] == "kreis_id;rate;label"
     assert "1002;NA;NA" in text
+    assert "1003;0.5;   2020 " in text
     back = read_report(spark, out, schema)
     assert sorted(back.collect()) == sorted(df.collect())
 
@@ -67,6 +68,8 @@ def test_study_reports_written(spark, medium_dir):
     assert rates.splitlines()[0].startswith("kreis_id;all;st_obs;st_pred")
     table = "".join(p.read_text() for p in Path(paths["table1_baseline_by_rt"]).glob("part-*.csv"))
     assert table.splitlines()[0] == "variable;Overall;0;1;SMD"
+    # Level lines keep their indent under the variable's header line.
+    assert any(line.startswith("   ") for line in table.splitlines())
 
 
 def test_read_decimal_comma_typed(spark):
