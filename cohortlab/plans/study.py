@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clinical
@@ -217,8 +217,12 @@ class CohortBuild:
         district row without a join.  No districts give a null fence and an
         empty result.
         """
-        lower = self.fences.select("lower_fence").scalar()
-        return self.case_rates.filter(F.col("share") > lower).select("district_id", "cases", "treated", "share")
+        return self.case_rates.filter(self.above_lower_fence).select("district_id", "cases", "treated", "share")
+
+    @cached_property
+    def above_lower_fence(self) -> Column:
+        """True for a case-rate row whose share is strictly above the lower fence."""
+        return F.col("share") > self.fences.select("lower_fence").scalar()
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -255,7 +259,6 @@ class CohortBuild:
         # The radiotherapy stage has one row per BCS tumour, and the kept
         # districts are the case-rate rows above the lower fence, so each
         # of those pairs of steps is one aggregate.
-        lower = self.fences.select("lower_fence").scalar()
         parts = [
             n(self.eligible, "eligible"),
             seq,
@@ -264,7 +267,7 @@ class CohortBuild:
             ),
             n(self.exclusions, "after_exclusions"),
             self.case_rates.agg(
-                F.count(F.lit(1)).alias("districts_30"), F.count_if(F.col("share") > lower).alias("districts_kept")
+                F.count(F.lit(1)).alias("districts_30"), F.count_if(self.above_lower_fence).alias("districts_kept")
             ),
             self.cohort.agg(
                 F.count(F.lit(1)).alias("final_cohort"), F.count_if(F.col("rt") == 1).alias("final_treated")
