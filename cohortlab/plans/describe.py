@@ -103,16 +103,7 @@ def _percentages(counts: DataFrame) -> DataFrame:
 
 def median_summary(df: DataFrame, by: str = "rt", variables: Sequence[str] = MEDIAN_VARIABLES) -> DataFrame:
     """Non-null count, median and quartiles per (variable, group); exact, linear interpolation."""
-    long = _with_overall(_long(df, by, variables, "double"))
-    q = F.percentile(F.col("value"), [0.5, 0.25, 0.75])
-    return (
-        long.groupBy("variable", "grp")
-        .agg(F.count("value").alias("n"), q.alias("_q"))
-        .select(
-            "variable", "grp", "n",
-            F.col("_q")[0].alias("median"), F.col("_q")[1].alias("q1"), F.col("_q")[2].alias("q3"),
-        )
-    )
+    return numeric_summary(df, by, variables).select("variable", "grp", "n", "median", "q1", "q3")
 
 
 def smd_continuous(df: DataFrame, by: str = "rt", variables: Sequence[str] = CONTINUOUS_VARIABLES) -> DataFrame:
@@ -138,7 +129,8 @@ def numeric_summary(df: DataFrame, by: str, variables: Sequence[str]) -> DataFra
 
     One aggregation over one long table gives everything the numeric rows
     of the baseline table need, the SMD included (from the moments of
-    groups 0 and 1).  Quantiles are exact, as in ``median_summary``.
+    groups 0 and 1).  Quantiles are exact: ``percentile`` interpolates
+    linearly at position ``1 + (n - 1) p`` of the sorted non-null values.
     """
     long = _with_overall(_long(df, by, variables, "double"))
     q = F.percentile(F.col("value"), [0.5, 0.25, 0.75])
