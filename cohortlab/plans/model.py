@@ -35,7 +35,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,22 +96,29 @@ def stratum_collapse(cohort: DataFrame) -> DataFrame:
 
 
 def category_levels(cohort: DataFrame) -> DataFrame:
-    """Observed levels of each factor in declared order, numbered from 0 without gaps."""
-    variables = list(FACTOR_LEVELS)
-    long = (
-        cohort.select(*[F.col(v).cast("string").alias(v) for v in variables])
-        .unpivot([], variables, "variable", "level")
-        .filter(F.col("level").isNotNull())
-        .distinct()
+    """Observed levels of each factor in declared order, numbered from 0 without gaps.
+
+    One global aggregate: each partition keeps the set of declared levels it
+    has seen, so at most the declared levels (a few dozen values) move,
+    whatever the size of ``cohort``.  Filtering the declared list by the
+    observed set keeps the declared order; ``posexplode`` numbers it.
+    """
+    def seen(v: str):
+        return lambda level: F.array_contains(F.col(v), level)
+
+    sets = cohort.agg(
+        *[
+            F.collect_set(F.when(F.col(v).cast("string").isin(*declared), F.col(v).cast("string"))).alias(v)
+            for v, declared in FACTOR_LEVELS.items()
+        ]
     )
-    declared = None
-    for v, levels in FACTOR_LEVELS.items():
-        pos = F.array_position(F.array(*[F.lit(x) for x in levels]), F.col("level"))
-        declared = F.when(F.col("variable") == v, pos) if declared is None else declared.when(F.col("variable") == v, pos)
-    ranked = long.withColumn("_declared", declared).filter(F.col("_declared") > 0)
-    w = Window.partitionBy("variable").orderBy("_declared")
-    return ranked.select(
-        "variable", "level", (F.row_number().over(w) - 1).cast("int").alias("position")
+    ordered = sets.select(
+        *[F.filter(F.array(*[F.lit(x) for x in declared]), seen(v)).alias(v) for v, declared in FACTOR_LEVELS.items()]
+    )
+    return (
+        ordered.unpivot([], list(FACTOR_LEVELS), "variable", "levels")
+        .select("variable", F.posexplode("levels").alias("position", "level"))
+        .select("variable", "level", F.col("position").cast("int").alias("position"))
     )
 
 
@@ -128,25 +135,10 @@ def term_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
 
 
 def observed_levels(cohort: DataFrame) -> dict[str, list[str]]:
-    """Observed levels per factor in declared order, reference level first, on the driver.
-
-    One global aggregate: each partition keeps the set of declared levels it
-    has seen, so at most the declared levels (a few dozen values) move and
-    reach the driver, whatever the size of ``cohort``.  Same lists as
-    ``category_levels``.
-    """
-    sets = cohort.agg(
-        *[
-            F.collect_set(F.when(F.col(v).cast("string").isin(*declared), F.col(v).cast("string"))).alias(v)
-            for v, declared in FACTOR_LEVELS.items()
-        ]
-    ).collect()[0]
+    """Level lists per factor from ``category_levels`` (a few dozen rows) on the driver."""
     levels: dict[str, list[str]] = {}
-    for v, declared in FACTOR_LEVELS.items():
-        seen = set(sets[v])
-        present = [x for x in declared if x in seen]
-        if present:
-            levels[v] = present
+    for r in sorted(category_levels(cohort).collect(), key=lambda r: (r["variable"], r["position"])):
+        levels.setdefault(r["variable"], []).append(r["level"])
     return levels
 
 
