@@ -167,3 +167,21 @@ def test_observed_levels_match_the_level_table(spark):
     assert levels["stage"] == ["IA", "IIA"]
     assert levels["grade"] == ["poorly", "unknown"]
     assert "nodes" not in levels
+
+
+def test_patient_level_fit_agrees_with_strata(spark, built):
+    # The strata are sufficient for the model: one row per patient (n = 1,
+    # treated = rt) gives the same estimates, and the same clustered SEs
+    # because each district's score is the same sum either way.
+    patients = built.cohort.select(
+        *M.STRATUM_KEYS, F.lit(1).cast("bigint").alias("n"), F.col("rt").cast("bigint").alias("treated"),
+        "mastectomy_rate", "mortality_female",
+    )
+    design = M.design_matrix(patients, built.levels)
+    terms = [name for name, _ in M.term_columns(built.levels)]
+    fit = M.fit_poisson(design, terms)
+    assert fit.terms == built.fit.terms
+    assert fit.beta == pytest.approx(built.fit.beta, rel=1e-6, abs=1e-6)
+    assert fit.model_se == pytest.approx(built.fit.model_se, rel=1e-6)
+    assert fit.robust_se == pytest.approx(built.fit.robust_se, rel=1e-6)
+    assert fit.clusters == built.fit.clusters
