@@ -293,3 +293,38 @@ def test_results_do_not_depend_on_row_order(spark, medium_dir):
         left = getattr(a, stage)
         right = getattr(b, stage)
         assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0, stage
+
+
+def _repeated_keys(df, keys) -> int:
+    return df.groupBy(*keys).count().filter(F.col("count") > 1).count()
+
+
+def test_one_row_per_key_in_every_stage(spark, medium_dir, odd_dir):
+    """No stage multiplies patients or tumours, on the regular and the odd tables."""
+    from cohortlab import jobs
+    from cohortlab.plans import model as M
+
+    b = jobs.study(spark, medium_dir)
+    stages = {
+        "patients_first": (b.patients_first, ["patient_id"]),
+        "eligible": (b.eligible, ["patient_id"]),
+        "sequence": (b.sequence, ["tumor_id"]),
+        "radiotherapy": (b.radiotherapy, ["tumor_id"]),
+        "exclusions": (b.exclusions, ["patient_id"]),
+        "cohort": (b.cohort, ["patient_id"]),
+        "strata": (b.strata, list(M.STRATUM_KEYS)),
+    }
+    for name, (df, keys) in stages.items():
+        assert _repeated_keys(df, keys) == 0, name
+    assert _repeated_keys(b.eligible, ["tumor_id"]) == 0
+
+    # The odd copy repeats rows and keys in the registry tables; every stage
+    # before the district lookups still keeps one row per key.
+    odd = jobs.study(spark, odd_dir, reuse=False)
+    for name, df, keys in (
+        ("patients_first", odd.patients_first, ["patient_id"]),
+        ("eligible", odd.eligible, ["patient_id"]),
+        ("sequence", odd.sequence, ["tumor_id"]),
+        ("radiotherapy", odd.radiotherapy, ["tumor_id"]),
+    ):
+        assert _repeated_keys(df, keys) == 0, name
