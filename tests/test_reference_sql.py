@@ -59,7 +59,7 @@ def test_small(spark, name):
     _check(spark, data_dir("sf0.001"), name)
 
 
-@pytest.mark.parametrize("name", sorted(DOWNSTREAM))
+@pytest.mark.parametrize("name", sorted(results_with_sql()))
 def test_medium(spark, name):
     _check(spark, data_dir("sf0.01"), name)
 
