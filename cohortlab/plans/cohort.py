@@ -108,15 +108,42 @@ def surgeries_in_window(
     eligible: DataFrame, surgeries: DataFrame, op_flags: DataFrame, spec: StudySpec
 ) -> DataFrame:
     """Breast operations of eligible tumours within the surgery window after diagnosis."""
+    return _operations_in_window(eligible, surgeries, spec).join(op_flags, "surgery_id", "inner").select(
+        "tumor_id", "surgery_id", "procedure_id", "days", "mast_m", "bcs_m"
+    )
+
+
+def _operations_in_window(eligible: DataFrame, surgeries: DataFrame, spec: StudySpec) -> DataFrame:
     lo, hi = spec.surgery_window_days
-    ops = events_in_window(
+    return events_in_window(
         eligible.select("tumor_id", "diagnosis_date"),
         surgeries.select("tumor_id", "surgery_id", "surgery_date"),
         "tumor_id", "diagnosis_date", "surgery_date", lo, hi,
     )
-    return ops.join(op_flags, "surgery_id", "inner").select(
-        "tumor_id", "surgery_id", "procedure_id", "days", "mast_m", "bcs_m"
-    )
+
+
+def operation_kinds(op_flags: DataFrame) -> DataFrame:
+    """One row per operation: 1 if any of its procedure records is a mastectomy, or a BCS.
+
+    The override of BCS by mastectomy has already been applied per record.
+    """
+    return op_flags.groupBy("surgery_id").agg(F.max("mast_m").alias("mast_m"), F.max("bcs_m").alias("bcs_m"))
+
+
+def first_operation_days(
+    eligible: DataFrame, surgeries: DataFrame, op_flags: DataFrame, spec: StudySpec
+) -> DataFrame:
+    """``first_surgery_days`` of the operations in the window, joined one row per operation.
+
+    Every procedure record of an operation has the operation's day, so the
+    first day of each kind depends only on whether the operation has a
+    record of that kind.  Rolling the records up per operation first (with
+    partial aggregation, leaving the result partitioned on the join key)
+    shrinks the join from procedure records to operations.  Same result as
+    ``first_surgery_days(surgeries_in_window(...))``.
+    """
+    ops = _operations_in_window(eligible, surgeries, spec)
+    return first_surgery_days(ops.join(operation_kinds(op_flags), "surgery_id", "inner"))
 
 
 def first_surgery_days(window_rows: DataFrame) -> DataFrame:

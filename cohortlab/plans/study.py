@@ -133,7 +133,7 @@ class CohortBuild:
 
     @cached_property
     def first_surgery_days(self) -> DataFrame:
-        return C.first_surgery_days(self.surgeries_in_window)
+        return C.first_operation_days(self._eligible_keys, self.t.surgeries, self.operation_flags, self.spec)
 
     @cached_property
     def sequence(self) -> DataFrame:

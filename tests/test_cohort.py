@@ -328,3 +328,16 @@ def test_one_row_per_key_in_every_stage(spark, medium_dir, odd_dir):
         ("radiotherapy", odd.radiotherapy, ["tumor_id"]),
     ):
         assert _repeated_keys(df, keys) == 0, name
+
+
+def test_first_days_by_operation_equal_first_days_by_record(spark, medium_dir, odd_dir):
+    from cohortlab.plans import cohort as C
+
+    for folder in (medium_dir, odd_dir):
+        t = Tables(spark, folder)
+        b = CohortBuild(t, reuse=False)
+        by_record = C.first_surgery_days(b.surgeries_in_window)
+        by_operation = C.first_operation_days(b.eligible_tumours, t.surgeries, b.operation_flags, DEFAULT_SPEC)
+        assert by_record.count() > 0
+        assert by_record.exceptAll(by_operation).count() == 0
+        assert by_operation.exceptAll(by_record).count() == 0
