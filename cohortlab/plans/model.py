@@ -135,9 +135,14 @@ def term_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
 
 
 def observed_levels(cohort: DataFrame) -> dict[str, list[str]]:
-    """Level lists per factor from ``category_levels`` (a few dozen rows) on the driver."""
+    """Level lists per factor of ``cohort``, reference level first."""
+    return level_lists(category_levels(cohort))
+
+
+def level_lists(levels_table: DataFrame) -> dict[str, list[str]]:
+    """Level lists per factor from a ``category_levels`` table (a few dozen rows) on the driver."""
     levels: dict[str, list[str]] = {}
-    for r in sorted(category_levels(cohort).collect(), key=lambda r: (r["variable"], r["position"])):
+    for r in sorted(levels_table.collect(), key=lambda r: (r["variable"], r["position"])):
         levels.setdefault(r["variable"], []).append(r["level"])
     return levels
 

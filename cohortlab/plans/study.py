@@ -303,7 +303,7 @@ class CohortBuild:
 
     @cached_property
     def levels(self) -> dict[str, list[str]]:
-        return M.observed_levels(self.strata)
+        return M.level_lists(self.levels_table)
 
     @cached_property
     def design(self) -> DataFrame:
