@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe_stream, quality_rules
+from . import bpe_stream, quality_rules, simhash
 from . import token_counts as counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -40,3 +40,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and the standard policy's verdict for every document."""
     return quality_rules.verdicts(quality_rules.ledger(table(spark, data_dir, "documents")))
+
+
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among its near duplicates."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"))
