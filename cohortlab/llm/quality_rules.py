@@ -55,7 +55,9 @@ def measured(docs: DataFrame, text: Column, carried: Column) -> DataFrame:
     """``carried`` (any column, named ``row``) beside the measurements of each text.
 
     Later steps use a column more than once, which keeps the optimizer from
-    copying its expression into them, so each step runs once per document.
+    copying its expression into them, so each step runs once per document. The
+    last step unpacks a structure, which keeps later filters on the
+    measurements from being moved, and computed again, below it.
     """
     same = lambda w, i: w["hash"] == F.get("ordered", i)["hash"]
     repeated_starts = F.array_compact(
@@ -104,7 +106,7 @@ def measured(docs: DataFrame, text: Column, carried: Column) -> DataFrame:
         .withColumn("starts", repeated_starts)
         .drop("ordered")
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
-        .select("row", *MEASURES)
+        .select("row", F.inline(F.array(F.struct(*MEASURES))))
     )
 
 
