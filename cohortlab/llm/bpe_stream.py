@@ -164,8 +164,8 @@ def transducer(tokenizer_json: str) -> Transducer:
     return Transducer(tokenizer_json)
 
 
-def _round_trip(codec: Transducer, text: str) -> tuple[int, str, str]:
-    """Number of tokens, digest of the ids, digest of the decoded text."""
+def _round_trip(codec: Transducer, text: str, keep: list[bytes] | None = None) -> tuple[int, str, str]:
+    """Number of tokens, digest of the ids, digest of the decoded text; the ids go to ``keep`` if given."""
     ids, decoded, n = hashlib.sha256(), hashlib.sha256(), 0
 
     def encoded() -> Iterator[bytes]:
@@ -173,6 +173,8 @@ def _round_trip(codec: Transducer, text: str) -> tuple[int, str, str]:
         for piece in codec.encode(text):
             ids.update(piece)
             n += len(piece) // 4
+            if keep is not None:
+                keep.append(piece)
             yield piece
 
     for out in codec.decode(encoded()):
@@ -181,10 +183,12 @@ def _round_trip(codec: Transducer, text: str) -> tuple[int, str, str]:
 
 
 def round_trip_digests(
-    docs: DataFrame, tokenizer_path: str, text: str = "text", id_column: str = "doc_id"
+    docs: DataFrame, tokenizer_path: str, text: str = "text", id_column: str = "doc_id", with_ids: bool = False
 ) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and decoded text.
 
+    ``with_ids`` adds the token ids themselves as an array.
+
     One row per input row, without a shuffle. A null text counts as empty
     (0 tokens, digests of no bytes); repeated rows give repeated results; a
     null id stays null; other columns are not read; an empty table gives no
@@ -194,15 +198,23 @@ def round_trip_digests(
 
     def digest(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         codec = transducer(tokenizer_json)
-        rows = [_round_trip(codec, value.as_py() or "") for value in batch["text"]]
-        n, ids, decoded = zip(*rows, strict=True) if rows else ((), (), ())
+        n_tokens, ids_sha256, decoded_sha256, ids = [], [], [], []
+        for value in batch["text"]:
+            keep: list[bytes] | None = [] if with_ids else None
+            n, of_ids, of_text = _round_trip(codec, value.as_py() or "", keep)
+            n_tokens.append(n)
+            ids_sha256.append(of_ids)
+            decoded_sha256.append(of_text)
+            if keep is not None:
+                ids.append(np.frombuffer(b"".join(keep), "<u4").astype(np.int32))
         return {
-            "n_tokens": pa.array(n, pa.int64()),
-            "ids_sha256": pa.array(ids, pa.string()),
-            "decoded_sha256": pa.array(decoded, pa.string()),
-        }
+            "n_tokens": pa.array(n_tokens, pa.int64()),
+            "ids_sha256": pa.array(ids_sha256, pa.string()),
+            "decoded_sha256": pa.array(decoded_sha256, pa.string()),
+        } | ({"ids": pa.array(ids, pa.list_(pa.int32()))} if with_ids else {})
 
-    return carry(docs, id_column, text, digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+    return carry(docs, id_column, text, digest, schema)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", id_column: str = "doc_id") -> DataFrame:

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe_stream, quality_rules, simhash
+from . import bpe_stream, decontamination, quality_rules, rule_ensemble, simhash, substring_dedup
 from . import token_counts as counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -45,3 +45,18 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near duplicates."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those in windows of 35 words that occur elsewhere too, and a digest of the rest."""
+    return substring_dedup.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark items, and whether they contaminate it."""
+    return decontamination.benchmark_overlap(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by rules learned from the labelled ones."""
+    return rule_ensemble.quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))

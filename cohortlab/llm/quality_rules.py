@@ -42,7 +42,7 @@ class Policy:
 RULES = (
     Rule("few_words", "n_words < 20"),
     Rule("repeated_windows", "100 * n_repeat_words > 30 * n_words"),
-    Rule("symbols", "2 * n_symbols > n_words"),
+    Rule("symbols", "5 * n_symbols > n_words"),
     Rule("repeated_lines", "2 * n_dup_lines > n_lines"),
     Rule("word_length", "word_chars < 2 * n_words or word_chars > 25 * n_words"),
 )
