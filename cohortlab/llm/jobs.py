@@ -12,7 +12,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe_stream, decontamination, quality_rules, rule_ensemble, simhash, substring_dedup
+from . import (
+    bpe_stream,
+    byte_dedup,
+    decontamination,
+    ngram_scores,
+    quality_rules,
+    rule_ensemble,
+    simhash,
+    substring_dedup,
+)
 from . import token_counts as counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +69,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document by rules learned from the labelled ones."""
     return rule_ensemble.quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document in strings of 50 bytes that an earlier document has, and a digest of the rest."""
+    return byte_dedup.repeated_bytes(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a word-pair model of the training documents."""
+    return ngram_scores.scores(table(spark, data_dir, "documents"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -43,6 +43,16 @@ _BLOCK = 1 << 16
 _GATHER = 8 << 20
 
 
+#: Finds what windows consist of: where each unit lies, and its hash.
+Units = Callable[[W.Texts], tuple[W.Words, np.ndarray]]
+
+
+def by_words(texts: W.Texts) -> tuple[W.Words, np.ndarray]:
+    """The words of the texts and their hashes."""
+    words = W.find_words(texts)
+    return words, W.word_hashes(texts.data, words)
+
+
 @dataclass
 class Slice:
     """The windows of a slice of texts: where each starts, and which anchor stands for it."""
@@ -55,11 +65,11 @@ class Slice:
     anchor_of: np.ndarray  # index into ``anchors`` for each window
 
 
-def _slices(column: pa.Array, window: int) -> Iterator[Slice]:
-    length = min(ANCHOR, max(1, window // 2))
+def windowed(column: pa.Array, window: int, units: Units = by_words, anchor: int = ANCHOR) -> Iterator[Slice]:
+    """Slices of a text column, cut into windows of ``window`` units each (words, unless told otherwise)."""
+    length = min(anchor, 1 + 2 * window // 3)
     for texts in W.slices(column):
-        words = W.find_words(texts)
-        hashes = W.word_hashes(texts.data, words)
+        words, hashes = units(texts)
         starts = np.flatnonzero(W.whole_runs(words, window))
         runs = W.run_hashes(hashes, length)
         # The high half of the hash decides, then the leftmost place.
@@ -88,7 +98,9 @@ def _sketch_entries(cells: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def build_sketch(texts: DataFrame, window: int = WINDOW) -> Broadcast:
+def build_sketch(
+    texts: DataFrame, window: int = WINDOW, units: Units = by_words, anchor: int = ANCHOR
+) -> Broadcast:
     """The merged sketch of all texts (one column ``text``): which counters passed one, packed as bits.
 
     Tasks count their own part; counters are summed block by block on the
@@ -98,7 +110,7 @@ def build_sketch(texts: DataFrame, window: int = WINDOW) -> Broadcast:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
         for batch in batches:
-            for s in _slices(batch["text"], window):
+            for s in windowed(batch["text"], window, units, anchor):
                 gathered.extend(_cells(s.anchors))
                 size += 2 * len(s.anchors)
                 if size > _GATHER:
@@ -161,7 +173,7 @@ def lone_suspects(texts: DataFrame, sketch: Broadcast, window: int = WINDOW) ->
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner = batch["owner"].to_numpy()
-            for s in _slices(batch["text"], window):
+            for s in windowed(batch["text"], window):
                 at = sketch.value.suspects(s)
                 if not len(at):
                     continue
@@ -237,7 +249,7 @@ def repeated_passages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             n_words, n_removed, digests = [], [], []
-            for s in _slices(batch["text"], window):
+            for s in windowed(batch["text"], window):
                 removed = _removed_words(s, sketch.value, batch["lone"], window)
                 total = np.concatenate([[0], np.cumsum(removed)])[s.words.first]
                 n_words.append(np.diff(s.words.first))
@@ -268,7 +280,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             cut: list[str | None] = []
-            for s in _slices(batch["text"], window):
+            for s in windowed(batch["text"], window):
                 removed = _removed_words(s, sketch.value, batch["lone"], window)
                 total = np.concatenate([[0], np.cumsum(removed)])[s.words.first]
                 cut += [_kept(s, i, removed).decode() if n else None for i, n in enumerate(np.diff(total))]

@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for every start, one range after the other."""
     before = np.cumsum(sizes) - sizes
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
@@ -46,7 +46,7 @@ def _lyndon_groups(letters: np.ndarray, first: np.ndarray) -> tuple[np.ndarray,
     base = first[:-1]
     now = group[order[first[1:] - 1]]  # the group that each text is at
     while len(now):
-        members = order[_ranges(now, size[now])]
+        members = order[ranges(now, size[now])]
         own, floor = np.repeat(now, size[now]), np.repeat(base, size[now])
         to = members - 1
         left = np.flatnonzero((to >= floor) & (group[to] >= own))
@@ -64,7 +64,7 @@ def _lyndon_groups(letters: np.ndarray, first: np.ndarray) -> tuple[np.ndarray,
             moved, times, old = moved[by], times[by], old[by]
             begin = _classes(old)
             count = np.diff(np.append(begin, len(old)))
-            target = _ranges(old[begin] + size[old[begin]] - count, count)
+            target = ranges(old[begin] + size[old[begin]] - count, count)
             marked_place[target], marked[moved] = True, True
             free = np.sort(place[moved][~marked_place[place[moved]]])
             pushed = order[target][~marked[order[target]]]

@@ -4,7 +4,7 @@ Python tasks of this package read Arrow batches. Working word by word in
 Python would cost more than the rest of a job, so these helpers look at the
 UTF-8 bytes of many texts at once with NumPy: where words start and end, a
 64-bit hash of every word, and a 64-bit hash of every run of ``k`` words.
-Texts are handled in slices of a few megabytes, so memory stays bounded
+Texts are handled in small slices, so memory stays bounded
 whatever the batch size.
 """
 
@@ -16,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that one slice holds (a longer text is a slice of its own).
-SLICE_BYTES = 2 << 20
+#: Bytes of text that one slice holds (a longer text is a slice of its own); arrays over them fit a core's cache.
+SLICE_BYTES = 1 << 18
 #: Bytes hashed at a time inside a slice.
-_HASH_BYTES = 1 << 20
+_HASH_BYTES = 1 << 16
 
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
