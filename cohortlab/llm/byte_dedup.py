@@ -14,7 +14,9 @@ reported as kept, it is removed.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,65 +58,102 @@ def _contexts(s: Slice, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
     return s.anchors[repeated], begin, end, whole
 
 
-def _gather(sketch: Broadcast):
+@dataclass
+class Contexts:
+    """Contexts with their anchors, hashes and the smallest id known to have each."""
+
+    anchor: np.ndarray
+    whole: np.ndarray
+    id: np.ndarray
+    offsets: np.ndarray
+    data: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Contexts:
+        size = np.diff(self.offsets)[rows]
+        data = self.data[ranges(self.offsets[rows], size)]
+        return Contexts(self.anchor[rows], self.whole[rows], self.id[rows], np.concatenate([[0], np.cumsum(size)]), data)
+
+    def distinct(self) -> Contexts:
+        """One of each context, with its smallest id, sorted by anchor."""
+        by = np.lexsort((self.id, self.whole, self.anchor))
+        anchor, whole = self.anchor[by], self.whole[by]
+        new = np.ones(len(by), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])
+        return self.take(by[new])
+
+    def pack(self) -> bytes:
+        """All of it compressed; neighbours share an anchor or begin alike."""
+        size = np.diff(self.offsets).astype(np.uint8)
+        columns = [np.diff(self.anchor, prepend=np.uint64(0)), self.whole, self.id]
+        planes = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T) for c in columns]
+        return zlib.compress(b"".join(x.tobytes() for x in [*planes, size, self.data]), 1)
+
+    @staticmethod
+    def unpack(n: int, packed: bytes) -> Contexts:
+        data = np.frombuffer(zlib.decompress(packed), np.uint8)
+        anchor, whole, ids = (
+            np.ascontiguousarray(data[8 * n * i : 8 * n * (i + 1)].reshape(8, -1).T).view(np.uint64).reshape(-1)
+            for i in range(3)
+        )
+        size = data[24 * n : 25 * n].astype(np.int64)
+        return Contexts(np.cumsum(anchor, dtype=np.uint64), whole, ids.view(np.int64), np.concatenate([[0], np.cumsum(size)]), data[25 * n :])
+
+    @staticmethod
+    def join(parts: list[Contexts]) -> Contexts:
+        size = np.concatenate([np.diff(p.offsets) for p in parts])
+        column = lambda name: np.concatenate([getattr(p, name) for p in parts])
+        return Contexts(column("anchor"), column("whole"), column("id"), np.concatenate([[0], np.cumsum(size)]), column("data"))
+
+
+def _gather(sketch: Broadcast, shards: int):
+    """Distinct suspected contexts of every batch, packed by shard (a range of anchors)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["id"].to_numpy()
+            ids, parts = batch["id"].to_numpy(), []
             for s in windowed(batch["text"], LENGTH, by_bytes, ANCHOR):
                 if not len(s.starts):
                     continue
                 anchor, begin, end, whole = _contexts(s, sketch.value.repeated(s.anchors))
                 own = ids[s.texts.first_row + np.searchsorted(s.texts.offsets, begin, "right") - 1]
-                by = np.lexsort((own, whole))  # of equal contexts in the slice, the smallest id speaks for all
-                by = by[np.diff(whole[by], prepend=~whole[by[:1]]) != 0] if len(by) else by
-                size = end[by] - begin[by] + LENGTH
-                data = s.texts.data[ranges(begin[by], size)]
-                offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": pa.array(anchor[by].view(np.int64)), "whole": pa.array(whole[by].view(np.int64)),
-                    "id": pa.array(own[by]),
-                    "context": pa.Array.from_buffers(pa.binary(), len(by), [None, pa.py_buffer(offsets), pa.py_buffer(data)]),
-                })
+                size = end - begin + LENGTH
+                data = s.texts.data[ranges(begin, size)]
+                parts.append(Contexts(anchor, whole, own, np.concatenate([[0], np.cumsum(size)]), data))
+            if not parts:
+                continue
+            found = Contexts.join(parts).distinct()
+            shard = (found.anchor >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+            full, first, count = np.unique(shard, return_index=True, return_counts=True)
+            packed = [found.take(np.arange(a, a + n)).pack() for a, n in zip(first, count, strict=True)]
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array(full.astype(np.int32)), "n": pa.array(count.astype(np.int32)), "packed": pa.array(packed, pa.binary())
+            })
 
     return run
 
 
-def _keepers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Which strings of each context its document keeps; rows come sorted by anchor, context and id."""
-    waiting: list[pa.RecordBatch] = []
-
-    def settle(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
-        anchor, whole, ids = (table[c].to_numpy() for c in ("anchor", "whole", "id"))
-        new = np.ones(len(ids), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])
-        table, anchor, whole, ids = table.filter(pa.array(new)), anchor[new], whole[new], ids[new]
-        kept = _kept_strings(anchor, ids, table["context"].combine_chunks())
-        some = kept > 0
-        return pa.RecordBatch.from_pydict(
-            {"id": pa.array(ids[some]), "whole": pa.array(whole[some]), "kept": pa.array(kept[some])}
-        )
-
-    for batch in batches:
-        anchor = batch["anchor"].to_numpy()
-        cut = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
-        if waiting and (cut or waiting[-1]["anchor"][-1].as_py() != anchor[0]) and sum(map(len, waiting)) + cut >= BLOCK:
-            yield settle(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
-            waiting, batch = [], batch.slice(cut)
-        waiting.append(batch)
-    if waiting:
-        yield settle(pa.Table.from_batches(waiting))
+def _keepers(table: pa.Table) -> pa.Table:
+    """Which strings of the contexts of a shard are kept, and by which document."""
+    parts = [Contexts.unpack(n.as_py(), p.as_py()) for n, p in zip(table["n"], table["packed"], strict=True)]
+    found = Contexts.join(parts).distinct()
+    kept, at = np.zeros(len(found.id), np.int64), 0
+    while at < len(kept):
+        to = min(at + BLOCK, len(kept)) - 1
+        to = int(np.searchsorted(found.anchor, found.anchor[to], "right"))  # no anchor is divided
+        kept[at:to] = _kept_strings(found.take(np.arange(at, to)))
+        at = to
+    some = kept > 0
+    return pa.table({
+        "id": pa.array(found.id[some]), "whole": pa.array(found.whole[some].view(np.int64)), "kept": pa.array(kept[some])
+    })
 
 
-def _kept_strings(anchor: np.ndarray, ids: np.ndarray, contexts: pa.Array) -> np.ndarray:
+def _kept_strings(found: Contexts) -> np.ndarray:
     """One bit for each string of a context: whether no context of the anchor has it with a smaller id."""
-    if isinstance(contexts, pa.ChunkedArray):
-        contexts = contexts.combine_chunks()
-    _, ends, data = contexts.buffers()
-    offsets = np.frombuffer(ends, np.int32, len(contexts) + 1, 4 * contexts.offset).astype(np.int64)
-    data, size = np.frombuffer(data, np.uint8), np.diff(offsets)
+    anchor, ids, offsets, data = found.anchor, found.id, found.offsets, found.data
+    size = np.diff(offsets)
     kept = (1 << (size - LENGTH + 1)) - 1
-    start = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1])) if len(anchor) else np.zeros(0, int)
+    start = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))
     count = np.diff(np.append(start, len(anchor)))
     shared = np.repeat(count > 1, count)
     if not shared.any():
@@ -196,11 +235,11 @@ def repeated_bytes(docs: DataFrame, text: str = "text", id_column: str = "doc_id
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
     )
     sketch = build_sketch(source.select("text"), LENGTH, by_bytes, ANCHOR)
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = (
         source.select("id", "text")
-        .mapInArrow(_gather(sketch), "anchor long, whole long, id long, context binary")
-        .repartition("anchor").sortWithinPartitions("anchor", "whole", "id")
-        .mapInArrow(_keepers, "id long, whole long, kept long")
+        .mapInArrow(_gather(sketch, shards), "shard int, n int, packed binary")
+        .groupBy("shard").applyInArrow(_keepers, "id long, whole long, kept long")
         .groupBy("id").agg(F.collect_list(F.struct("whole", "kept")).alias("told"))
     )
 
