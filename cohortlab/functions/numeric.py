@@ -50,7 +50,8 @@ def parse_decimal_comma(c) -> Column:
     Placeholders for missing values such as ``'.'``, ``'-'``, ``'k.A.'`` or an
     empty string are not numbers and become null.
     """
-    return F.regexp_replace(_col(c), ",", ".").try_cast("double")
+    text = F.trim(F.regexp_replace(_col(c), ",", "."))
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def digits_to_int(c) -> Column:

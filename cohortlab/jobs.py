@@ -1,23 +1,30 @@
 """Named jobs of the study: one function per result table, each ``(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` is a folder holding the ten input tables as Parquet
-(``tumors.parquet``, ``patients.parquet``, ...).  Every job builds a lazy plan
-over the whole tables; the caller decides whether to collect, write or count.
-Model jobs run the fit (a few distributed passes over the strata) when they
-are called and return the small result tables.
+(``tumors.parquet``, ``patients.parquet``, ...).  Jobs of a single stage build a
+lazy plan over the whole tables.  Jobs past the treatment sequence store shared
+stages, and model jobs run the fit, when they are called.
+
+The analytic cohort and the three reports are written as well as returned: to a
+new folder under the one that the session setting ``cohortlab.output.dir`` names,
+or under the warehouse folder without it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import clinical
+from .operators.lineage import materialize
 from .plans import cohort as C
 from .plans import describe as D
 from .plans import model as M
 from .plans import regional as R
 from .plans.study import EXCLUSION_COLUMNS, CohortBuild
+from .sources.files import write_report
 from .sources.registry import Tables
 from .spec import DEFAULT_SPEC, StudySpec
 
@@ -37,6 +44,19 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _output_path(spark: SparkSession, name: str) -> str:
+    """A new path for one output of one run."""
+    folder = spark.conf.get("cohortlab.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _reported(report: DataFrame, name: str, order: tuple[str, ...] = ()) -> DataFrame:
+    """Write a report and return its rows, computed once."""
+    report = materialize(report)
+    write_report(report, _output_path(report.sparkSession, name), order)
+    return report.orderBy(*order).drop(*[c for c in order if c.startswith("_")]) if order else report
+
+
 # Registry cohort ---------------------------------------------------------
 
 def eligible_tumors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +275,9 @@ def trimmed_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytic_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient of the final BCS cohort with all analysis variables."""
-    return study(spark, data_dir).cohort
+    path = _output_path(spark, "analytic_cohort")
+    study(spark, data_dir).cohort.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def pooled_rt_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +314,8 @@ def smd_categorical_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_table_by_rt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline characteristics table by radiotherapy receipt, with SMDs."""
-    return study(spark, data_dir).baseline_table()
+    table = study(spark, data_dir).baseline_table(with_order=True)
+    return _reported(table, "table1_baseline_by_rt", ("_row", "_sub"))
 
 
 # Rate model -----------------------------------------------------------------
@@ -325,7 +348,7 @@ def cluster_robust_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rt_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidence rate ratios with clustered 95 % limits."""
-    return study(spark, data_dir).rate_ratios()
+    return _reported(study(spark, data_dir).rate_ratios(), "model_irr")
 
 
 def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +358,7 @@ def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_rt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against expected radiotherapy rate per district."""
-    return study(spark, data_dir).district_rates()
+    return _reported(study(spark, data_dir).district_rates(), "district_rt_rates", ("kreis_id",))
 
 
 # Reports ----------------------------------------------------------------------
@@ -353,18 +376,16 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     once.  Outputs that already exist are not replaced; the write fails.
     Returns the path of each output.
     """
-    from .sources.files import write_report
-
     b = study(spark, data_dir)
     out = out_dir.rstrip("/")
     paths = {"analytic_cohort": f"{out}/analytic_cohort"}
-    b.cohort.write.mode("errorifexists").parquet(paths["analytic_cohort"])
+    b.stored_cohort.write.mode("errorifexists").parquet(paths["analytic_cohort"])
     outputs = {
-        "table1_baseline_by_rt": b.baseline_table(),
-        "model_irr": b.rate_ratios(),
-        "district_rt_rates": b.district_rates(),
+        "table1_baseline_by_rt": (b.baseline_table(with_order=True), ("_row", "_sub")),
+        "model_irr": (b.rate_ratios(), ()),
+        "district_rt_rates": (b.district_rates(), ("kreis_id",)),
     }
-    for name, df in outputs.items():
+    for name, (df, order) in outputs.items():
         paths[name] = f"{out}/{name}"
-        write_report(df, paths[name])
+        write_report(df, paths[name], order)
     return paths

@@ -48,18 +48,16 @@ def first_event_in_window(
 ) -> DataFrame:
     """Forward as-of join: the first event day within the window, kept for every cohort row.
 
-    Events are first joined to the cohort's keys (inner join, so a hot key can
-    be split by adaptive skew handling), reduced to the minimum day per key
-    with map-side partial aggregation, and only then left-joined back: the
-    cohort keeps untreated rows with a null day and flag 0.
+    Events are first reduced to the distinct dates of each key, which the
+    calendar bounds, with map-side partial aggregation: a key that holds a
+    large share of all events reaches the shuffle as one small row per task.
+    The cohort is then joined once; its rows without an event in the window
+    get a null day and flag 0.
     """
-    keys = cohort.select(key, anchor)
-    first = (
-        events_in_window(keys, events.select(key, at), key, anchor, at, lo, hi, days="_d")
-        .groupBy(key)
-        .agg(F.min("_d").alias(day_col))
-    )
-    out = cohort.join(first, key, "left")
+    dates = events.filter(F.col(at).isNotNull()).groupBy(key).agg(F.collect_set(at).alias("_dates"))
+    days = F.transform("_dates", lambda d: F.datediff(d, F.col(anchor)))
+    first = F.array_min(F.filter(days, lambda d: d.between(lo, hi)))
+    out = cohort.join(dates, key, "left").withColumn(day_col, first).drop("_dates")
     if flag_col is not None:
         out = out.withColumn(flag_col, F.when(F.col(day_col).isNotNull(), 1).otherwise(0))
     return out

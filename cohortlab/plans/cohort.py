@@ -27,13 +27,14 @@ ELIGIBLE_COLUMNS = (
 
 
 def diagnosis_fields(tumors: DataFrame, derive: bool) -> DataFrame:
-    """Diagnosis year and state: as supplied, or derived from the date and the district code."""
+    """Diagnosis year, state and age: as supplied, or derived from the date and the district code, age in whole years."""
     if not derive:
         return tumors
     return tumors.withColumns(
         {
             "diagnosis_year": F.year("diagnosis_date"),
             "state": digits_to_int(F.substring("district_code", 1, 2)),
+            "age": F.rint("age"),
         }
     )
 

@@ -103,7 +103,16 @@ def _percentages(counts: DataFrame) -> DataFrame:
 
 def median_summary(df: DataFrame, by: str = "rt", variables: Sequence[str] = MEDIAN_VARIABLES) -> DataFrame:
     """Non-null count, median and quartiles per (variable, group); exact, linear interpolation."""
-    return numeric_summary(df, by, variables).select("variable", "grp", "n", "median", "q1", "q3")
+    rows = _grid(df, variable=variables, grp=GROUPS).join(numeric_summary(df, by, variables), ["variable", "grp"], "left")
+    return rows.select("variable", "grp", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "median", "q1", "q3")
+
+
+def _grid(df: DataFrame, **values: Sequence[str]) -> DataFrame:
+    """One row per combination of the given values, so that an empty group keeps its row."""
+    grid = df.sparkSession.range(1)
+    for name, options in values.items():
+        grid = grid.withColumn(name, F.explode(F.array(*[F.lit(v) for v in options])))
+    return grid.drop("id")
 
 
 def smd_continuous(df: DataFrame, by: str = "rt", variables: Sequence[str] = CONTINUOUS_VARIABLES) -> DataFrame:
@@ -115,6 +124,7 @@ def smd_continuous(df: DataFrame, by: str = "rt", variables: Sequence[str] = CON
         F.avg(v0).alias("mean0"), F.stddev_samp(v0).alias("sd0"),
         F.avg(v1).alias("mean1"), F.stddev_samp(v1).alias("sd1"),
     )
+    out = _grid(df, variable=variables).join(out, "variable", "left")
     return out.withColumn("smd", _continuous_smd()).select("variable", "mean0", "sd0", "mean1", "sd1", "smd")
 
 
@@ -196,14 +206,15 @@ def _level_order(variable: str):
     return FACTOR_LEVELS.get(variable)
 
 
-def baseline_table(df: DataFrame, by: str = "rt") -> DataFrame:
+def baseline_table(df: DataFrame, by: str = "rt", with_order: bool = False) -> DataFrame:
     """Baseline characteristics by radiotherapy receipt, one formatted row per line.
 
     Columns ``variable``, ``Overall``, ``0``, ``1``, ``SMD``.  The first row
     holds the group sizes.  Categorical variables show ``count (percent)``
     per level, a two-level variable only its second level; medians show
     ``median [q1, q3]`` and ``rt`` shows ``mean (sd)``.  Percentages have one
-    decimal, numeric summaries two and SMDs three.
+    decimal, numeric summaries two and SMDs three.  ``with_order`` adds the
+    columns ``_row`` and ``_sub`` that the lines are ordered by.
     """
     cat_vars = [v for v, kind in BASELINE_ROWS if kind == "cat"]
     med_vars = [v for v, kind in BASELINE_ROWS if kind == "median"]
@@ -305,6 +316,7 @@ def baseline_table(df: DataFrame, by: str = "rt") -> DataFrame:
     rows = sizes.unionByName(headers).unionByName(cat_cells).unionByName(numeric)
     return rows.orderBy("_row", "_sub").select(
         F.col("label").alias("variable"),
-        *[F.col(g) for g in GROUPS],
+        *[F.col(g) for g in ("Overall", "0", "1")],
         F.when(F.col("smd").isNotNull(), F.format_string("%.3f", F.col("smd"))).alias("SMD"),
-    ).select("variable", "Overall", "0", "1", "SMD")
+        *(["_row", "_sub"] if with_order else []),
+    )

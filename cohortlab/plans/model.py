@@ -290,7 +290,9 @@ def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "di
     columns = [candidates[i] for i in keep]
     features = columns[1:]
 
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(rows) if features else rows.withColumn("_features", F.array())
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(rows) if features else rows.withColumn(
+        "_features", array_to_vector(F.array().cast("array<double>"))
+    )
     glr = GeneralizedLinearRegression(
         family="poisson", link="log", labelCol="treated", featuresCol="_features",
         offsetCol="_offset", maxIter=max_iter, tol=tol, regParam=0.0, fitIntercept=True,
@@ -398,17 +400,20 @@ def pooled_rate(strata: DataFrame) -> DataFrame:
     ).withColumn("rate", F.try_divide(F.col("treated").cast("double"), F.col("patients").cast("double")))
 
 
-def observed_vs_expected(expected: DataFrame, pooled: DataFrame, digits: int = 2) -> DataFrame:
+def observed_vs_expected(
+    expected: DataFrame, pooled: DataFrame, digits: int = 2, expected_digits: int = 1
+) -> DataFrame:
     """Observed and expected radiotherapy rate per district against the pooled rate.
 
-    Expected counts are summed as whole tenths so that the order of summation
-    cannot change a rounding tie; an unscored stratum adds 0.
+    Expected counts are summed as whole units of their last digit so that the
+    order of summation cannot change a rounding tie; an unscored stratum adds 0.
     """
-    tenths = F.coalesce(F.rint(F.col("expected") * F.lit(10.0)), F.lit(0.0)).cast("bigint")
+    unit = 10.0**expected_digits
+    units = F.coalesce(F.rint(F.col("expected") * F.lit(unit)), F.lit(0.0)).cast("bigint")
     per_district = expected.groupBy("district_id").agg(
         F.sum("n").cast("bigint").alias("all"),
         F.sum("treated").cast("bigint").alias("st_obs"),
-        F.sum(tenths).cast("bigint").alias("_tenths"),
+        F.sum(units).cast("bigint").alias("_units"),
     )
     # The pooled rate is one aggregated row: a scalar subquery, computed once.
     mean = pooled.select("rate").scalar()
@@ -418,9 +423,9 @@ def observed_vs_expected(expected: DataFrame, pooled: DataFrame, digits: int = 2
             F.col("district_id").alias("kreis_id"),
             "all",
             "st_obs",
-            (F.col("_tenths") / F.lit(10.0)).alias("st_pred"),
+            (F.col("_units") / F.lit(unit)).alias("st_pred"),
             rounded_ratio("st_obs", "all", 1.0, digits).alias("prob_st_obs"),
-            (F.rint(F.try_divide(F.col("_tenths") * F.lit(10.0 ** (digits - 1)), F.col("all").cast("double")))
+            (F.rint(F.try_divide(F.col("_units") * F.lit(10.0 ** (digits - expected_digits)), F.col("all").cast("double")))
              / F.lit(10.0 ** digits)).alias("prob_st_pred"),
             "mean_deutschland",
         )

@@ -295,7 +295,7 @@ class CohortBuild:
     @cached_property
     def strata(self) -> DataFrame:
         """Model strata; stored because the fit makes several passes over them."""
-        return materialize(M.stratum_collapse(self.cohort))
+        return materialize(M.stratum_collapse(self.stored_cohort))
 
     @cached_property
     def levels_table(self) -> DataFrame:
@@ -325,8 +325,10 @@ class CohortBuild:
         return M.rate_ratios(self.coefficients(), self.spec.z_value, self.spec.irr_digits)
 
     def district_rates(self) -> DataFrame:
-        return M.observed_vs_expected(self.expected, M.pooled_rate(self.strata), self.spec.share_digits)
+        return M.observed_vs_expected(
+            self.expected, M.pooled_rate(self.strata), self.spec.share_digits, self.spec.expected_digits
+        )
 
     # Descriptive tables ---------------------------------------------------
-    def baseline_table(self) -> DataFrame:
-        return D.baseline_table(self.stored_cohort)
+    def baseline_table(self, with_order: bool = False) -> DataFrame:
+        return D.baseline_table(self.stored_cohort, with_order=with_order)

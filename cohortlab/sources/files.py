@@ -9,27 +9,49 @@ as ``registry.SCHEMAS`` so every downstream job is unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.numeric import parse_decimal_comma
+
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    sep: str = ",",
+    header: bool = True,
+    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read delimited text with a declared schema; malformed fields become null."""
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", header)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    """Read delimited text into a declared schema; malformed fields become null.
+
+    With a header, columns are found by name, whatever their order and however
+    many others the file has. ``names`` gives the name in the file for schema
+    columns that are called differently there. A missing column is an error.
+    Without a header, columns are taken in the order of the schema.
+    """
+    reader = spark.read.option("sep", sep).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+    if not header:
+        return reader.schema(schema).csv(path)
+    raw = reader.option("header", True).csv(path)
+    wanted = {f.name: (names or {}).get(f.name, f.name) for f in schema.fields}
+    if missing := sorted(set(wanted.values()) - set(raw.columns)):
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return raw.select(*[
+        raw[f"`{wanted[f.name]}`"].try_cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
 
 
 def read_text_columns(
-    spark: SparkSession, path: str, columns: list[str], sep: str = ";", header: bool = True
+    spark: SparkSession,
+    path: str,
+    columns: list[str],
+    sep: str = ";",
+    header: bool = True,
+    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read delimited text keeping every listed column as a string.
 
@@ -38,34 +60,34 @@ def read_text_columns(
     column expressions, so nothing is guessed by the reader.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return read_delimited(spark, path, schema, sep=sep, header=header)
+    return read_delimited(spark, path, schema, sep=sep, header=header, names=names)
 
 
-def read_decimal_comma(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
+def read_decimal_comma(
+    spark: SparkSession, path: str, schema: T.StructType, sep: str = ";", names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read a German-locale export into ``schema``: decimal commas, placeholder text as null.
 
     Every field is read as text first; double columns are then parsed with
     the comma read as a decimal point and other columns cast with
     ``try_cast``, so ``'6,81'`` gives 6.81 and ``'k.A.'`` gives null.
     """
-    raw = read_text_columns(spark, path, [f.name for f in schema.fields], sep=sep)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.regexp_replace(c, ",", ".").try_cast(f.dataType)
-        elif not isinstance(f.dataType, T.StringType):
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
-
-
-def load_sheet_export(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    raw = read_text_columns(spark, path, [f.name for f in schema.fields], sep=sep, names=names)
+    return raw.select(*[
+        (parse_decimal_comma(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name))
+        .try_cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def load_sheet_export(
+    spark: SparkSession, path: str, schema: T.StructType, key: str, names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read a spreadsheet exported to CSV, dropping label rows under the header."""
-    return drop_label_rows(read_delimited(spark, path, schema), key)
+    return drop_label_rows(read_delimited(spark, path, schema, names=names), key)
 
 
-def write_report(df: DataFrame, path: str) -> None:
+def write_report(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Write a report as ';'-separated text with a header and NA for missing.
 
     Reports are small (one row per district, model term or table line), so
@@ -73,11 +95,15 @@ def write_report(df: DataFrame, path: str) -> None:
     are shuffled into that file's task (``repartition(1)``) rather than
     coalesced, so the stage that computes them keeps all of its tasks.  Text
     is written as it is, with leading and trailing spaces (the level lines
-    of the baseline table are indented).  An existing ``path`` is never
-    replaced: the write fails instead.
+    of the baseline table are indented).  The lines are sorted by ``order``
+    after the last shuffle; of these columns, those whose name begins with an
+    underscore are not written.  An existing ``path`` is never replaced: the
+    write fails instead.
     """
+    one = df.repartition(1)
     (
-        df.repartition(1)
+        (one.sortWithinPartitions(*order) if order else one)
+        .drop(*[c for c in order if c.startswith("_")])
         .write.mode("errorifexists")
         .option("sep", ";")
         .option("header", True)

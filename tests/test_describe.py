@@ -135,3 +135,13 @@ def test_baseline_table_lines_match_the_summaries(spark):
         else:
             line = table[f"{v} (%)"]
         assert line["SMD"] == (None if smd is None else "%.3f" % smd)
+
+
+def test_empty_groups_keep_their_rows(spark):
+    from cohortlab.plans.describe import median_summary, smd_continuous
+
+    treated = spark.createDataFrame([(1, 50.0), (1, 60.0)], "rt int, age double")
+    rows = {r["grp"]: (r["n"], r["median"]) for r in median_summary(treated, variables=["age"]).collect()}
+    assert rows == {"Overall": (2, 55.0), "1": (2, 55.0), "0": (0, None)}
+    (row,) = smd_continuous(treated.limit(0), variables=["age"]).collect()
+    assert row.asDict() == {"variable": "age", "mean0": None, "sd0": None, "mean1": None, "sd1": None, "smd": None}

@@ -62,3 +62,16 @@ def test_hot_keys(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_events_of_a_hot_tumour_are_reduced_before_the_shuffle(spark):
+    from cohortlab.operators.joins import first_event_in_window
+
+    cohort = spark.createDataFrame([(1, D0), (2, D0)], "tumor_id long, diagnosis_date date")
+    events = spark.range(0, 20_000, numPartitions=4).select(
+        F.lit(1).cast("long").alias("tumor_id"), F.date_add(F.lit(D0), (F.col("id") % 400 - 20).cast("int")).alias("start_date")
+    )
+    out = first_event_in_window(cohort, events, "tumor_id", "diagnosis_date", "start_date", 5, 365, "day", "flag")
+    assert sorted(tuple(r) for r in out.select("tumor_id", "day", "flag").collect()) == [(1, 5, 1), (2, None, 0)]
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_collect_set") == 1 and plan.count("Join") == 1
