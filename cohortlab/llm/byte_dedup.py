@@ -37,7 +37,9 @@ ANCHOR = 32
 #: Contexts that share a suffix array; equal strings of several arrays are brought together afterwards.
 TOGETHER = 16
 #: Contexts that are worked on at a time.
-BLOCK = 20_000
+BLOCK = 10_000
+#: Documents whose contexts are gathered, reduced and packed together.
+GATHERED = 3000
 
 _BYTE = W.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -70,8 +72,12 @@ class Contexts:
 
     def take(self, rows: np.ndarray) -> Contexts:
         size = np.diff(self.offsets)[rows]
-        data = self.data[ranges(self.offsets[rows], size)]
-        return Contexts(self.anchor[rows], self.whole[rows], self.id[rows], np.concatenate([[0], np.cumsum(size)]), data)
+        offsets = np.concatenate([[0], np.cumsum(size)])
+        data = np.empty(offsets[-1], np.uint8)
+        for at in range(0, len(rows), 1 << 14):  # places take eight times the memory of the bytes
+            part = slice(at, at + (1 << 14))
+            data[offsets[at] : offsets[min(at + (1 << 14), len(rows))]] = self.data[ranges(self.offsets[rows[part]], size[part])]
+        return Contexts(self.anchor[rows], self.whole[rows], self.id[rows], offsets, data)
 
     def distinct(self) -> Contexts:
         """One of each context, with its smallest id, sorted by anchor."""
@@ -106,10 +112,10 @@ class Contexts:
 
 
 def _gather(sketch: Broadcast, shards: int):
-    """Distinct suspected contexts of every batch, packed by shard (a range of anchors)."""
+    """Distinct suspected contexts of some documents at a time, packed by shard (a range of anchors)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, GATHERED):
             ids, parts = batch["id"].to_numpy(), []
             for s in windowed(batch["text"], LENGTH, by_bytes, ANCHOR):
                 if not len(s.starts):
