@@ -241,7 +241,8 @@ def repeated_bytes(docs: DataFrame, text: str = "text", id_column: str = "doc_id
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
     )
     sketch = build_sketch(source.select("text"), LENGTH, by_bytes, ANCHOR)
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Several shards for each task, so that a task holds a small part of the contexts at a time.
+    shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = (
         source.select("id", "text")
         .mapInArrow(_gather(sketch, shards), "shard int, n int, packed binary")
