@@ -16,6 +16,7 @@ from . import (
     bpe_stream,
     byte_dedup,
     decontamination,
+    license_scan,
     ngram_scores,
     quality_rules,
     rule_ensemble,
@@ -79,3 +80,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a word-pair model of the training documents."""
     return ngram_scores.scores(table(spark, data_dir, "documents"))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document states, by similarity to license notices."""
+    return license_scan.license_matches(table(spark, data_dir, "documents"))
