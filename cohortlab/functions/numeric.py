@@ -57,7 +57,7 @@ def parse_decimal_comma(c) -> Column:
 def digits_to_int(c) -> Column:
     """Integer value of a code made of digits only (``'01001'`` gives 1001), else null."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def whole_number_div(c, divisor: int) -> Column:

@@ -23,16 +23,25 @@ from .plans import cohort as C
 from .plans import describe as D
 from .plans import model as M
 from .plans import regional as R
+from .plans import variation as V
+from .plans.plausibility import plausibility_report
 from .plans.study import EXCLUSION_COLUMNS, CohortBuild
+from .plans.survival import surgical_group_outcomes, survival_curves
 from .sources.files import write_report
+from .sources.regional_files import read_regional_files
 from .sources.registry import Tables
 from .spec import DEFAULT_SPEC, StudySpec
 
 
 def study(
-    spark: SparkSession, data_dir: str, spec: StudySpec = DEFAULT_SPEC, reuse: bool = True
+    spark: SparkSession, data_dir: str, spec: StudySpec = DEFAULT_SPEC, reuse: bool = True,
+    clinical: bool = True, regional_dir: str | None = None,
 ) -> CohortBuild:
-    return CohortBuild(Tables(spark, data_dir), spec, reuse=reuse)
+    """A cohort build over the tables of ``data_dir``; regional tables come from text files if a folder is given."""
+    tables = Tables(spark, data_dir)
+    if regional_dir is not None:
+        tables = tables.replaced(read_regional_files(spark, regional_dir))
+    return CohortBuild(tables, spec, reuse=reuse, clinical=clinical)
 
 
 def _lazy(spark: SparkSession, data_dir: str) -> CohortBuild:
@@ -44,7 +53,7 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def _output_path(spark: SparkSession, name: str) -> str:
+def output_path(spark: SparkSession, name: str) -> str:
     """A new path for one output of one run."""
     folder = spark.conf.get("cohortlab.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -53,7 +62,7 @@ def _output_path(spark: SparkSession, name: str) -> str:
 def _reported(report: DataFrame, name: str, order: tuple[str, ...] = ()) -> DataFrame:
     """Write a report and return its rows, computed once."""
     report = materialize(report)
-    write_report(report, _output_path(report.sparkSession, name), order)
+    write_report(report, output_path(report.sparkSession, name), order)
     return report.orderBy(*order).drop(*[c for c in order if c.startswith("_")]) if order else report
 
 
@@ -96,29 +105,29 @@ def treatment_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bcs_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible tumours treated by breast-conserving surgery alone."""
-    return study(spark, data_dir).bcs.select(*C.ELIGIBLE_COLUMNS, "bcs_day")
+    return study(spark, data_dir, clinical=False).bcs.select(*C.ELIGIBLE_COLUMNS, "bcs_day")
 
 
 def mastectomy_denominator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible tumours with at least a year of follow-up, marked if mastectomy came first."""
-    return study(spark, data_dir).denominator
+    return study(spark, data_dir, clinical=False).denominator
 
 
 def mastectomy_rate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mastectomies per 100 eligible tumours per district and diagnosis year."""
-    return study(spark, data_dir).mastectomy_panel
+    return study(spark, data_dir, clinical=False).mastectomy_panel
 
 
 def first_radiotherapy(spark: SparkSession, data_dir: str) -> DataFrame:
     """First radiotherapy start within a year of diagnosis per BCS tumour, with receipt flag."""
-    return study(spark, data_dir).radiotherapy.select("tumor_id", "rt_day", "rt")
+    return study(spark, data_dir, clinical=False).radiotherapy.select("tumor_id", "rt_day", "rt")
 
 
 def follow_up_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Censored follow-up days and death status per BCS tumour."""
     from .plans.outcomes import with_follow_up
 
-    b = study(spark, data_dir)
+    b = study(spark, data_dir, clinical=False)
     return with_follow_up(b.bcs.select("tumor_id", "patient_id", "diagnosis_date", "death_date"), b.spec).select(
         "tumor_id", "patient_id", "death_date", "status", "fu_days"
     )
@@ -128,10 +137,31 @@ def bcs_rt_share_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of BCS patients per district starting radiotherapy within a year (30+ cases)."""
     from .operators.grouping import group_rates
 
-    b = study(spark, data_dir)
+    b = study(spark, data_dir, clinical=False)
     return group_rates(b.radiotherapy, "district_id", "rt", b.spec.min_district_cases)
 
 
+def mastectomy_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Radiotherapy and follow-up of mastectomy-first and breast-conserving tumours, by the same rules."""
+    b = study(spark, data_dir, clinical=False)
+    return surgical_group_outcomes(b.eligible, b.sequence, b.t.radiation, b.spec)
+
+
+def survival_by_surgery_and_rt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival from the first to the second year after diagnosis by surgical group and radiotherapy."""
+    return survival_curves(mastectomy_cohort_outcomes(spark, data_dir))
+
+
+def eligibility_by_derived_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients who are eligible by the supplied year, age and state, by derived ones, or both."""
+    return C.eligibility_by_derived_fields(_tables(spark, data_dir).tumors, DEFAULT_SPEC)
+
+
+def registry_plausibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows that a study can't link, date or recognise, per table and problem."""
+    return plausibility_report(_tables(spark, data_dir), DEFAULT_SPEC)
+
+
 # Clinical recodes over every tumour -------------------------------------
 
 def t_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +281,11 @@ def lookup_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.lookup_key_check(t.indicators, t.district_types, t.deprivation, DEFAULT_SPEC)
 
 
+def regional_panel(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Regional covariates per district and year from a folder of text files (see ``sources/regional_files.py``)."""
+    return R.regional_panel(Tables.from_frames(spark, read_regional_files(spark, files_dir)), DEFAULT_SPEC)
+
+
 # Exclusions, trimming and the analytic cohort ---------------------------
 
 def cohort_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,9 +308,21 @@ def trimmed_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return study(spark, data_dir).trimmed
 
 
+def district_rt_funnel_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact control limits of each district's radiotherapy share for a funnel plot."""
+    return V.funnel_limits(materialize(study(spark, data_dir).trimmed))
+
+
+def rt_waiting_time_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from surgery to radiotherapy per district of the final cohort."""
+    b = study(spark, data_dir)
+    kept = b.exclusions.join(b.trimmed.select("district_id"), "district_id", "left_semi")
+    return V.waiting_times(kept, b.t.radiation, b.spec)
+
+
 def analytic_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient of the final BCS cohort with all analysis variables."""
-    path = _output_path(spark, "analytic_cohort")
+    path = output_path(spark, "analytic_cohort")
     study(spark, data_dir).cohort.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -361,12 +408,19 @@ def district_rt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(study(spark, data_dir).district_rates(), "district_rt_rates", ("kreis_id",))
 
 
+def rt_variation_beyond_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the district rates vary beyond chance, before and after adjustment by the model."""
+    return study(spark, data_dir).variation()
+
+
 # Reports ----------------------------------------------------------------------
 
 REPORTS = ("table1_baseline_by_rt", "model_irr", "district_rt_rates")
 
 
-def write_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def write_reports(
+    spark: SparkSession, data_dir: str, out_dir: str, regional_dir: str | None = None
+) -> dict[str, str]:
     """Build the cohort once and write the study's outputs under ``out_dir``.
 
     Writes the analytic cohort as a Parquet table and three ';'-separated
@@ -376,7 +430,7 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     once.  Outputs that already exist are not replaced; the write fails.
     Returns the path of each output.
     """
-    b = study(spark, data_dir)
+    b = study(spark, data_dir, regional_dir=regional_dir)
     out = out_dir.rstrip("/")
     paths = {"analytic_cohort": f"{out}/analytic_cohort"}
     b.stored_cohort.write.mode("errorifexists").parquet(paths["analytic_cohort"])

@@ -41,8 +41,8 @@ def first_event_in_window(
     key: str,
     anchor: str,
     at: str,
-    lo: int,
-    hi: int,
+    lo: int | Column,
+    hi: int | Column,
     day_col: str,
     flag_col: str | None = None,
 ) -> DataFrame:

@@ -8,7 +8,9 @@ table, are filtered to breast operations before their first shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clinical import contains_any
@@ -26,19 +28,34 @@ ELIGIBLE_COLUMNS = (
 )
 
 
+def derived_fields() -> dict[str, Column]:
+    """Diagnosis year, state and age from the date, the district code and the exact age (in whole years)."""
+    return {
+        "diagnosis_year": F.year("diagnosis_date"),
+        "state": digits_to_int(F.substring("district_code", 1, 2)),
+        "age": F.rint("age"),
+    }
+
+
 def diagnosis_fields(tumors: DataFrame, derive: bool) -> DataFrame:
-    """Diagnosis year, state and age: as supplied, or derived from the date and the district code, age in whole years."""
-    if not derive:
-        return tumors
-    return tumors.withColumns(
-        {
-            "diagnosis_year": F.year("diagnosis_date"),
-            "state": digits_to_int(F.substring("district_code", 1, 2)),
-            "age": F.rint("age"),
-        }
+    """Diagnosis year, state and age: as supplied, or derived."""
+    return tumors.withColumns(derived_fields()) if derive else tumors
+
+
+def first_site_tumors(tumors: DataFrame, columns: Sequence[str | Column], spec: StudySpec) -> DataFrame:
+    """First tumour of the study's sites per patient; a missing date counts as earliest, ties go to the smallest id."""
+    return first_per_group(
+        tumors.filter(F.col("icd10").isin(*spec.site_codes)).select("patient_id", "tumor_id", "diagnosis_date", *columns),
+        ["patient_id"],
+        [F.col("diagnosis_date").asc_nulls_first(), F.col("tumor_id").asc()],
     )
 
 
+def within_limits(state: Column, year: Column, age: Column, spec: StudySpec) -> Column:
+    """Whether a tumour meets the study's limits; null if a value is missing."""
+    return state.between(*spec.states) & year.between(*spec.diagnosis_years) & (age >= spec.min_age) & (age < spec.max_age)
+
+
 def eligible_tumors(tumors: DataFrame, spec: StudySpec, clinical: bool = True) -> DataFrame:
     """First breast tumour per patient that meets the site, state, year and age limits.
 
@@ -49,22 +66,27 @@ def eligible_tumors(tumors: DataFrame, spec: StudySpec, clinical: bool = True) -
     """
     extra = list(CLINICAL_COLUMNS) if clinical else []
     tumors = diagnosis_fields(tumors, spec.derive_diagnosis_fields)
-    sited = tumors.filter(F.col("icd10").isin(*spec.site_codes)).select(
-        "patient_id", "tumor_id", "diagnosis_date", "diagnosis_year", "age", "state",
-        digits_to_int("district_code").alias("district_id"), *extra,
-    )
-    first = first_per_group(
-        sited,
-        ["patient_id"],
-        [F.col("diagnosis_date").asc_nulls_first(), F.col("tumor_id").asc()],
+    district = digits_to_int("district_code").alias("district_id")
+    first = first_site_tumors(tumors, ["diagnosis_year", "age", "state", district, *extra], spec)
+    return first.filter(within_limits(F.col("state"), F.col("diagnosis_year"), F.col("age"), spec))
+
+
+def eligibility_by_derived_fields(tumors: DataFrame, spec: StudySpec) -> DataFrame:
+    """Which patients meet the limits with the supplied fields, and which with derived ones.
+
+    Patients whose first tumour fails both ways are left out.
+    """
+    first = first_site_tumors(tumors, ["diagnosis_year", "age", "state", "district_code"], spec)
+    derived = derived_fields()
+    supplied = within_limits(F.col("state"), F.col("diagnosis_year"), F.col("age"), spec)
+    both = first.select(
+        "patient_id", "tumor_id", F.coalesce(supplied, F.lit(False)).cast("int").alias("supplied"),
+        derived["diagnosis_year"].alias("derived_year"), derived["age"].try_cast("int").alias("derived_age"),
+        derived["state"].alias("derived_state"),
     )
-    lo_state, hi_state = spec.states
-    lo_year, hi_year = spec.diagnosis_years
-    return first.filter(
-        F.col("state").between(lo_state, hi_state)
-        & F.col("diagnosis_year").between(lo_year, hi_year)
-        & (F.col("age") >= spec.min_age)
-        & (F.col("age") < spec.max_age)
+    met = within_limits(F.col("derived_state"), F.col("derived_year"), F.col("derived_age"), spec)
+    return both.withColumn("derived", F.coalesce(met, F.lit(False)).cast("int")).filter("supplied + derived > 0").select(
+        "patient_id", "tumor_id", "supplied", "derived", "derived_year", "derived_age", "derived_state"
     )
 
 

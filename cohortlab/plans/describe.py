@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GROUPS = ("0", "1", "Overall")
 
 CATEGORICAL_VARIABLES = (
-    "diagnosis_year", "status", "age_group", "stage", "histology", "grade", "nodes",
+    "diagnosis_year", "deceased", "age_group", "stage", "histology", "grade", "nodes",
     "sequence", "ses_group", "centre", "east",
 )
 MEDIAN_VARIABLES = ("bcs_day", "age_rounded", "fu_days", "mastectomy_rate", "mortality_female")

@@ -62,8 +62,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "district_rate_fences": ("district_case_rates",),
     "trimmed_districts": ("district_case_rates", "district_rate_fences"),
     "analytic_cohort": (
-        "exclusions_full", "centre_location", "district_attributes", "mastectomy_rate_panel",
-        "trimmed_districts",
+        "exclusions_full", "centre_districts", "district_types_clean", "indicators_parsed",
+        "mastectomy_rate_panel", "trimmed_districts",
     ),
     "pooled_rt_rate": ("analytic_cohort",),
     "cohort_funnel": (
@@ -75,6 +75,10 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "median_summary_by_rt": ("analytic_cohort",),
     "smd_continuous_by_rt": ("analytic_cohort",),
     "stratum_collapse": ("analytic_cohort",),
+    "mastectomy_cohort_outcomes": ("eligible_clinical", "treatment_sequence", "vital_status"),
+    "rt_waiting_time_by_district": ("exclusions_full", "bcs_full", "trimmed_districts"),
+    "eligibility_by_derived_fields": (),
+    "registry_plausibility_report": (),
     "category_levels": ("analytic_cohort",),
 }
 

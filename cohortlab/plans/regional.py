@@ -14,9 +14,10 @@ from ..functions.numeric import parse_decimal_comma, whole_number_div
 from ..functions.regional import centre_location as centre_location_expr
 from ..functions.regional import east_flag, ses_group, state_abbreviation
 from ..operators.grouping import first_per_group
-from ..operators.joins import require_unique_keys
+from ..operators.joins import lookup_join, require_unique_keys
 from ..operators.panel import carry_forward
 from ..sources.files import drop_label_rows
+from ..sources.registry import Tables
 from ..spec import StudySpec
 
 INDICATOR_VALUES = ("beds", "mortality_female", "care_dependency", "mortality_male")
@@ -126,18 +127,34 @@ def district_lookup(
     district_types: DataFrame,
     centres: DataFrame,
     postcodes: DataFrame,
-    spec: StudySpec,
 ) -> DataFrame:
-    """Everything the cohort needs per district, in one lookup keyed by district_id."""
-    attrs = district_attributes(indicators, district_types, spec)
-    flags = district_centre_flag(indicators, centres, postcodes)
-    return attrs.join(flags, "district_id", "left").select(
-        "district_id",
-        "has_centre",
-        centre_location_expr("has_centre", "location_type").alias("centre"),
-        "beds",
-        "mortality_female",
-        "location_type",
+    """Everything known per district, in one lookup keyed by district_id.
+
+    It has every district of any source. ``with_district_attributes`` joins it.
+    """
+    values = require_unique_keys(indicators_parsed(indicators).drop("area_name"), ["district_id"], "indicators")
+    types = require_unique_keys(district_types_clean(district_types), ["district_id"], "district_types")
+    flags = centre_districts(centres, postcodes).withColumn("has_centre", F.lit(1))
+    return values.join(types, "district_id", "full").join(flags, "district_id", "full")
+
+
+def with_district_attributes(df: DataFrame, tables: Tables, spec: StudySpec) -> DataFrame:
+    """Add indicators, types and the centre category by ``district_id``; an unknown district has no centre."""
+    lookup = district_lookup(tables.indicators, tables.district_types, tables.centres, tables.postcodes)
+    bound = sum(tables.rows(name) for name in ("indicators", "district_types", "centres"))
+    return (
+        lookup_join(df, lookup, ["district_id"], bound, spec.broadcast_max_rows)
+        .withColumn("has_centre", F.coalesce("has_centre", F.lit(0)))
+        .withColumn("centre", centre_location_expr("has_centre", "location_type"))
+    )
+
+
+def regional_panel(tables: Tables, spec: StudySpec) -> DataFrame:
+    """The study's regional covariates for every district and year of the deprivation panel."""
+    panel = require_unique_keys(ses_group_panel(tables.deprivation, spec), ["district_id", "year"], "deprivation")
+    return with_district_attributes(panel, tables, spec).select(
+        "district_id", "year", "quintile", "ses_group", "has_centre", "centre", *INDICATOR_VALUES,
+        "location_type", "settlement_type",
     )
 
 

@@ -42,6 +42,7 @@ from . import cohort as C
 from . import describe as D
 from . import model as M
 from . import regional as R
+from . import variation as V
 from .outcomes import with_first_radiotherapy, with_follow_up
 
 ANALYTIC_COLUMNS = (
@@ -91,13 +92,15 @@ class CohortBuild:
     trimming statistics, the final cohort and the mastectomy rates do not
     each replay the scans and shuffles of the registry tables.  With
     ``reuse=False`` everything stays one lazy plan, which suits a job that
-    asks for a single stage.
+    asks for a single stage.  ``clinical=False`` leaves the clinical columns
+    out of the stored tumours, for results that need no clinical recodes.
     """
 
-    def __init__(self, tables: Tables, spec: StudySpec = DEFAULT_SPEC, reuse: bool = True):
+    def __init__(self, tables: Tables, spec: StudySpec = DEFAULT_SPEC, reuse: bool = True, clinical: bool = True):
         self.t = tables
         self.spec = spec
         self.reuse = reuse
+        self.clinical = clinical
 
     def _shared(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.reuse else df
@@ -106,7 +109,7 @@ class CohortBuild:
     @cached_property
     def eligible_tumours(self) -> DataFrame:
         """First eligible tumour per patient, as a lazy plan."""
-        return C.eligible_tumors(self.t.tumors, self.spec)
+        return C.eligible_tumors(self.t.tumors, self.spec, self.clinical)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -157,12 +160,6 @@ class CohortBuild:
     def ses_panel(self) -> DataFrame:
         return R.ses_group_panel(self.t.deprivation, self.spec)
 
-    @cached_property
-    def district_lookup(self) -> DataFrame:
-        return R.district_lookup(
-            self.t.indicators, self.t.district_types, self.t.centres, self.t.postcodes, self.spec
-        )
-
     # Outcomes, recodes and exclusions -----------------------------------
     @cached_property
     def radiotherapy(self) -> DataFrame:
@@ -231,9 +228,7 @@ class CohortBuild:
         rates = self.mastectomy_panel.select(
             "district_id", "diagnosis_year", F.col("rate").alias("mastectomy_rate")
         )
-        # One row per indicator district at most.
-        bound = self.t.rows("indicators")
-        df = lookup_join(kept, self.district_lookup, ["district_id"], bound, self.spec.broadcast_max_rows)
+        df = R.with_district_attributes(kept, self.t, self.spec)
         df = df.join(rates, ["district_id", "diagnosis_year"], "left")
         return df.select(*ANALYTIC_COLUMNS)
 
@@ -329,6 +324,10 @@ class CohortBuild:
             self.expected, M.pooled_rate(self.strata), self.spec.share_digits, self.spec.expected_digits
         )
 
+    def variation(self) -> DataFrame:
+        """Variation of the district rates beyond chance, before and after adjustment."""
+        return V.variation_beyond_chance(self.strata, self.design, self.fit, M.pooled_rate(self.strata))
+
     # Descriptive tables ---------------------------------------------------
     def baseline_table(self, with_order: bool = False) -> DataFrame:
         return D.baseline_table(self.stored_cohort, with_order=with_order)

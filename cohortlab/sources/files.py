@@ -31,9 +31,10 @@ def read_delimited(
     With a header, columns are found by name, whatever their order and however
     many others the file has. ``names`` gives the name in the file for schema
     columns that are called differently there. A missing column is an error.
-    Without a header, columns are taken in the order of the schema.
+    Without a header, columns are taken in the order of the schema. Quoted
+    text may hold separators, line breaks and doubled quotes. Empty text is null.
     """
-    reader = spark.read.option("sep", sep).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+    reader = spark.read.options(sep=sep, mode="PERMISSIVE", encoding="UTF-8", multiLine=True, escape='"')
     if not header:
         return reader.schema(schema).csv(path)
     raw = reader.option("header", True).csv(path)
@@ -41,7 +42,7 @@ def read_delimited(
     if missing := sorted(set(wanted.values()) - set(raw.columns)):
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     return raw.select(*[
-        raw[f"`{wanted[f.name]}`"].try_cast(f.dataType).alias(f.name) for f in schema.fields
+        F.nullif(raw[f"`{wanted[f.name]}`"], F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields
     ])
 
 

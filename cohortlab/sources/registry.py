@@ -89,7 +89,11 @@ class Tables:
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         """Tables backed by given DataFrames (for example rows built in a test)."""
-        t = cls(spark, "")
+        return cls(spark, "").replaced(frames)
+
+    def replaced(self, frames: dict[str, DataFrame]) -> "Tables":
+        """The same tables, but those given as DataFrames taken from there."""
+        t = Tables(self.spark, self.data_dir)
         for name, df in frames.items():
             t._cache[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
         return t

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortlab.plans.regional import with_district_attributes
 from cohortlab.plans.study import CohortBuild
 from cohortlab.sources.registry import SCHEMAS, Tables
 from cohortlab.spec import DEFAULT_SPEC
@@ -203,7 +204,7 @@ def test_repeated_lookup_key_fails(spark):
         ],
     )
     with pytest.raises(PySparkException, match="repeated key"):
-        b.district_lookup.collect()
+        with_district_attributes(b.t.indicators.select("district_id"), b.t, b.spec).collect()
 
 
 def test_centre_location_and_indicators(spark):
@@ -230,13 +231,15 @@ def test_centre_location_and_indicators(spark):
         centres=[dict(postcode=10001), dict(postcode=10001), dict(postcode=10002), dict(postcode=10003),
                  dict(postcode=999999)],
     )
+    districts = spark.createDataFrame([(d,) for d in range(1001, 1006)], "district_id int")
     got = {r["district_id"]: (r["has_centre"], r["centre"], r["mortality_female"], r["beds"])
-           for r in b.district_lookup.collect()}
+           for r in with_district_attributes(districts, b.t, b.spec).collect()}
     assert got == {
         1001: (1, "central district", 1.61, 6.81),
         1002: (1, "peripheral district", None, 6.81),
         1003: (1, "none", 2.5, 6.81),
         1004: (0, "none", 1.0, 6.81),
+        1005: (0, "none", None, None),  # no source knows it
     }
 
 
