@@ -86,15 +86,22 @@ def _cells(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch_entries(cells: np.ndarray) -> pa.RecordBatch:
-    """Counted places by block; more than two of one place tell nothing more."""
+    """Counted places by block; more than two of one place tell nothing more.
+
+    A place is stored as its distance from the one before. The low bytes come first;
+    the high ones are mostly zero, so the shuffle's compression takes them away.
+    """
     cells = np.sort(cells)
     more = np.zeros(len(cells), bool)
     more[2:] = cells[2:] == cells[:-2]
     cells = cells[~more]
     blocks, first = np.unique(cells // _BLOCK, return_index=True)
-    parts = np.split((cells % _BLOCK).astype("<u2"), first[1:])
+    places = cells % _BLOCK
+    steps = np.diff(places, prepend=0)
+    steps[first] = places[first]
+    parts = np.split(steps.astype("<u2").view(np.uint8).reshape(-1, 2), first[1:])
     return pa.RecordBatch.from_pydict(
-        {"block": pa.array(blocks, pa.int64()), "cells": pa.array([p.tobytes() for p in parts], pa.binary())}
+        {"block": pa.array(blocks, pa.int64()), "cells": pa.array([p.T.tobytes() for p in parts], pa.binary())}
     )
 
 
@@ -125,7 +132,8 @@ def build_sketch(
             for parts in batch["parts"]:
                 counted = np.zeros(_BLOCK, np.int64)
                 for part in parts:
-                    counted += np.bincount(np.frombuffer(part.as_py(), "<u2"), minlength=_BLOCK)
+                    low, high = np.frombuffer(part.as_py(), np.uint8).reshape(2, -1).astype(np.int64)
+                    counted += np.bincount(np.cumsum(low + 256 * high), minlength=_BLOCK)
                 bits.append(zlib.compress(np.packbits(counted > 1).tobytes(), 1))
             yield pa.RecordBatch.from_pydict({"block": batch["block"], "bits": pa.array(bits, pa.binary())})
 
