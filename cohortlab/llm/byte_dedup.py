@@ -50,14 +50,17 @@ def by_bytes(texts: W.Texts) -> tuple[W.Words, np.ndarray]:
     return W.Words(n[:-1], n[1:], texts.offsets), _BYTE[texts.data]
 
 
+def _whole(strings: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each context, from the hashes of its first and last string and its length."""
+    return W.mix(strings[begin] * np.uint64(0x5851F42D4C957F2D) + strings[end] + (end - begin).astype(np.uint64))
+
+
 def _contexts(s: Slice, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
     """Suspected contexts of a slice: anchor, first and last string, hash of the whole context."""
     first = np.flatnonzero(np.diff(s.anchor_of, prepend=-1))
     last = np.append(first[1:], len(s.anchor_of))[repeated] - 1
     begin, end = s.starts[first[repeated]], s.starts[last] if len(last) else last
-    strings = W.run_hashes(s.hashes, LENGTH)
-    whole = W.mix(strings[begin] * np.uint64(0x5851F42D4C957F2D) + strings[end] + (end - begin).astype(np.uint64))
-    return s.anchors[repeated], begin, end, whole
+    return s.anchors[repeated], begin, end, _whole(W.run_hashes(s.hashes, LENGTH), begin, end)
 
 
 @dataclass
@@ -88,21 +91,23 @@ class Contexts:
         return self.take(by[new])
 
     def pack(self) -> bytes:
-        """All of it compressed; neighbours share an anchor or begin alike."""
+        """All of it compressed, but for the hashes, which the bytes give again; neighbours share an anchor."""
         size = np.diff(self.offsets).astype(np.uint8)
-        columns = [np.diff(self.anchor, prepend=np.uint64(0)), self.whole, self.id]
+        columns = [np.diff(self.anchor, prepend=np.uint64(0)), self.id]
         planes = [np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T) for c in columns]
         return zlib.compress(b"".join(x.tobytes() for x in [*planes, size, self.data]), 1)
 
     @staticmethod
     def unpack(n: int, packed: bytes) -> Contexts:
         data = np.frombuffer(zlib.decompress(packed), np.uint8)
-        anchor, whole, ids = (
+        anchor, ids = (
             np.ascontiguousarray(data[8 * n * i : 8 * n * (i + 1)].reshape(8, -1).T).view(np.uint64).reshape(-1)
-            for i in range(3)
+            for i in range(2)
         )
-        size = data[24 * n : 25 * n].astype(np.int64)
-        return Contexts(np.cumsum(anchor, dtype=np.uint64), whole, ids.view(np.int64), np.concatenate([[0], np.cumsum(size)]), data[25 * n :])
+        offsets = np.concatenate([[0], np.cumsum(data[16 * n : 17 * n].astype(np.int64))])
+        data = data[17 * n :]
+        whole = _whole(W.run_hashes(_BYTE[data], LENGTH), offsets[:-1], offsets[1:] - LENGTH)
+        return Contexts(np.cumsum(anchor, dtype=np.uint64), whole, ids.view(np.int64), offsets, data)
 
     @staticmethod
     def join(parts: list[Contexts]) -> Contexts:
