@@ -4,6 +4,8 @@ Texts are compared with templates piece by piece: every line, every paragraph an
 the whole text. Pieces are normalised to lower-case words. The Dice coefficient
 of two sets of bigrams is at most twice the smaller size over the sum of both, so
 a piece is only compared with templates of a size that can reach the threshold.
+Close licenses share nearly all their words, so the version and the words that
+tell them apart (Lesser, Affero, NonCommercial) must agree as well.
 """
 
 from __future__ import annotations
@@ -17,43 +19,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .frames import carry
+from .license_notices import NOTICES, full_texts
 
 #: Dice coefficient from which a piece counts as a template's text.
 THRESHOLD = 0.8
 
-#: License notices by SPDX identifier; several wordings of one license are several templates.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-            "following conditions:"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                   "in compliance with the License."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                         "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-                         "the License, or (at your option) any later version."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("all-rights-reserved", "All rights reserved."),
+#: Notices of common licenses; their full texts are in ``full_texts()``.
+TEMPLATES = NOTICES
+
+#: Templates with more word pairs are told apart by their first words, as they mention other licenses further on.
+LONG, HEAD = 64, 24
+
+#: Words that tell close licenses apart, besides numbers. Common words such as "by" are no help.
+_KINDS = frozenset("affero lesser nc noncommercial nd noderivatives noderivs sa sharealike".split())
+_TELLING = _KINDS | frozenset(
+    "later mit expat isc bsd clause simplified revised apache mozilla mpl eclipse epl eupl cddl gpl lgpl agpl artistic boost "
+    "zlib libpng ncsa sil unlicense wtfpl python psf postgresql documentation database zero cc attribution".split()
 )
 
-_WORD = re.compile(r"[^\W_]+")
+_WORD = re.compile(r"(\d+(?:\.[1-9]\d*)*|[al]?gpl(?=v\d)|[^\W\d_]+)(?:\.0\b)*")
+_SILENT = frozenset(("v", "version"))
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-case words and numbers; "v2.0", "version 2" and "2" are the same."""
+    return [w for w in _WORD.findall(text.lower().replace("licence", "license")) if w not in _SILENT]
 
 
 def bigrams(text: str) -> frozenset[tuple[str, str]]:
     """The word pairs of a normalised text; a single word is paired with nothing."""
-    words = _WORD.findall(text.lower())
+    words = words_of(text)
     return frozenset(zip(words, words[1:] or [""], strict=False))
 
 
+def telling(words: list[str], n_pairs: int) -> frozenset[str]:
+    """What a text must have in common with a template of ``n_pairs`` word pairs to state the same license."""
+    if n_pairs > LONG:
+        words, kept = words[:HEAD], _KINDS
+    else:
+        kept = _TELLING
+    found = {w for w in words if w in kept or (n_pairs <= LONG and w[0].isdecimal())}
+    # A library may come under any license; only the older name of the Lesser license has these two words.
+    return frozenset(found | ({"library"} if ("library", "general") in zip(words, words[1:], strict=False) else set()))
+
+
 class Scanner:
     """Finds the best template for each piece of a text."""
 
@@ -61,6 +70,7 @@ class Scanner:
         self.threshold = threshold
         self.sizes: list[int] = []
         self.names: list[str] = []
+        self.telling: list[frozenset[str]] = []
         self.having: dict[tuple[str, str], list[int]] = {}
         for name, text in templates:
             pairs = bigrams(text)
@@ -68,8 +78,9 @@ class Scanner:
                 self.having.setdefault(pair, []).append(len(self.sizes))
             self.sizes.append(len(pairs))
             self.names.append(name)
-        # Dice >= t needs the smaller set to have at least t / (2 - t) of the larger one's size.
-        part = threshold / (2 - threshold)
+            self.telling.append(telling(words_of(text), len(pairs)))
+        # Dice >= t needs the smaller set to have at least t / (2 - t) of the larger one's size (less a rounding error).
+        part = threshold / (2 - threshold) - 1e-9
         self.least, self.most = min(self.sizes) * part, max(self.sizes) / part
         self.part = part
 
@@ -85,9 +96,13 @@ class Scanner:
             i for pair in pairs & self.having.keys() for i in self.having[pair]
             if self.part * self.sizes[i] <= len(pairs) <= self.sizes[i] / self.part
         )
-        found = [(-2 * n / (len(pairs) + self.sizes[i]), self.names[i]) for i, n in shared.items()]
-        score, name = min(found, default=(0.0, ""))
-        return (-score, name) if -score >= self.threshold else None
+        words = words_of(piece)
+        for score, name, i in sorted((-2 * n / (len(pairs) + self.sizes[i]), self.names[i], i) for i, n in shared.items()):
+            if -score < self.threshold:
+                break
+            if telling(words, self.sizes[i]) == self.telling[i]:
+                return -score, name
+        return None
 
     def scan(self, text: str) -> Mapping[str, float]:
         """Names of the licenses found, with their best coefficient."""
@@ -115,17 +130,21 @@ def _scanner(templates: tuple[tuple[str, str], ...], threshold: float) -> Scanne
 
 def license_matches(
     docs: DataFrame, text: str = "text", id_column: str = "doc_id",
-    templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD,
+    templates: tuple[tuple[str, str], ...] | None = None, threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Licenses that each document states (sorted), and the best coefficient (0 without any).
 
+    Without ``templates``, the notices and full texts that come with the library are used.
     One row per input row, without a shuffle. Null and empty texts state none;
     repeated rows give repeated results; a null id stays null; other columns are
     not read; an empty table gives no rows.
     """
 
+    templates = TEMPLATES + full_texts() if templates is None else templates
+
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        found = [_scanner(templates, threshold).scan(v.as_py() or "") for v in batch["text"]]
+        scanner = _scanner(templates, threshold)
+        found = [scanner.scan(v.as_py() or "") for v in batch["text"]]
         return {
             "licenses": pa.array([sorted(f) for f in found], pa.list_(pa.string())),
             "n_licenses": pa.array([len(f) for f in found], pa.int64()),

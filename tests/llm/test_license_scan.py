@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from cohortlab.llm.license_scan import TEMPLATES, THRESHOLD, Scanner, bigrams, license_matches
+from cohortlab.llm.license_scan import TEMPLATES, THRESHOLD, Scanner, bigrams, license_matches, telling, words_of
+from cohortlab.llm.license_notices import full_texts
 
 
 def test_size_bounds_lose_no_match():
     scanner = Scanner(TEMPLATES, THRESHOLD)
     pieces = [t for _, t in TEMPLATES]
     pieces += [" ".join(t.split()[i:j]) for _, t in TEMPLATES for i in range(3) for j in (4, 7, 20, 40)] + ["", "a", "x " * 900]
-    for piece in pieces:
-        own = bigrams(piece)
-        dice = [(2 * len(own & bigrams(t)) / max(1, len(own) + len(bigrams(t))), name) for name, t in TEMPLATES]
-        best = max(d for d, _ in dice)
+    known = [(bigrams(t), telling(words_of(t), len(bigrams(t)))) for _, t in TEMPLATES]
+    for piece in dict.fromkeys(pieces):
+        own, words = bigrams(piece), words_of(piece)
+        dice = [2 * len(own & t) / max(1, len(own) + len(t)) for t, told in known if told == telling(words, len(t))]
+        best = max(dice, default=0)
         found = scanner.best(piece)
         assert (found[0] if found else None) == (best if best >= THRESHOLD else None), piece
 
@@ -24,3 +26,23 @@ def test_license_matches(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, licenses string")
     found = {r.doc_id: (r.licenses, r.n_licenses) for r in license_matches(docs).collect()}
     assert found == {1: (["MIT", "all-rights-reserved"], 2), 2: (["MIT"], 1), 3: ([], 0), 4: ([], 0), None: ([], 0)}
+
+
+def test_close_licenses_are_told_apart():
+    scanner = Scanner(TEMPLATES + full_texts(), THRESHOLD)
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+           "later version.")
+    for text, name in {
+        "GNU General Public License, version 2": "GPL-2.0-only",
+        "Licensed under the GNU GPLv3": "GPL-3.0-only",
+        gnu.format("General", 2): "GPL-2.0-or-later", gnu.format("General", 3): "GPL-3.0-or-later",
+        gnu.format("Lesser General", 2.1): "LGPL-2.1-or-later", gnu.format("Affero General", 3): "AGPL-3.0-or-later",
+        "Released under the BSD 3-Clause License": "BSD-3-Clause", "Licensed under the Mozilla Public License 2.0": "MPL-2.0",
+        "CC0 1.0 Universal": "CC0-1.0", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }.items():
+        assert list(scanner.scan(text)) == [name], text
+    for name, text in full_texts():
+        assert scanner.best(text) == (1.0, name)
