@@ -1,19 +1,21 @@
 """License statements in documents, by the Dice coefficient over word bigrams.
 
-Texts are compared with templates piece by piece: every line, every paragraph and
-the whole text. Pieces are normalised to lower-case words. The Dice coefficient
-of two sets of bigrams is at most twice the smaller size over the sum of both, so
-a piece is only compared with templates of a size that can reach the threshold.
+Texts are normalised to lower-case words. A notice may stand anywhere in a text,
+so windows of words are compared with templates, around places that have one of
+a template's rarest word pairs. The Dice coefficient of two sets is at most twice
+the smaller size over the sum of both, which bounds the size of the windows.
 Close licenses share nearly all their words, so the version and the words that
 tell them apart (Lesser, Affero, NonCommercial) must agree as well.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,64 +65,151 @@ def telling(words: list[str], n_pairs: int) -> frozenset[str]:
     return frozenset(found | ({"library"} if ("library", "general") in zip(words, words[1:], strict=False) else set()))
 
 
+class _Template:
+    def __init__(self, name: str, text: str, threshold: float):
+        words = words_of(text)
+        self.name, self.order = name, list(zip(words, words[1:], strict=False))
+        self.pairs = frozenset(self.order)
+        self.size = len(self.pairs)
+        self.long = self.size > LONG
+        self.telling = telling(words, self.size)
+        # Dice >= t needs the smaller set to have at least t / (2 - t) of the larger one's size (less a rounding error).
+        part = threshold / (2 - threshold) - 1e-9
+        self.least, self.most = math.ceil(part * self.size), int(self.size / part)
+        self.places: dict[tuple[str, str], list[int]] = {}
+        if self.long:
+            for i, pair in enumerate(self.order):
+                self.places.setdefault(pair, []).append(i)
+
+
+class Match(NamedTuple):
+    """A window of word pairs, ``start`` to ``end`` inclusive, that states a license."""
+
+    weight: float
+    score: float
+    name: str
+    start: int
+    end: int
+
+
 class Scanner:
-    """Finds the best template for each piece of a text."""
+    """Finds the windows of a text that are close to a template."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...], threshold: float):
         self.threshold = threshold
-        self.sizes: list[int] = []
-        self.names: list[str] = []
-        self.telling: list[frozenset[str]] = []
-        self.having: dict[tuple[str, str], list[int]] = {}
-        for name, text in templates:
-            pairs = bigrams(text)
-            for pair in pairs:
-                self.having.setdefault(pair, []).append(len(self.sizes))
-            self.sizes.append(len(pairs))
-            self.names.append(name)
-            self.telling.append(telling(words_of(text), len(pairs)))
-        # Dice >= t needs the smaller set to have at least t / (2 - t) of the larger one's size (less a rounding error).
-        part = threshold / (2 - threshold) - 1e-9
-        self.least, self.most = min(self.sizes) * part, max(self.sizes) / part
-        self.part = part
-
-    def best(self, piece: str) -> tuple[float, str] | None:
-        """The template closest to a piece, if any reaches the threshold; ties go to the first name."""
-        # A piece has fewer word pairs than characters.
-        if len(piece) < self.least:
-            return None
-        pairs = bigrams(piece)
-        if not self.least <= len(pairs) <= self.most:
-            return None
-        shared = Counter(
-            i for pair in pairs & self.having.keys() for i in self.having[pair]
-            if self.part * self.sizes[i] <= len(pairs) <= self.sizes[i] / self.part
-        )
-        words = words_of(piece)
-        for score, name, i in sorted((-2 * n / (len(pairs) + self.sizes[i]), self.names[i], i) for i, n in shared.items()):
-            if -score < self.threshold:
-                break
-            if telling(words, self.sizes[i]) == self.telling[i]:
-                return -score, name
-        return None
+        known = {(t.name, t.pairs, t.telling): t for t in (_Template(*x, threshold) for x in templates) if t.size}
+        self.long = sorted((t for t in known.values() if t.long), key=lambda t: t.least)
+        often = Counter(w for t in known.values() for pair in t.pairs for w in pair)
+        # A window shares at least ``least`` pairs, so it has one of any ``size - least + 1``: the rarest are looked for.
+        self.anchors: dict[tuple[str, str], list[_Template]] = {}
+        for t in known.values():
+            if not t.long:
+                rare = sorted(t.pairs, key=lambda pair: (min(often[w] for w in pair), pair))
+                for pair in rare[: t.size - t.least + 1]:
+                    self.anchors.setdefault(pair, []).append(t)
+
+    def matches(self, text: str) -> list[Match]:
+        """Windows that reach the threshold and tell the same license; many overlap."""
+        words = words_of(text)
+        pairs = list(zip(words, words[1:], strict=False))
+        found: list[Match] = []
+        if not self.anchors.keys().isdisjoint(pairs):
+            near: dict[_Template, list[int]] = {}
+            for i, pair in enumerate(pairs):
+                for t in self.anchors.get(pair, ()):
+                    near.setdefault(t, []).append(i)
+            for t, anchors in near.items():
+                for low, high in _around(anchors, t.most, len(pairs)):
+                    found += self._short(t, words, pairs, low, high)
+        if self.long and len(pairs) >= self.long[0].least:
+            own = set(pairs)
+            for t in self.long:
+                if t.least > len(own):
+                    break
+                if len(own & t.pairs) >= t.least:
+                    found += self._long(t, words, pairs)
+        return found
+
+    def _match(self, t: _Template, words: list[str], score: float, start: int, end: int) -> Iterator[Match]:
+        # The title may stand just before what a long text shares with its template.
+        first = max(0, start - 3) if t.long else start
+        if score >= self.threshold and telling(words[first : end + 2], t.size) == t.telling:
+            yield Match(score * score * (end - start + 1 + t.size), score, t.name, start, end)
+
+    def _short(self, t: _Template, words: list[str], pairs: list[tuple[str, str]], low: int, high: int) -> Iterator[Match]:
+        """The best window from every start; the best windows begin and end with a pair of the template."""
+        at = [i for i in range(low, high) if pairs[i] in t.pairs]
+        for k, start in enumerate(at):
+            own, shared, done, best = set(), set(), start, []
+            for i in at[k:]:
+                if i - start >= t.most:
+                    break
+                own.update(pairs[done : i + 1])
+                shared.add(pairs[i])
+                done = i + 1
+                score = 2 * len(shared) / (len(own) + t.size)
+                if score >= self.threshold:
+                    best.append((-score, i))
+            for score, end in sorted(best):
+                if match := next(self._match(t, words, -score, start, end), None):
+                    yield match
+                    break
+
+    def _long(self, t: _Template, words: list[str], pairs: list[tuple[str, str]]) -> Iterator[Match]:
+        """Windows where the template's pairs stand in about its own order."""
+        # Where the template would begin, by each pair that it has once.
+        begins = sorted(i - t.places[p][0] for i, p in enumerate(pairs) if len(t.places.get(p, ())) == 1)
+        slack, seen = max(8, len(t.order) // 4), set()
+        groups: dict[int, list[int]] = {}
+        for begin in begins:
+            groups.setdefault(begin // slack, []).append(begin)
+        for group, first in groups.items():
+            both = first + groups.get(group + 1, [])
+            if len(both) < t.least // 4:
+                continue
+            begin = both[len(both) // 2]
+            # The stretch with the largest sum of 2 - threshold for each shared pair and -threshold for others.
+            best, total, start, window = 0.0, 0.0, None, None
+            for i in range(max(0, begin - slack), min(len(pairs), begin + len(t.order) + slack)):
+                if any(abs(i - place - begin) <= slack for place in t.places.get(pairs[i], ())):
+                    start = i if total <= 0 else start
+                    total = max(total, 0.0) + 2 - self.threshold
+                    if total > best:
+                        best, window = total, (start, i)
+                else:
+                    total -= self.threshold
+            if window and window not in seen:
+                seen.add(window)
+                own = set(pairs[window[0] : window[1] + 1])
+                yield from self._match(t, words, 2 * len(own & t.pairs) / (len(own) + t.size), *window)
 
     def scan(self, text: str) -> Mapping[str, float]:
-        """Names of the licenses found, with their best coefficient."""
+        """Names of the licenses found, with their best coefficient.
+
+        Where windows overlap, the one that agrees with most text counts: a full
+        text also mentions other licenses, and a notice contains shorter ones.
+        """
         found: dict[str, float] = {}
-        for piece in _pieces(text):
-            if match := self.best(piece):
-                found[match[1]] = max(found.get(match[1], 0.0), match[0])
+        matches = sorted(self.matches(text), key=lambda m: (-m.weight, m.name, m.start))
+        taken = bytearray(max((m.end for m in matches), default=0) + 1)
+        for m in matches:
+            if taken.find(1, m.start, m.end + 1) < 0:
+                taken[m.start : m.end + 1] = b"\1" * (m.end + 1 - m.start)
+                found[m.name] = max(found.get(m.name, 0.0), m.score)
         return found
 
 
-def _pieces(text: str) -> Iterator[str]:
-    lines = text.split("\n")
-    yield from lines
-    if len(lines) > 1:
-        paragraphs = re.split(r"\n\s*\n", text)
-        yield from (p for p in paragraphs if "\n" in p)
-        if len(paragraphs) > 1:
-            yield text
+def _around(places: list[int], reach: int, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of ``reach`` on both sides of sorted places; ranges that meet are one."""
+    low = high = None
+    for place in places:
+        if high is None or place - reach > high:
+            if high is not None:
+                yield low, high
+            low = max(0, place - reach)
+        high = min(size, place + reach + 1)
+    if high is not None:
+        yield low, high
 
 
 @lru_cache(maxsize=4)

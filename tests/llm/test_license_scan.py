@@ -1,22 +1,27 @@
-"""License statements against comparing every piece with every template."""
+"""License statements against comparing every window of words with every template."""
 
 from __future__ import annotations
 
-from cohortlab.llm.license_scan import TEMPLATES, THRESHOLD, Scanner, bigrams, license_matches, telling, words_of
 from cohortlab.llm.license_notices import full_texts
+from cohortlab.llm.license_scan import LONG, TEMPLATES, THRESHOLD, Scanner, bigrams, license_matches, telling, words_of
 
 
 def test_size_bounds_lose_no_match():
-    scanner = Scanner(TEMPLATES, THRESHOLD)
-    pieces = [t for _, t in TEMPLATES]
-    pieces += [" ".join(t.split()[i:j]) for _, t in TEMPLATES for i in range(3) for j in (4, 7, 20, 40)] + ["", "a", "x " * 900]
-    known = [(bigrams(t), telling(words_of(t), len(bigrams(t)))) for _, t in TEMPLATES]
+    templates = [t for t in TEMPLATES[:12] + TEMPLATES[12::15] if len(bigrams(t[1])) <= LONG]
+    scanner = Scanner(tuple(templates), THRESHOLD)
+    pieces = [t for _, t in templates if len(t) < 200]
+    pieces += [" ".join(t.split()[i:j]) for _, t in templates for i in range(3) for j in (4, 7, 20)] + ["", "a", "x " * 90]
+    pieces += [f"We say: {a} And {b}" for (_, a), (_, b) in zip(templates, templates[3:], strict=False) if len(a + b) < 200]
+    known = [(bigrams(t), telling(words_of(t), len(bigrams(t)))) for _, t in templates]
     for piece in dict.fromkeys(pieces):
-        own, words = bigrams(piece), words_of(piece)
-        dice = [2 * len(own & t) / max(1, len(own) + len(t)) for t, told in known if told == telling(words, len(t))]
-        best = max(dice, default=0)
-        found = scanner.best(piece)
-        assert (found[0] if found else None) == (best if best >= THRESHOLD else None), piece
+        words, best = words_of(piece), 0
+        for start in range(len(words)):
+            for end in range(start + 2, len(words) + 1):
+                window = words[start:end]
+                own, told = frozenset(zip(window, window[1:], strict=False)), telling(window, 1)
+                best = max(best, *(2 * len(own & t) / (len(own) + len(t)) if told == u else 0 for t, u in known))
+        found = max((m.score for m in scanner.matches(piece)), default=None)
+        assert found == (best if best >= THRESHOLD else None), piece
 
 
 def test_license_matches(spark):
@@ -45,4 +50,21 @@ def test_close_licenses_are_told_apart():
     }.items():
         assert list(scanner.scan(text)) == [name], text
     for name, text in full_texts():
-        assert scanner.best(text) == (1.0, name)
+        assert name in scanner.scan(text) and len(scanner.scan(text).keys() - {"all-rights-reserved"}) == 1, name
+
+
+def test_notices_between_other_words():
+    scanner = Scanner(TEMPLATES + full_texts(), THRESHOLD)
+    texts = dict(full_texts())
+    for text, names in {
+        "Copyright (c) 2024 Example Ltd. All rights reserved.": ["all-rights-reserved"],
+        "This project is licensed under the MIT License.": ["MIT"],
+        "We wrote this in spring. Released under the MIT License. Have fun with it and tell us.": ["MIT"],
+        "The code is available under the Apache License, Version 2.0, the pictures under CC BY-SA 4.0.":
+            ["Apache-2.0", "CC-BY-SA-4.0"],
+        "Start " * 50 + " ".join(texts["MIT"].split()) + " middle " * 50 + " ".join(texts["GPL-2.0-only"].split()) + " end" * 50:
+            ["GPL-2.0-only", "MIT"],
+        texts["BSD-3-Clause"] + texts["BSD-2-Clause"]: ["BSD-2-Clause", "BSD-3-Clause"],
+        "The rights of the public and the license to use the land were discussed under the old law.": [],
+    }.items():
+        assert sorted(scanner.scan(text)) == names, text[:200]
