@@ -1,7 +1,7 @@
 """Language-model scores of documents from a word-pair model of the corpus.
 
 The model is a trie of two levels, words and their successors, cut into shards
-by the first word. Its pointers never decrease and are kept as Elias-Fano
+by the first word and, within a common word, by its successor. Its pointers never decrease and are kept as Elias-Fano
 codes; successors are sorted within their context, beside smoothed
 probabilities of eight bits. The larger level lies in a memory-mapped file for
 as long as its task runs.
@@ -9,10 +9,13 @@ as long as its task runs.
 The model grows with the corpus, so it is never collected or sent around.
 Documents are numbered slice by slice: a slice holds some millions of tokens
 as places in its own word list. Every slice sends each word and each pair that
-it has once to the shard of the first word, together with how often its
-training documents contain it. A shard adds these counts up, builds its part
-of the trie, looks the same questions up in it, and sends the answers back. A
-word or pair that fills a third of the corpus is still one question for each slice.
+it has once to its shard, together with how often its training documents contain
+it. A shard adds these counts up, builds its part of the trie, looks the same
+questions up in it, and sends the answers back. A word or pair that fills a third
+of the corpus is still one question for each slice. The shards' edges come from a
+sample of the pairs, so the successors of such a word fill as many shards as they
+need. All of these shards get the word's counts, and each tells its number of
+successors there.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ from . import words as W
 HELD_OUT_PART = 10
 #: Tokens in a slice (a longer document is a slice of its own).
 SLICE_TOKENS = 2 << 20
+#: Pairs of each slice, at most about so many, from which the edges of the shards are taken.
+SAMPLED = 64
 #: Taken off the count of every pair and given to unseen successors of the same word.
 DISCOUNT = 0.75
 #: Added to every word count, and steps of log10 in which pair probabilities are stored.
@@ -188,29 +193,68 @@ class _Slice:
         self.contexts, self.nexts = self.pairs >> 32, self.pairs & 0xFFFFFFFF
         self.trained = np.repeat(~np.array(row["held_out"], bool), self.lengths)
 
-    def shard_edges(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and first pair of every shard; shards are ranges of word hashes."""
-        edges = (np.arange(1, shards, dtype=object) * (1 << 64) // shards).astype(np.uint64)
-        words = np.concatenate([[0], np.searchsorted(self.words, edges), [len(self.words)]])
-        return words, np.searchsorted(self.contexts, words)
+    def parts(self, edges: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """Shards with words of this slice: number, first and end of the words, first and end of the pairs.
 
+        A word at an edge belongs to the shards on both sides, each of its pairs to one.
+        """
+        first = np.searchsorted(self.words, edges["word"])
+        end = np.searchsorted(self.words, edges["word"], "right")
+        pairs = np.searchsorted(self.contexts, first)
+        for i in np.flatnonzero(end > first):
+            own = self.nexts[pairs[i] : np.searchsorted(self.contexts, end[i])]
+            pairs[i] += np.searchsorted(_high_half(self.words[own]), edges["next"][i])
+        first, end = [0, *first.tolist()], [*end.tolist(), len(self.words)]
+        pairs = [0, *pairs.tolist(), len(self.pairs)]
+        return [(i, w, x, pairs[i], pairs[i + 1]) for i, (w, x) in enumerate(zip(first, end, strict=True)) if x > w]
 
-def _questions(shards: int):
+
+#: A pair as the trie sorts it.
+_PAIR = np.dtype([("word", "<u8"), ("next", "<u4")])
+
+
+def _high_half(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(32)).astype("<u4")
+
+
+def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some distinct pairs of each slice, whatever their counts, and others in every slice."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            words, tokens = np.frombuffer(row["words"], np.uint64), _unplaned(row["tokens"])
+            # Where a document begins, this takes the end of the last one for its context, as the model does.
+            before = np.roll(tokens, 1)
+            mixed = (before << 32 | tokens).astype(np.uint64) + np.uint64((row["slice"] * 2 + 1) * int(END) % (1 << 64))
+            for _ in range(2):
+                mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+            kept = np.flatnonzero(mixed >> np.uint64(11) < (SAMPLED << 53) // max(SAMPLED, len(tokens)))
+            pairs = np.unique(before[kept] << 32 | tokens[kept])
+            found = np.empty(len(pairs), _PAIR)
+            found["word"], found["next"] = words[pairs >> 32], _high_half(words[pairs & 0xFFFFFFFF])
+            yield pa.RecordBatch.from_pydict({"pairs": pa.array([found.tobytes()], pa.binary())})
+
+
+def shard_edges(slices: DataFrame, shards: int | None = None) -> np.ndarray:
+    """First pairs of all shards but the first, so that all have about as many questions."""
+    rows = slices.select("slice", "words", "tokens").mapInArrow(_sampled, "pairs binary").collect()
+    shards = shards or max(8, 4 * len(rows))
+    pairs = np.sort(np.frombuffer(b"".join(row["pairs"] for row in rows), _PAIR), order=("word", "next"))
+    return np.unique(pairs[np.arange(1, shards) * len(pairs) // shards]) if len(pairs) else pairs
+
+
+def _questions(edges: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 s = _Slice(row)
                 counts = np.bincount(s.tokens[s.trained], minlength=len(s.words))
                 pairs = np.bincount(s.pair_of[s.trained], minlength=len(s.pairs))
-                nexts = (s.words[s.nexts] >> np.uint64(32)).astype("<u4")
-                words_at, pairs_at = s.shard_edges(shards)
-                parts = [
-                    (w, x, p, q) for w, x, p, q in zip(words_at, words_at[1:], pairs_at, pairs_at[1:], strict=False)
-                ]
-                full = [i for i, (w, x, _, _) in enumerate(parts) if x > w]
-                column = lambda make: pa.array([make(*parts[i]) for i in full], pa.binary())
+                nexts = _high_half(s.words[s.nexts])
+                parts = s.parts(edges)
+                column = lambda make: pa.array([make(*part[1:]) for part in parts], pa.binary())
                 yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array(full, pa.int32()), "slice": pa.array([row["slice"]] * len(full), pa.int64()),
+                    "shard": pa.array([part[0] for part in parts], pa.int32()),
+                    "slice": pa.array([row["slice"]] * len(parts), pa.int64()),
                     "words": column(lambda w, x, p, q: s.words[w:x].tobytes()),
                     "counts": column(lambda w, x, p, q: _planes(counts[w:x])),
                     "successors": column(lambda w, x, p, q: _planes(np.bincount(s.contexts[p:q] - w, minlength=x - w))),
@@ -221,8 +265,9 @@ def _questions(shards: int):
     return run
 
 
-def _answers(table: pa.Table) -> pa.Table:
+def _answers(table: pa.Table, edges: np.ndarray) -> pa.Table:
     """Build one shard's trie from the counts of all slices and answer every slice's questions."""
+    shard = table["shard"][0].as_py()
     asked = []
     for row in table.to_pylist():
         words = np.frombuffer(row["words"], np.uint64)
@@ -245,21 +290,26 @@ def _answers(table: pa.Table) -> pa.Table:
                       trie.successors(at[context], nexts).astype(np.uint8).tobytes()))
     counted, successors, codes = zip(*found, strict=True)
     n = len(found)
+    # A word at the lower edge is counted by an earlier shard.
+    new = counts[words != edges["word"][shard - 1]] if shard else counts
     return pa.table({
         "shard": table["shard"], "slice": table["slice"], "counts": pa.array(counted, pa.binary()),
         "successors": pa.array(successors, pa.binary()), "codes": pa.array(codes, pa.binary()),
-        "n": pa.array([int(counts.sum()), *[0] * (n - 1)], pa.int64()),
-        "v": pa.array([int((counts > 0).sum()), *[0] * (n - 1)], pa.int64()),
+        "n": pa.array([int(new.sum()), *[0] * (n - 1)], pa.int64()),
+        "v": pa.array([int((new > 0).sum()), *[0] * (n - 1)], pa.int64()),
     })
 
 
-def _scored(n: int, v: int, id_column: str):
+def _scored(edges: np.ndarray, n: int, v: int, id_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 s = _Slice({k: batch[k][i].as_py() for k in ("words", "tokens", "lengths", "held_out")})
                 parts = sorted(batch["parts"][i].as_py(), key=lambda part: part["shard"])
-                counts, successors = (np.concatenate([_unplaned(p[k]) for p in parts]) for k in ("counts", "successors"))
+                counts, successors = np.zeros((2, len(s.words)), np.int64)
+                for (_, w, x, _, _), part in zip(s.parts(edges), parts, strict=True):
+                    counts[w:x] = _unplaned(part["counts"])
+                    successors[w:x] += _unplaned(part["successors"])
                 codes = np.frombuffer(b"".join(p["codes"] for p in parts), np.uint8)
                 single = (counts + ADDED) / (n + ADDED * (v + 1))
                 rest = np.where(counts > 0, DISCOUNT * successors / np.maximum(counts, 1), 1.0)
@@ -286,14 +336,17 @@ def scores(docs: DataFrame, text: str = "text", id_column: str = "doc_id", shard
     by 64 bits of hash, the successors of one word by 32.
     """
     slices = materialize(_numbered(docs, text, id_column))
-    shards = shards or max(8, 4 * slices.count())
+    edges = shard_edges(slices, shards)
     answers = materialize(
         slices.drop("ids").mapInArrow(
-            _questions(shards),
+            _questions(edges),
             "shard int, slice long, words binary, counts binary, successors binary, nexts binary, pairs binary",
         )
         .groupBy("shard")
-        .applyInArrow(_answers, "shard int, slice long, counts binary, successors binary, codes binary, n long, v long")
+        .applyInArrow(
+            lambda table: _answers(table, edges),
+            "shard int, slice long, counts binary, successors binary, codes binary, n long, v long",
+        )
     )
     n, v = answers.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     parts = answers.groupBy("slice").agg(F.collect_list(F.struct("shard", "counts", "successors", "codes")).alias("parts"))
@@ -302,4 +355,4 @@ def scores(docs: DataFrame, text: str = "text", id_column: str = "doc_id", shard
         "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ):
         schema = schema.add(field)
-    return slices.join(parts, "slice").mapInArrow(_scored(n, v, id_column), schema)
+    return slices.join(parts, "slice").mapInArrow(_scored(edges, n, v, id_column), schema)

@@ -123,6 +123,21 @@ def test_pair_model_scores(spark, monkeypatch):
     assert ngram_scores.scores(docs.limit(0)).count() == 0
 
 
+def test_successors_of_a_common_word_fill_many_shards(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"the w{rng.randrange(4000)}" for _ in range(100))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    slices = ngram_scores._numbered(docs, "text", "doc_id").cache()
+    edges = ngram_scores.shard_edges(slices)
+    sizes = Counter()
+    for batch in ngram_scores._questions(edges)(slices.drop("ids").toArrow().to_batches()):
+        for shard, pairs in zip(batch["shard"].to_pylist(), batch["pairs"].to_pylist(), strict=True):
+            sizes[shard] += len(pairs)
+    assert max(sizes.values()) < sum(sizes.values()) / 5
+    few, many = (sorted(map(tuple, ngram_scores.scores(docs, shards=n).collect())) for n in (1, 40))
+    assert few == many
+
+
 def test_quality_classifier_on_held_out_documents(spark, medium_dir):
     docs, labels = spark.read.parquet(f"{medium_dir}/documents.parquet"), spark.read.parquet(f"{medium_dir}/labels.parquet")
     scored = rule_ensemble.quality_scores(docs, labels)
