@@ -41,7 +41,7 @@ SLICE_TOKENS = 2 << 20
 SAMPLED = 64
 #: Taken off the count of every pair and given to unseen successors of the same word.
 DISCOUNT = 0.75
-#: Added to every word count, and steps of log10 in which pair probabilities are stored.
+#: Added to every word count, and most steps for each power of ten in which pair probabilities are stored.
 ADDED, STEPS = 0.1, 30
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x1D8E4E27C47D124F)
@@ -96,7 +96,7 @@ class Trie:
         self.n_successors = np.bincount(contexts, minlength=len(words))
         self.first = MonotonePointers(np.concatenate([[0], np.cumsum(self.n_successors)]))
         self.nexts = _mapped(nexts)
-        self.codes = _mapped(quantised((pairs - DISCOUNT) / counts[contexts]))
+        self.codes = _mapped(quantised((pairs - DISCOUNT) / counts[contexts], steps(counts)[contexts]))
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word, and whether it is there."""
@@ -115,22 +115,28 @@ class Trie:
         return np.where((low < end) & (self.nexts[at] == nexts), self.codes[at], 0) if len(self.nexts) else low * 0
 
 
-def quantised(p: np.ndarray) -> np.ndarray:
+def steps(counts: np.ndarray) -> np.ndarray:
+    """Steps for each power of ten after a word, so that the codes reach a pair seen once."""
+    return np.minimum(STEPS, 254 / np.log10(np.maximum(counts, 1) / (1 - DISCOUNT)))
+
+
+def quantised(p: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Probabilities as codes 1..255, in equal steps of their logarithm; 0 is left for none."""
-    return np.clip(np.rint(-STEPS * np.log10(p)) + 1, 1, 255).astype(np.uint8)
+    return np.clip(np.rint(-steps * np.log10(p)) + 1, 1, 255).astype(np.uint8)
 
 
-def _restored(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes > 0, 10.0 ** ((1.0 - codes) / STEPS), 0.0)
+def restored(codes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return np.where(codes > 0, 10.0 ** ((1.0 - codes) / steps), 0.0)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which compresses well."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def _planes(values: np.ndarray, size: int = 4) -> bytes:
+    """Bytes of equal weight side by side, which compresses well; each value has ``size`` bytes."""
+    return np.ascontiguousarray(values.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T).tobytes()
 
 
-def _unplaned(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int64)
+def _unplaned(data: bytes, size: int = 4) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{size}").reshape(-1).astype(np.int64)
 
 
 def _numbered(docs: DataFrame, text: str, id_column: str) -> DataFrame:
@@ -143,8 +149,9 @@ def _numbered(docs: DataFrame, text: str, id_column: str) -> DataFrame:
         ids, held, lengths, hashes = zip(*gathered, strict=True)
         words, places = np.unique(np.concatenate(hashes), return_inverse=True)
         lists = lambda parts: pa.ListArray.from_arrays([0, sum(map(len, parts))], pa.concat_arrays(parts))
+        number += TaskContext.get().partitionId() << 32
         return pa.RecordBatch.from_pydict({
-            "slice": pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()),
+            "slice": pa.array([number], pa.int64()), "sample": pa.array([_sample(words, places, number)], pa.binary()),
             "held_out": lists(held), "lengths": lists([pa.array(x) for x in lengths]),
             "words": pa.array([words.tobytes()], pa.binary()), "tokens": pa.array([_planes(places)], pa.binary()),
             "ids": lists(ids),
@@ -168,7 +175,7 @@ def _numbered(docs: DataFrame, text: str, id_column: str) -> DataFrame:
             yield emit(number, gathered)
 
     schema = T.StructType.fromDDL(
-        "slice long, held_out array<boolean>, lengths array<int>, words binary, tokens binary"
+        "slice long, sample binary, held_out array<boolean>, lengths array<int>, words binary, tokens binary"
     ).add("ids", T.ArrayType(source.schema["id"].dataType))
     return source.mapInArrow(run, schema)
 
@@ -217,28 +224,28 @@ def _high_half(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(32)).astype("<u4")
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Some distinct pairs of each slice, whatever their counts, and others in every slice."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            words, tokens = np.frombuffer(row["words"], np.uint64), _unplaned(row["tokens"])
-            # Where a document begins, this takes the end of the last one for its context, as the model does.
-            before = np.roll(tokens, 1)
-            mixed = (before << 32 | tokens).astype(np.uint64) + np.uint64((row["slice"] * 2 + 1) * int(END) % (1 << 64))
-            for _ in range(2):
-                mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-            kept = np.flatnonzero(mixed >> np.uint64(11) < (SAMPLED << 53) // max(SAMPLED, len(tokens)))
-            pairs = np.unique(before[kept] << 32 | tokens[kept])
-            found = np.empty(len(pairs), _PAIR)
-            found["word"], found["next"] = words[pairs >> 32], _high_half(words[pairs & 0xFFFFFFFF])
-            yield pa.RecordBatch.from_pydict({"pairs": pa.array([found.tobytes()], pa.binary())})
+def _sample(words: np.ndarray, tokens: np.ndarray, number: int) -> bytes:
+    """Some distinct pairs of a slice, whatever their counts, and others in every slice."""
+    salt, found = np.uint64((number * 2 + 1) * int(END) % (1 << 64)), []
+    for at in range(0, len(tokens), 1 << 17):
+        # Every document ends with END, which is also the context of the next one's first word.
+        part = np.take(tokens, np.arange(at - 1, min(at + (1 << 17), len(tokens))), mode="wrap").astype(np.int64)
+        pairs = part[:-1] << 32 | part[1:]
+        mixed = pairs.astype(np.uint64) + salt
+        for _ in range(2):
+            mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(pairs[mixed >> np.uint64(11) < (SAMPLED << 53) // max(SAMPLED, len(tokens))])
+    pairs = np.unique(np.concatenate(found))
+    out = np.empty(len(pairs), _PAIR)
+    out["word"], out["next"] = words[pairs >> 32], _high_half(words[pairs & 0xFFFFFFFF])
+    return out.tobytes()
 
 
 def shard_edges(slices: DataFrame, shards: int | None = None) -> np.ndarray:
     """First pairs of all shards but the first, so that all have about as many questions."""
-    rows = slices.select("slice", "words", "tokens").mapInArrow(_sampled, "pairs binary").collect()
+    rows = slices.select("sample").collect()
     shards = shards or max(8, 4 * len(rows))
-    pairs = np.sort(np.frombuffer(b"".join(row["pairs"] for row in rows), _PAIR), order=("word", "next"))
+    pairs = np.sort(np.frombuffer(b"".join(row["sample"] for row in rows), _PAIR), order=("word", "next"))
     return np.unique(pairs[np.arange(1, shards) * len(pairs) // shards]) if len(pairs) else pairs
 
 
@@ -286,7 +293,7 @@ def _answers(table: pa.Table, edges: np.ndarray) -> pa.Table:
     found = []
     for own, _, context, nexts, _ in asked:
         at, _ = trie.find(own)
-        found.append((_planes(np.minimum(trie.counts[at], 0xFFFFFFFF)), _planes(trie.n_successors[at]),
+        found.append((_planes(trie.counts[at], 4 if trie.counts.max() < 1 << 32 else 8), _planes(trie.n_successors[at]),
                       trie.successors(at[context], nexts).astype(np.uint8).tobytes()))
     counted, successors, codes = zip(*found, strict=True)
     n = len(found)
@@ -308,12 +315,12 @@ def _scored(edges: np.ndarray, n: int, v: int, id_column: str):
                 parts = sorted(batch["parts"][i].as_py(), key=lambda part: part["shard"])
                 counts, successors = np.zeros((2, len(s.words)), np.int64)
                 for (_, w, x, _, _), part in zip(s.parts(edges), parts, strict=True):
-                    counts[w:x] = _unplaned(part["counts"])
+                    counts[w:x] = _unplaned(part["counts"], len(part["counts"]) // (x - w))
                     successors[w:x] += _unplaned(part["successors"])
                 codes = np.frombuffer(b"".join(p["codes"] for p in parts), np.uint8)
                 single = (counts + ADDED) / (n + ADDED * (v + 1))
                 rest = np.where(counts > 0, DISCOUNT * successors / np.maximum(counts, 1), 1.0)
-                pair = np.log10(_restored(codes) + rest[s.contexts] * single[s.nexts])
+                pair = np.log10(restored(codes, steps(counts)[s.contexts]) + rest[s.contexts] * single[s.nexts])
                 starts = np.cumsum(s.lengths) - s.lengths
                 total = lambda values: np.add.reduceat(values, starts)
                 yield pa.RecordBatch.from_pydict({
@@ -338,7 +345,7 @@ def scores(docs: DataFrame, text: str = "text", id_column: str = "doc_id", shard
     slices = materialize(_numbered(docs, text, id_column))
     edges = shard_edges(slices, shards)
     answers = materialize(
-        slices.drop("ids").mapInArrow(
+        slices.drop("ids", "sample").mapInArrow(
             _questions(edges),
             "shard int, slice long, words binary, counts binary, successors binary, nexts binary, pairs binary",
         )
@@ -355,4 +362,4 @@ def scores(docs: DataFrame, text: str = "text", id_column: str = "doc_id", shard
         "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ):
         schema = schema.add(field)
-    return slices.join(parts, "slice").mapInArrow(_scored(edges, n, v, id_column), schema)
+    return slices.drop("sample").join(parts, "slice").mapInArrow(_scored(edges, n, v, id_column), schema)

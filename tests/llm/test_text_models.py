@@ -138,6 +138,15 @@ def test_successors_of_a_common_word_fill_many_shards(spark):
     assert few == many
 
 
+def test_pairs_seen_once_after_very_common_words():
+    counts = np.array([100, 250_000_000, 1 << 33])
+    nexts, contexts = np.full(3, 7, np.uint32), np.arange(3)
+    trie = ngram_scores.Trie(np.arange(3, dtype=np.uint64), counts, contexts, nexts, np.ones(3))
+    p = ngram_scores.restored(trie.successors(contexts, nexts), ngram_scores.steps(counts))
+    assert p == pytest.approx(0.25 / counts, rel=0.05)
+    assert ngram_scores._unplaned(ngram_scores._planes(counts, 8), 8).tolist() == counts.tolist()
+
+
 def test_quality_classifier_on_held_out_documents(spark, medium_dir):
     docs, labels = spark.read.parquet(f"{medium_dir}/documents.parquet"), spark.read.parquet(f"{medium_dir}/labels.parquet")
     scored = rule_ensemble.quality_scores(docs, labels)
