@@ -187,8 +187,8 @@ def _marked(conversations: DataFrame, id_column: str) -> DataFrame:
 ORDER = ("turn", "role", "head", "h1", "h2")
 
 
-def _faults(rows: DataFrame) -> DataFrame:
-    """Initial and fault of every row, sorted by conversation and turn within each partition."""
+def _faults(rows: DataFrame, expected: DataFrame | None) -> DataFrame:
+    """Turn, initial and fault of every row, in order within each partition; an expected id adds a row of nulls."""
     trimmed = F.rtrim(F.col("text"), F.lit(WHITE_SPACE))
     initial: Column = F.lit(3)
     for code, letter in enumerate(INITIALS):
@@ -197,15 +197,20 @@ def _faults(rows: DataFrame) -> DataFrame:
         "id", *ORDER, initial.alias("initial"), (trimmed == "").alias("blank"),
         F.right(trimmed, F.lit(1)).isin(".", "!", "?").alias("finished"),
     )
+    if expected is not None:
+        ids = expected.select(F.col(expected.columns[0]).cast(marks.schema["id"].dataType).alias("id")).distinct()
+        marks = marks.unionByName(ids, allowMissingColumns=True)
     # One shuffle by conversation serves the earlier copies, the order and the edits.
     return (
         marks.repartition("id")
         .selectExpr("*", "row_number() over (partition by id, role, h1, h2 order by turn nulls first) > 1 as again")
         .select(
             "id", *ORDER, "initial",
-            F.when(F.col("blank"), BLANK).when(F.col("again"), DUPLICATE).when(~F.col("finished"), TRUNCATED)
-            .otherwise(FINE).alias("fault"),
+            F.when(F.col("initial").isNull(), None).when(F.col("blank"), BLANK).when(F.col("again"), DUPLICATE)
+            .when(~F.col("finished"), TRUNCATED).otherwise(FINE).alias("fault"),
         )
+        .sortWithinPartitions("id", *ORDER)
+        .select("id", "turn", "initial", "fault")
     )
 
 
@@ -290,11 +295,7 @@ def audits(conversations: DataFrame, expected: DataFrame | None = None, id_colum
     audit if they have no rows. Other columns are not read; an empty table gives
     no rows. The letters of one conversation have to fit into one value.
     """
-    marks = _faults(_marked(conversations, id_column))
-    if expected is not None:
-        ids = expected.select(F.col(expected.columns[0]).cast(marks.schema["id"].dataType).alias("id")).distinct()
-        marks = marks.unionByName(ids, allowMissingColumns=True)
-    ordered = marks.repartition("id").sortWithinPartitions("id", *ORDER).select("id", "turn", "initial", "fault")
+    ordered = _faults(_marked(conversations, id_column), expected)
     schema = _schema(ordered, id_column, AUDIT)
 
     def conversations_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
