@@ -1,8 +1,8 @@
 """Corpus jobs with production parameters: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, ...),
-``benchmark.parquet`` (item_id, text) and ``labels.parquet`` (doc_id, quality,
-toxic). Tokenizer files lie in the folder that the environment variable
+``benchmark.parquet`` (item_id, text), ``labels.parquet`` (doc_id, quality,
+toxic) and ``pages.parquet`` (page_id, url, html). Tokenizer files lie in the folder that the environment variable
 ``TOKENIZER_DIR`` names.
 """
 
@@ -16,6 +16,7 @@ from . import (
     bpe_stream,
     byte_dedup,
     decontamination,
+    html_text,
     license_scan,
     ngram_scores,
     quality_rules,
@@ -85,3 +86,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that every document states, by similarity to license notices."""
     return license_scan.license_matches(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, notices, adverts and comments."""
+    return html_text.main_text(table(spark, data_dir, "pages"))
