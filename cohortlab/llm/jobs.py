@@ -2,8 +2,8 @@
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, ...),
 ``benchmark.parquet`` (item_id, text), ``labels.parquet`` (doc_id, quality,
-toxic) and ``pages.parquet`` (page_id, url, html). Tokenizer files lie in the folder that the environment variable
-``TOKENIZER_DIR`` names.
+toxic) and ``pages.parquet`` (page_id, url, html). Tokenizer files lie in the
+folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from . import (
     html_text,
     license_scan,
     ngram_scores,
+    phrases,
     quality_rules,
     rule_ensemble,
     simhash,
@@ -91,3 +92,8 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, without menus, notices, adverts and comments."""
     return html_text.main_text(table(spark, data_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stick together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
