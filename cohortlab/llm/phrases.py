@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.lineage import materialize
 from . import words as W
+from .frames import pieces
 
 #: A phrase has to occur this often.
 MIN_COUNT = 30
@@ -45,7 +46,7 @@ TILE = 1 << 10
 #: Pairs that a tile needs to be counted cell by cell.
 FULL = 1 << 16
 #: Pairs or words that a task gathers before it hands on their counts.
-GATHER = 1 << 21
+GATHER = 1 << 19
 #: Bits of the largest bitmap of frequent phrases.
 MAX_BITS = 1 << 29
 
@@ -113,40 +114,49 @@ def _slices(batch: pa.RecordBatch) -> Iterator[_Slice]:
         yield _Slice(texts.data, words, W.mix(hashes + salts[texts.first_row + text]), breaks[words.starts] + text, texts.first_row + text)
 
 
+def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """The strings at the given byte ranges."""
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=offsets[1:])
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[at]))
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
     """Count of every word per language (hash, lang, word, n), and of all words together (without hash and word)."""
+    names = ["hash", "lang", "word", "n"]
 
-    def handed_on(parts: list[tuple], totals: dict[str, int]) -> pa.RecordBatch:
-        hashes, counts, words, languages = (np.concatenate(p) for p in zip(*parts, strict=True))
+    def handed_on(parts: list[tuple]) -> pa.RecordBatch:
+        hashes, counts = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
         unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         n = np.bincount(inverse, weights=counts).astype(np.int64)
-        return pa.RecordBatch.from_pydict({
-            "hash": pa.array([*unique.view(np.int64).tolist(), *[None] * len(totals)], pa.int64()),
-            "lang": pa.array([*languages[first], *totals], pa.string()),
-            "word": pa.array([*[w.decode() for w in words[first]], *[None] * len(totals)], pa.string()),
-            "n": pa.array([*n.tolist(), *totals.values()], pa.int64()),
-        })
+        languages, words = (pa.concat_arrays([part[i] for part in parts]).take(pa.array(first)) for i in (2, 3))
+        return pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), languages, words, pa.array(n)], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, gathered, totals = [], 0, {}
-        for batch in batches:
-            names = np.array(batch["lang"].to_pylist(), object)
+        for batch in pieces(batches):
             for s in _slices(batch):
                 if not len(s.hashes):
                     continue
                 unique, first, counts = np.unique(s.hashes, return_index=True, return_counts=True)
-                bounds = zip(s.words.starts[first], s.words.ends[first], strict=True)
-                words = np.empty(len(first), object)
-                words[:] = [s.data[a:b].tobytes() for a, b in bounds]
-                parts.append((unique, counts, words, names[s.languages[first]]))
+                languages = batch["lang"].take(pa.array(s.languages[first]))
+                parts.append((unique, counts, languages, _cut_out(s.data, s.words.starts[first], s.words.ends[first])))
                 for row, n in zip(*np.unique(s.languages, return_counts=True), strict=True):
-                    totals[names[row]] = totals.get(names[row], 0) + int(n)
+                    name = batch["lang"][row].as_py()
+                    totals[name] = totals.get(name, 0) + int(n)
                 gathered += len(unique)
-                if gathered > GATHER // 4:
-                    yield handed_on(parts, totals)
-                    parts, gathered, totals = [], 0, {}
+                if gathered > GATHER // 2:
+                    yield handed_on(parts)
+                    parts, gathered = [], 0
         if parts:
-            yield handed_on(parts, totals)
+            yield handed_on(parts)
+        if totals:
+            none = [None] * len(totals)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(none, pa.int64()), pa.array(totals, pa.string()), pa.array(none, pa.string()), pa.array(totals.values(), pa.int64())],
+                names,
+            )
 
     return docs.mapInArrow(count, "hash long, lang string, word string, n long").groupBy("hash", "lang", "word").agg(
         F.sum("n").alias("n")
@@ -190,7 +200,7 @@ def _phrase_counts(docs: DataFrame, length: int, frequent: Broadcast, lefts: Bro
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, gathered = [], 0
-        for batch in batches:
+        for batch in pieces(batches):
             for s in _slices(batch):
                 if len(s.hashes) < length:
                     continue
