@@ -244,7 +244,7 @@ def _sample(words: np.ndarray, tokens: np.ndarray, number: int) -> bytes:
 def shard_edges(slices: DataFrame, shards: int | None = None) -> np.ndarray:
     """First pairs of all shards but the first, so that all have about as many questions."""
     rows = slices.select("sample").collect()
-    shards = shards or max(8, 4 * len(rows))
+    shards = shards or max(8, len(rows))
     pairs = np.sort(np.frombuffer(b"".join(row["sample"] for row in rows), _PAIR), order=("word", "next"))
     return np.unique(pairs[np.arange(1, shards) * len(pairs) // shards]) if len(pairs) else pairs
 
@@ -252,8 +252,8 @@ def shard_edges(slices: DataFrame, shards: int | None = None) -> np.ndarray:
 def _questions(edges: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                s = _Slice(row)
+            for i in range(batch.num_rows):  # one slice at a time: each takes a lot of memory
+                s = _Slice({k: batch[k][i].as_py() for k in ("words", "tokens", "lengths", "held_out")})
                 counts = np.bincount(s.tokens[s.trained], minlength=len(s.words))
                 pairs = np.bincount(s.pair_of[s.trained], minlength=len(s.pairs))
                 nexts = _high_half(s.words[s.nexts])
@@ -261,7 +261,7 @@ def _questions(edges: np.ndarray):
                 column = lambda make: pa.array([make(*part[1:]) for part in parts], pa.binary())
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array([part[0] for part in parts], pa.int32()),
-                    "slice": pa.array([row["slice"]] * len(parts), pa.int64()),
+                    "slice": pa.array([batch["slice"][i].as_py()] * len(parts), pa.int64()),
                     "words": column(lambda w, x, p, q: s.words[w:x].tobytes()),
                     "counts": column(lambda w, x, p, q: _planes(counts[w:x])),
                     "successors": column(lambda w, x, p, q: _planes(np.bincount(s.contexts[p:q] - w, minlength=x - w))),
@@ -308,27 +308,28 @@ def _answers(table: pa.Table, edges: np.ndarray) -> pa.Table:
 
 
 def _scored(edges: np.ndarray, n: int, v: int, id_column: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                s = _Slice({k: batch[k][i].as_py() for k in ("words", "tokens", "lengths", "held_out")})
-                parts = sorted(batch["parts"][i].as_py(), key=lambda part: part["shard"])
-                counts, successors = np.zeros((2, len(s.words)), np.int64)
-                for (_, w, x, _, _), part in zip(s.parts(edges), parts, strict=True):
-                    counts[w:x] = _unplaned(part["counts"], len(part["counts"]) // (x - w))
-                    successors[w:x] += _unplaned(part["successors"])
-                codes = np.frombuffer(b"".join(p["codes"] for p in parts), np.uint8)
-                single = (counts + ADDED) / (n + ADDED * (v + 1))
-                rest = np.where(counts > 0, DISCOUNT * successors / np.maximum(counts, 1), 1.0)
-                pair = np.log10(restored(codes, steps(counts)[s.contexts]) + rest[s.contexts] * single[s.nexts])
-                starts = np.cumsum(s.lengths) - s.lengths
-                total = lambda values: np.add.reduceat(values, starts)
-                yield pa.RecordBatch.from_pydict({
-                    id_column: batch["ids"][i].values, "held_out": batch["held_out"][i].values,
-                    "n_tokens": pa.array(s.lengths), "n_known": pa.array(total((counts[s.tokens] > 0).astype(np.int64))),
-                    "train_tokens": pa.array(np.full(len(starts), n, np.int64)),
-                    "base_score": pa.array(total(np.log10(single)[s.tokens])), "score": pa.array(total(pair[s.pair_of])),
-                })
+    def run(own: pa.Table, answers: pa.Table) -> pa.Table:
+        s = _Slice({k: own[k][0].as_py() for k in ("words", "tokens", "lengths", "held_out")})
+        answers = answers.sort_by("shard")
+        counts, successors = np.zeros((2, len(s.words)), np.int64)
+        codes = []
+        for i, (_, w, x, _, _) in enumerate(s.parts(edges)):
+            count = answers["counts"][i].as_py()
+            counts[w:x] = _unplaned(count, len(count) // (x - w))
+            successors[w:x] += _unplaned(answers["successors"][i].as_py())
+            codes.append(answers["codes"][i].as_py())
+        codes = np.frombuffer(b"".join(codes), np.uint8)
+        single = (counts + ADDED) / (n + ADDED * (v + 1))
+        rest = np.where(counts > 0, DISCOUNT * successors / np.maximum(counts, 1), 1.0)
+        pair = np.log10(restored(codes, steps(counts)[s.contexts]) + rest[s.contexts] * single[s.nexts])
+        starts = np.cumsum(s.lengths) - s.lengths
+        total = lambda values: np.add.reduceat(values, starts)
+        return pa.table({
+            id_column: own["ids"][0].values, "held_out": own["held_out"][0].values,
+            "n_tokens": pa.array(s.lengths), "n_known": pa.array(total((counts[s.tokens] > 0).astype(np.int64))),
+            "train_tokens": pa.array(np.full(len(starts), n, np.int64)),
+            "base_score": pa.array(total(np.log10(single)[s.tokens])), "score": pa.array(total(pair[s.pair_of])),
+        })
 
     return run
 
@@ -356,10 +357,13 @@ def scores(docs: DataFrame, text: str = "text", id_column: str = "doc_id", shard
         )
     )
     n, v = answers.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
-    parts = answers.groupBy("slice").agg(F.collect_list(F.struct("shard", "counts", "successors", "codes")).alias("parts"))
     schema = T.StructType([T.StructField(id_column, slices.schema["ids"].dataType.elementType)])
     for field in T.StructType.fromDDL(
         "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ):
         schema = schema.add(field)
-    return slices.drop("sample").join(parts, "slice").mapInArrow(_scored(edges, n, v, id_column), schema)
+    # Groups reach the tasks one by one, so a task holds one slice whatever its partition's size.
+    return (
+        slices.drop("sample").groupBy("slice").cogroup(answers.drop("n", "v").groupBy("slice"))
+        .applyInArrow(_scored(edges, n, v, id_column), schema)
+    )
