@@ -244,7 +244,7 @@ def _sample(words: np.ndarray, tokens: np.ndarray, number: int) -> bytes:
 def shard_edges(slices: DataFrame, shards: int | None = None) -> np.ndarray:
     """First pairs of all shards but the first, so that all have about as many questions."""
     rows = slices.select("sample").collect()
-    shards = shards or max(8, len(rows))
+    shards = shards or max(8, 2 * len(rows))
     pairs = np.sort(np.frombuffer(b"".join(row["sample"] for row in rows), _PAIR), order=("word", "next"))
     return np.unique(pairs[np.arange(1, shards) * len(pairs) // shards]) if len(pairs) else pairs
 
