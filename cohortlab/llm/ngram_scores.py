@@ -36,7 +36,7 @@ from . import words as W
 #: One document in this many is held out, by the CRC-32 of its id.
 HELD_OUT_PART = 10
 #: Tokens in a slice (a longer document is a slice of its own).
-SLICE_TOKENS = 2 << 20
+SLICE_TOKENS = 1 << 20
 #: Pairs of each slice, at most about so many, from which the edges of the shards are taken.
 SAMPLED = 64
 #: Taken off the count of every pair and given to unseen successors of the same word.
@@ -244,7 +244,7 @@ def _sample(words: np.ndarray, tokens: np.ndarray, number: int) -> bytes:
 def shard_edges(slices: DataFrame, shards: int | None = None) -> np.ndarray:
     """First pairs of all shards but the first, so that all have about as many questions."""
     rows = slices.select("sample").collect()
-    shards = shards or max(8, 2 * len(rows))
+    shards = shards or max(8, len(rows) // 2)
     pairs = np.sort(np.frombuffer(b"".join(row["sample"] for row in rows), _PAIR), order=("word", "next"))
     return np.unique(pairs[np.arange(1, shards) * len(pairs) // shards]) if len(pairs) else pairs
 
