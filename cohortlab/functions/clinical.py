@@ -10,6 +10,8 @@ treated as unknown rather than silently folded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -145,12 +147,18 @@ AGE_BANDS = (
 AGE_TOP_LABEL = "80+"
 
 
-def age_group(r: Column) -> Column:
-    """Ten right-closed bands of the rounded age; null for a missing or non-positive age."""
-    expr = F.when(r.isNull() | (r <= 0), F.lit(None).cast("string"))
-    for upper, label in AGE_BANDS:
+def age_group(
+    r: Column, bands: Sequence[tuple[float, str]] = AGE_BANDS, top: str | None = AGE_TOP_LABEL, above: float = 0
+) -> Column:
+    """Right-closed bands of the rounded age, the ten of the study by default.
+
+    ``bands`` are (upper bound, label) in rising order; ``top`` labels what is
+    beyond the last one. A missing age and one that isn't over ``above`` give null.
+    """
+    expr = F.when(r.isNull() | (r <= above), F.lit(None).cast("string"))
+    for upper, label in bands:
         expr = expr.when(r <= upper, F.lit(label))
-    return expr.otherwise(F.lit(AGE_TOP_LABEL))
+    return expr.otherwise(F.lit(top))
 
 
 # Morphology fragments of the histology groups, the later entry winning.

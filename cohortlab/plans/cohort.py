@@ -108,8 +108,12 @@ def procedure_flags(procedures: DataFrame, spec: StudySpec) -> DataFrame:
     )
 
 
-def operation_flags(procedures: DataFrame, spec: StudySpec) -> DataFrame:
-    """Flags rolled up per (procedure_id, surgery_id); mastectomy overrides BCS.
+def operation_flags(
+    procedures: DataFrame, spec: StudySpec, keys: Sequence[str] = ("procedure_id", "surgery_id")
+) -> DataFrame:
+    """Flags rolled up per procedure record, or per other ``keys``; mastectomy overrides BCS within each.
+
+    With ``surgery_id`` alone, a mastectomy code overrides BCS codes anywhere in the same operation.
 
     Codes that are neither are dropped before the shuffle: they cannot change
     the maximum of a kept group, and groups without a flag are dropped anyway.
@@ -121,7 +125,7 @@ def operation_flags(procedures: DataFrame, spec: StudySpec) -> DataFrame:
     # A plain substring predicate on the raw column reaches the Parquet scan.
     flagged = procedure_flags(procedures.filter(breast), spec)
     return (
-        flagged.groupBy("procedure_id", "surgery_id")
+        flagged.groupBy(*keys)
         .agg(F.max("mast").alias("mast_m"), F.max("bcs").alias("bcs_m"))
         .withColumn("bcs_m", F.when(F.col("mast_m") == 1, 0).otherwise(F.col("bcs_m")))
     )

@@ -236,10 +236,16 @@ class PoissonFit:
     columns: list[str]         # design column of each term ("_one" for the intercept)
     beta: np.ndarray           # estimates on the uncentred scale
     bread: np.ndarray          # inverse of sum(mu x x'), uncentred scale
-    robust: np.ndarray         # clustered sandwich, uncentred scale
+    sandwich: np.ndarray | None  # clustered sandwich, uncentred scale; needs two districts
     clusters: int
     iterations: int
 
+    @property
+    def robust(self) -> np.ndarray:
+        if self.sandwich is None:
+            raise ValueError("clustered standard errors need at least two districts")
+        return self.sandwich
+
     @property
     def model_se(self) -> np.ndarray:
         return np.sqrt(np.clip(np.diag(self.bread), 0.0, None))
@@ -266,6 +272,13 @@ class PoissonFit:
         return rows
 
 
+def fit_rows(design: DataFrame) -> DataFrame:
+    """The strata that enter a fit, with a column of ones for the intercept and the year centred."""
+    year = design_column("diagnosis_year")
+    rows = design.filter(F.col("in_fit")).withColumn("_one", F.lit(1.0))
+    return rows.withColumn(year, F.col(year) - F.lit(YEAR_CENTRE)) if year in design.columns else rows
+
+
 def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "district_id",
                 max_iter: int = 100, tol: float = 1e-10) -> PoissonFit:
     """Fit ``treated ~ Poisson(n exp(x'b))`` over the strata flagged ``in_fit``.
@@ -275,10 +288,7 @@ def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "di
     ``CohortBuild`` stages do.
     """
     year_col = design_column("diagnosis_year")
-    rows = design.filter(F.col("in_fit")).withColumn("_one", F.lit(1.0))
-    if "diagnosis_year" in term_names:
-        rows = rows.withColumn(year_col, F.col(year_col) - F.lit(YEAR_CENTRE))
-    rows = rows.withColumn("_offset", F.log(F.col("n").cast("double")))
+    rows = fit_rows(design).withColumn("_offset", F.log(F.col("n").cast("double")))
 
     candidates = ["_one", *[design_column(t) for t in term_names]]
     xtx, _ = _cross_sums(rows, candidates, F.lit(1.0))
@@ -319,10 +329,8 @@ def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "di
         .select(*[F.col("_g")[k].alias(f"g_{k}") for k in range(len(columns))])
     )
     meat, n_clusters = _cross_sums(scores, [f"g_{k}" for k in range(len(columns))], F.lit(1.0))
-    if n_clusters < 2:
-        raise ValueError("clustered standard errors need at least two districts")
     g = float(n_clusters)
-    robust_c = (g / (g - 1.0)) * bread_c @ meat @ bread_c
+    robust_c = (g / (g - 1.0)) * bread_c @ meat @ bread_c if n_clusters > 1 else None
 
     # Map the centred year back: intercept_raw = intercept_c - centre * b_year.
     a = np.eye(len(columns))
@@ -335,7 +343,7 @@ def fit_poisson(design: DataFrame, term_names: Sequence[str], cluster: str = "di
         columns=columns,
         beta=beta,
         bread=a @ bread_c @ a.T,
-        robust=a @ robust_c @ a.T,
+        sandwich=None if robust_c is None else a @ robust_c @ a.T,
         clusters=int(n_clusters),
         iterations=int(iterations),
     )
@@ -380,13 +388,13 @@ def rate_ratios(coefficients: DataFrame, z_value: float = 1.96, digits: int = 3)
     )
 
 
-def expected_counts(design: DataFrame, fit: PoissonFit, digits: int = 1) -> DataFrame:
-    """Model-expected treated count per stratum, offset included, rounded half to even.
+def expected_counts(design: DataFrame, fit: PoissonFit, digits: int | None = 1) -> DataFrame:
+    """Model-expected treated count per stratum, offset included, rounded half to even unless ``digits`` is None.
 
     Strata outside the fit (a missing covariate) get null and ``scored = 0``.
     """
     mu = F.col("n").cast("double") * F.exp(fit.linear_predictor())
-    expected = F.when(F.col("in_fit"), round_half_even(mu, digits))
+    expected = F.when(F.col("in_fit"), mu if digits is None else round_half_even(mu, digits))
     return design.select(
         *STRATUM_KEYS, "n", "treated", expected.alias("expected")
     ).withColumn("scored", F.when(F.col("expected").isNotNull(), 1).otherwise(0))
@@ -401,19 +409,22 @@ def pooled_rate(strata: DataFrame) -> DataFrame:
 
 
 def observed_vs_expected(
-    expected: DataFrame, pooled: DataFrame, digits: int = 2, expected_digits: int = 1
+    expected: DataFrame, pooled: DataFrame, digits: int = 2, expected_digits: int | None = 1
 ) -> DataFrame:
     """Observed and expected radiotherapy rate per district against the pooled rate.
 
     Expected counts are summed as whole units of their last digit so that the
     order of summation cannot change a rounding tie; an unscored stratum adds 0.
+    With ``expected_digits`` None they are taken as they are, unrounded.
     """
-    unit = 10.0**expected_digits
-    units = F.coalesce(F.rint(F.col("expected") * F.lit(unit)), F.lit(0.0)).cast("bigint")
+    unit = 10.0 ** (expected_digits or 0)
+    units = F.coalesce(F.col("expected"), F.lit(0.0))
+    if expected_digits is not None:
+        units = F.rint(units * F.lit(unit)).cast("bigint")
     per_district = expected.groupBy("district_id").agg(
         F.sum("n").cast("bigint").alias("all"),
         F.sum("treated").cast("bigint").alias("st_obs"),
-        F.sum(units).cast("bigint").alias("_units"),
+        F.sum(units).alias("_units"),
     )
     # The pooled rate is one aggregated row: a scalar subquery, computed once.
     mean = pooled.select("rate").scalar()
@@ -425,7 +436,7 @@ def observed_vs_expected(
             "st_obs",
             (F.col("_units") / F.lit(unit)).alias("st_pred"),
             rounded_ratio("st_obs", "all", 1.0, digits).alias("prob_st_obs"),
-            (F.rint(F.try_divide(F.col("_units") * F.lit(10.0 ** (digits - expected_digits)), F.col("all").cast("double")))
+            (F.rint(F.try_divide(F.col("_units") * F.lit(10.0**digits / unit), F.col("all").cast("double")))
              / F.lit(10.0 ** digits)).alias("prob_st_pred"),
             "mean_deutschland",
         )
