@@ -55,6 +55,19 @@ def funnel_limits(districts: DataFrame) -> DataFrame:
     )
 
 
+def crude_totals(strata: DataFrame) -> DataFrame:
+    """Patients and treated patients per district (district_id, n, observed)."""
+    return strata.groupBy("district_id").agg(F.sum("n").alias("n"), F.sum("treated").alias("observed"))
+
+
+def model_totals(design: DataFrame, fit: PoissonFit) -> DataFrame:
+    """Per district, what ``crude_totals`` has and the expected count, over the strata that enter the fit; nothing is rounded."""
+    mu = F.col("n") * F.exp(fit.linear_predictor())
+    return design.filter("in_fit").groupBy("district_id").agg(
+        F.sum("n").alias("n"), F.sum("treated").alias("observed"), F.sum(mu).alias("expected")
+    )
+
+
 def variation_beyond_chance(strata: DataFrame, design: DataFrame, fit: PoissonFit, pooled: DataFrame) -> DataFrame:
     """Variance of the district rates around their expectation, and how much of it chance explains.
 
@@ -62,13 +75,8 @@ def variation_beyond_chance(strata: DataFrame, design: DataFrame, fit: PoissonFi
     model, which leaves out strata without all covariates. Every district
     weighs the same. Without districts both rows have nulls.
     """
-    crude = strata.groupBy("district_id").agg(F.sum("n").alias("n"), F.sum("treated").alias("observed"))
-    crude = crude.withColumn("expected", F.col("n") * pooled.select("rate").scalar())
-    mu = F.col("n") * F.exp(fit.linear_predictor())
-    adjusted = design.filter("in_fit").groupBy("district_id").agg(
-        F.sum("n").alias("n"), F.sum("treated").alias("observed"), F.sum(mu).alias("expected")
-    )
-    return _variances(crude, "crude").unionByName(_variances(adjusted, "adjusted"))
+    crude = crude_totals(strata).withColumn("expected", F.col("n") * pooled.select("rate").scalar())
+    return _variances(crude, "crude").unionByName(_variances(model_totals(design, fit), "adjusted"))
 
 
 def _variances(districts: DataFrame, basis: str) -> DataFrame:
