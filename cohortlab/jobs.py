@@ -24,9 +24,15 @@ from .plans import describe as D
 from .plans import model as M
 from .plans import regional as R
 from .plans import variation as V
+from .plans.balance import balance
+from .plans.hazards import hazard_ratios
+from .plans.imputation import rates_with_imputed_stage
+from .plans.multilevel import multilevel_odds
+from .plans.outcomes import with_follow_up
 from .plans.plausibility import plausibility_report
-from .plans.study import EXCLUSION_COLUMNS, CohortBuild
-from .plans.survival import surgical_group_outcomes, survival_curves
+from .plans.refits import bootstrap_limits, variation_by_factor
+from .plans.study import EXCLUSION_COLUMNS, CohortBuild, with_clinical_recodes
+from .plans.survival import start_curves, surgical_group_outcomes, survival_curves
 from .sources.files import write_report
 from .sources.regional_files import read_regional_files
 from .sources.registry import Tables
@@ -125,8 +131,6 @@ def first_radiotherapy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_up_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Censored follow-up days and death status per BCS tumour."""
-    from .plans.outcomes import with_follow_up
-
     b = study(spark, data_dir, clinical=False)
     return with_follow_up(b.bcs.select("tumor_id", "patient_id", "diagnosis_date", "death_date"), b.spec).select(
         "tumor_id", "patient_id", "death_date", "status", "fu_days"
@@ -152,6 +156,29 @@ def survival_by_surgery_and_rt(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival_curves(mastectomy_cohort_outcomes(spark, data_dir))
 
 
+def death_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hazard ratios of death in the second year by surgery, radiotherapy, age, stage and grade."""
+    b = study(spark, data_dir)
+    patients = with_clinical_recodes(b.eligible)
+    return hazard_ratios(
+        surgical_group_outcomes(patients, b.sequence, b.t.radiation, b.spec, ("age_rounded", "stage", "grade")), b.spec.z_value
+    )
+
+
+def rt_start_curves_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each age group that has started radiotherapy, or died before, by day after surgery."""
+    b = study(spark, data_dir, clinical=False)
+    patients = b.bcs.withColumn("age_group", clinical.age_group(clinical.age_rounded("age")))
+    return start_curves(patients, b.t.radiation, b.spec)
+
+
+def rt_rates_with_imputed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Radiotherapy rate per stage of all breast-conserving patients, missing stages imputed."""
+    b = study(spark, data_dir)
+    followed = with_follow_up(b.radiotherapy, b.spec).filter(F.col("fu_days").isNotNull())
+    return rates_with_imputed_stage(with_clinical_recodes(followed))
+
+
 def eligibility_by_derived_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients who are eligible by the supplied year, age and state, by derived ones, or both."""
     return C.eligibility_by_derived_fields(_tables(spark, data_dir).tumors, DEFAULT_SPEC)
@@ -413,6 +440,40 @@ def rt_variation_beyond_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     return study(spark, data_dir).variation()
 
 
+def rt_variation_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the variation between districts each patient or regional factor explains."""
+    b = study(spark, data_dir)
+    return variation_by_factor(b.design, b.fit, b.levels)
+
+
+def rt_rate_ratio_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate ratios with limits from refitting the model on resampled districts."""
+    b = study(spark, data_dir)
+    return bootstrap_limits(b.design, b.fit)
+
+
+def multilevel_rt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratios of radiotherapy among patients of one district, and how much districts differ."""
+    b = study(spark, data_dir)
+    return multilevel_odds(b.design, b.fit, b.spec.z_value)
+
+
+def shrunken_district_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District radiotherapy rates for maps and rankings: small districts lean on the model."""
+    return study(spark, data_dir).shrunken_rates()
+
+
+def rt_spatial_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether neighbouring districts resemble each other in radiotherapy use."""
+    return study(spark, data_dir).spatial_clustering()
+
+
+def balance_after_weighting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between treated and untreated patients, before and after weighting by the chance of treatment."""
+    b = study(spark, data_dir)
+    return balance(b.design, b.fit)
+
+
 # Reports ----------------------------------------------------------------------
 
 REPORTS = ("table1_baseline_by_rt", "model_irr", "district_rt_rates")

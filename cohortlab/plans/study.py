@@ -43,7 +43,9 @@ from . import describe as D
 from . import model as M
 from . import regional as R
 from . import variation as V
+from .neighbours import neighbour_pairs, spatial_clustering
 from .outcomes import with_first_radiotherapy, with_follow_up
+from .shrinkage import shrunken_rates
 
 ANALYTIC_COLUMNS = (
     "patient_id", "tumor_id", "district_id", "diagnosis_year", "state", "deceased", "bcs_day",
@@ -328,6 +330,19 @@ class CohortBuild:
         """Variation of the district rates beyond chance, before and after adjustment."""
         return V.variation_beyond_chance(self.strata, self.design, self.fit, M.pooled_rate(self.strata))
 
+    def shrunken_rates(self) -> DataFrame:
+        """District rates that lean on the model where a district has few patients."""
+        return shrunken_rates(V.model_totals(self.design, self.fit))
+
+    def spatial_clustering(self) -> DataFrame:
+        """Whether neighbouring districts resemble each other, before and after adjustment."""
+        share = (F.col("observed") / F.col("n")).alias("value")
+        off = ((F.col("observed") - F.col("expected")) / F.col("n")).alias("value")
+        values = V.crude_totals(self.strata).select(F.lit("crude").alias("basis"), "district_id", share).unionByName(
+            V.model_totals(self.design, self.fit).select(F.lit("adjusted").alias("basis"), "district_id", off)
+        )
+        return spatial_clustering(materialize(values), neighbour_pairs(self.t.postcodes), ("crude", "adjusted"))
+
     # Descriptive tables ---------------------------------------------------
     def baseline_table(self, with_order: bool = False) -> DataFrame:
         return D.baseline_table(self.stored_cohort, with_order=with_order)
