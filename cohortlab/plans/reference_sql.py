@@ -77,6 +77,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "stratum_collapse": ("analytic_cohort",),
     "mastectomy_cohort_outcomes": ("eligible_clinical", "treatment_sequence", "vital_status"),
     "rt_waiting_time_by_district": ("exclusions_full", "bcs_full", "trimmed_districts"),
+    "rt_start_curves_by_age": ("bcs_full", "tumor_recodes", "vital_status"),
     "eligibility_by_derived_fields": (),
     "registry_plausibility_report": (),
     "category_levels": ("analytic_cohort",),

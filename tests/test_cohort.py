@@ -273,6 +273,18 @@ def test_exclusions_age_boundary(spark):
     assert [r["tumor_id"] for r in b.exclusions.collect()] == [2]
 
 
+def test_exclusions_by_state_and_stage(spark):
+    tumors = [
+        tumour(1, 1), tumour(2, 2, state=5), tumour(3, 3, t_p="3"), tumour(4, 4, t_p="2"), tumour(5, 5, n_p="1mi"), tumour(6, 6, m_c="1"),
+        tumour(7, 7, t_p=None, t_c=None), tumour(8, 8, state=16), tumour(9, 9, district_code=None), tumour(10, 10, district_code="01002"),
+    ]
+    surgeries, procedures = _ops([(i, 100 * i, 3, ["5-870.a1"]) for i in range(1, 11)])
+    # District 1002 has no deprivation index.
+    dep = [dict(district_id=1001, year=2021, score=0.2, quintile=3)]
+    b = build(spark, tumors=tumors, surgeries=surgeries, procedures=procedures, deprivation=dep)
+    assert {r["tumor_id"]: r["stage"] for r in b.exclusions.collect()} == {1: "IA", 4: "IIA", 5: "IB", 8: "IA"}
+
+
 def test_derived_diagnosis_fields(spark):
     from dataclasses import replace
 
