@@ -43,6 +43,8 @@ NOT_WHITE = re.compile("[\x1c-\x1f]")
 UNEVEN = re.compile(r"[^\S \n]|[ \n][ \n]|\A[ \n]\Z|[ \n]\Z")
 #: Characters of a text that are encoded at a time.
 BLOCK = 1 << 16
+#: Bytes of a merged window beyond the lookahead: its tokens up to there are final. At least the longest token.
+AHEAD = 4096
 
 
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
@@ -84,7 +86,6 @@ class Transducer:
             self.bytes_of[i] = b"".join(bytes([byte_of[c]]) if c in byte_of else c.encode() for c in entry)
         for entry, i in self.special_ids.items():
             self.bytes_of[i] = entry.encode()
-        self.window = 4 * self.lookahead + 4096
         self.stretches = Merged(self._encode_stretch)
         self.spaced = Merged(lambda word: self._encode_stretch(" " + word))
 
@@ -133,18 +134,13 @@ class Transducer:
             ids.extend(self._merge(letters))
         return array("I", ids).tobytes()
 
-    def _merge(self, letters: str) -> Iterable[int]:
-        if len(letters) <= self.window:
-            return [token.id for token in self.model.tokenize(letters)]
-        return self._merge_long(letters)
-
-    def _merge_long(self, letters: str) -> Iterator[int]:
-        """Merge a long pre-token through windows; emit a token once nothing to come can change it."""
-        start = 0
+    def _merge(self, letters: str) -> Iterator[int]:
+        """Merge a pre-token through a window that moves over it; emit a token once nothing to come can change it."""
+        start, window = 0, self.lookahead + AHEAD
         while start < len(letters):
-            last = start + self.window >= len(letters)
-            stable, done = self.window - (0 if last else self.lookahead), 0
-            for token in self.model.tokenize(letters[start : start + self.window]):
+            last = start + window >= len(letters)
+            stable, done = window - (0 if last else self.lookahead), 0
+            for token in self.model.tokenize(letters[start : start + window]):
                 if done + len(token.value) > stable:
                     break
                 done += len(token.value)

@@ -168,9 +168,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
 def keep_one_per_group(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, one row with the smallest id stays.
 
-    Rows are told apart by a digest of id and text, so rows with equal or
-    missing ids are handled too; of rows that are the same in both, one
-    stays.
+    A row without an id stays only if its group has no other. Rows are told
+    apart by a digest of id and text, so rows with equal or missing ids are
+    handled too; of rows that are the same in both, one stays.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(
@@ -179,7 +179,7 @@ def keep_one_per_group(docs: DataFrame, text: str = "text", id_column: str = "do
         F.col(id_column).alias("id"),
         F.md5(F.concat(F.coalesce(F.col(id_column).cast("string"), F.lit("-")), F.lit(":"), body)).alias("key"),
     )
-    grouped = near_duplicates(keyed.select(F.struct("id", "key").alias("ids"), "text"), "text", "ids")
+    grouped = near_duplicates(keyed.select(F.struct(F.col("id").isNull().alias("missing"), "id", "key").alias("ids"), "text"), "text", "ids")
     stay = grouped.filter(F.col("ids") == F.col("component_id")).select(F.col("ids.key").alias("key")).distinct()
     first = Window.partitionBy("key").orderBy("key")
     return (

@@ -170,12 +170,12 @@ class Sketch:
         return s.starts[self.repeated(s.anchors)[s.anchor_of]]
 
 
-def lone_suspects(texts: DataFrame, sketch: Broadcast, window: int = WINDOW) -> DataFrame:
-    """Windows that the sketch calls repeated but that occur once: (owner, places), by owner.
+def _suspected(texts: DataFrame, sketch: Broadcast, window: int) -> DataFrame:
+    """Windows that the sketch calls repeated (hash, more, owner, place).
 
-    ``texts`` has the columns owner (64 bits) and text. Windows are grouped by
-    96 bits of hash, and equal ones are already reduced to one row within each
-    task, so a passage that a third of all documents share is no burden.
+    ``texts`` has the columns owner (64 bits) and text. Grouped by the 96 bits of
+    hash and more, equal windows are already reduced to one row within each task,
+    so a passage that a third of all documents share is no burden.
     """
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,8 +194,13 @@ def lone_suspects(texts: DataFrame, sketch: Broadcast, window: int = WINDOW) ->
                     "place": pa.array((at - s.words.first[text]).astype(np.int32)),
                 })
 
+    return texts.mapInArrow(suspected, "hash long, more int, owner long, place int")
+
+
+def lone_suspects(texts: DataFrame, sketch: Broadcast, window: int = WINDOW) -> DataFrame:
+    """Windows that the sketch calls repeated but that occur once: (owner, places), by owner."""
     return (
-        texts.mapInArrow(suspected, "hash long, more int, owner long, place int")
+        _suspected(texts, sketch, window)
         .groupBy("hash", "more")
         .agg(F.count(F.lit(1)).alias("n"), F.min("owner").alias("owner"), F.min("place").alias("place"))
         .filter("n = 1")
@@ -204,6 +209,15 @@ def lone_suspects(texts: DataFrame, sketch: Broadcast, window: int = WINDOW) ->
     )
 
 
+def first_owners(texts: DataFrame, sketch: Broadcast, window: int = WINDOW) -> DataFrame:
+    """For each window that the sketch calls repeated, the smallest owner that has it: (owner, hashes), by owner."""
+    return (
+        _suspected(texts, sketch, window)
+        .groupBy("hash", "more").agg(F.min("owner").alias("owner"))
+        .groupBy("owner").agg(F.collect_list("hash").alias("first"))
+    )
+
+
 def _with_lone(docs: DataFrame, text: str, carried: Column, window: int) -> tuple[DataFrame, Broadcast]:
     """Every row (``row``, ``text``) beside the windows of it that only the sketch calls repeated."""
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -226,6 +240,26 @@ def _removed_words(s: Slice, sketch: Sketch, lone: pa.Array, window: int) -> np.
             place = alone.values.field("place").to_numpy() + s.words.first[i]
             same = hashes[place] == alone.values.field("hash").to_numpy()
             repeated[place[same]] = 0
+    return _covered(repeated, window)
+
+
+def _later_words(s: Slice, sketch: Sketch, first: pa.Array, window: int) -> np.ndarray:
+    """Whether each word of the slice lies in a window that occurs earlier too."""
+    at = sketch.suspects(s)
+    repeated = np.zeros(len(s.words.starts) + 1, np.int32)
+    repeated[at] = 1
+    hashes = W.run_hashes(s.hashes, window).view(np.int64)[at]
+    bounds = np.searchsorted(at, s.words.first)
+    for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        own = first[s.texts.first_row + i]
+        if high > low and own.is_valid:
+            different, place = np.unique(hashes[low:high], return_index=True)
+            repeated[at[low + place[np.isin(different, own.values.to_numpy())]]] = 0
+    return _covered(repeated, window)
+
+
+def _covered(repeated: np.ndarray, window: int) -> np.ndarray:
+    """Whether each word lies in a window that starts at a marked one."""
     cover = repeated.copy()
     np.subtract.at(cover, np.minimum(np.flatnonzero(repeated) + window, len(repeated) - 1), 1)
     return np.cumsum(cover)[:-1] > 0
@@ -276,22 +310,46 @@ def repeated_passages(
     return rows.mapInArrow(run, schema)
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
+def _cut_out(s: Slice, i: int, removed: np.ndarray) -> str:
+    """Text ``i`` without its removed words and the white space after them; the rest stays as it is."""
+    first, last = s.words.first[i], s.words.first[i + 1]
+    edges = np.flatnonzero(np.diff(removed[first:last], prepend=False, append=False)).reshape(-1, 2) + first
+    begin, end = s.texts.offsets[i], s.texts.offsets[i + 1]
+    stay, at = [], begin
+    for low, high in edges:
+        stay.append(s.texts.data[at : s.words.starts[low]].tobytes())
+        at = s.words.starts[high] if high < last else end
+    stay.append(s.texts.data[at:end].tobytes())
+    cut = b"".join(stay).decode()
+    return cut.rstrip(" \t\n\v\f\r") if at == end else cut
+
+
+def remove_repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc_id", window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated passages cut out of their texts; all rows and columns stay.
 
-    Texts without a repeated window stay as they are, null included. Of the
-    others, the remaining words are joined by one space; a text that is
-    repeated as a whole becomes empty.
+    Of every passage, the copy in the document with the smallest id stays, and so do
+    white space and line ends around what is cut. Texts without an earlier copy
+    stay as they are, null included; a text that is nothing but later copies
+    becomes empty. Ids that are no whole numbers are compared by a hash. Rows with
+    the same id don't count as earlier than each other.
     """
-    rows, sketch = _with_lone(docs, text, F.struct("*"), window)
+    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    source = docs.select(F.struct("*").alias("row"), body.alias("text"), F.col(id_column).alias("id"))
+    sketch = build_sketch(source.select("text"), window)
+    whole = isinstance(source.schema["id"].dataType, T.IntegralType)
+    # Rows without an id come after the others.
+    last = F.xxhash64("row").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    order = F.coalesce(F.col("id").cast("long"), last) if whole else F.xxhash64("id", "row")
+    owned = source.select("row", "text", order.alias("owner"))
+    rows = owned.join(first_owners(owned.select("owner", "text"), sketch, window), "owner", "left").select("row", "text", "first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             cut: list[str | None] = []
             for s in windowed(batch["text"], window):
-                removed = _removed_words(s, sketch.value, batch["lone"], window)
+                removed = _later_words(s, sketch.value, batch["first"], window)
                 total = np.concatenate([[0], np.cumsum(removed)])[s.words.first]
-                cut += [_kept(s, i, removed).decode() if n else None for i, n in enumerate(np.diff(total))]
+                cut += [_cut_out(s, i, removed) if n else None for i, n in enumerate(np.diff(total))]
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "cut": pa.array(cut, pa.string())})
 
     schema = T.StructType([rows.schema["row"]]).add("cut", "string")

@@ -54,10 +54,17 @@ def test_repeated_passages(spark, window):
 
 def test_cut_texts_keep_rows_and_columns(spark):
     shared = " ".join(f"s{i}" for i in range(40))
-    docs = documents(spark, [(1, f"one  {shared} end"), (2, shared), (3, "as\nit  was"), (4, None)])
+    rows = [
+        (1, f"one\n\n{shared}  end\n"), (2, shared), (3, "as\nit  was"), (4, None), (5, f"a line\n\n{shared}\n\nnext  line\n"),
+        (6, f"last\n{shared}\n"), (7, f"twice {shared} x {shared}, y"), (None, f"no id {shared}"),
+    ]
+    docs = documents(spark, rows)
     cut = remove_repeated_passages(docs)
     assert cut.columns == docs.columns
-    assert {r.doc_id: r.text for r in cut.collect()} == {1: "one end", 2: "", 3: "as\nit  was", 4: None}
+    # The first document keeps the passage. Its last word differs where a comma follows.
+    assert {r.doc_id: r.text for r in cut.filter("doc_id is not null").collect()} == {
+        1: rows[0][1], 2: "", 3: "as\nit  was", 4: None, 5: "a line\n\nnext  line\n", 6: "last", 7: "twice x s39, y",
+    }
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
@@ -161,3 +168,27 @@ def test_benchmark_overlap(spark, monkeypatch, block):
     assert rows_of(decontamination.benchmark_overlap(docs, benchmark)) == sorted(expected, key=str)
     clean = decontamination.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == sum(not e[-1] for e in expected)
+
+
+def test_first_copies_stay(spark):
+    """Every window of the corpus is still there after the cut, unless it lies across a cut passage."""
+    for window in (2, 5):
+        rows = [(i, " ".join(random.Random(i % 17).choices("abcdefgh", k=30)) + f" {i} end") for i in range(40)]
+        docs = documents(spark, rows)
+        got = {r.doc_id: r.text for r in remove_repeated_passages(docs, window=window).collect()}
+        seen: set[tuple[str, ...]] = set()
+        for i, text in rows:
+            words = text.split()
+            windows = [tuple(words[j : j + window]) for j in range(len(words) - window + 1)]
+            later, own = set(), set()
+            for j, w in enumerate(windows):
+                if w in seen or w in own:
+                    later.update(range(j, j + window))
+                own.add(w)
+            seen |= own
+            assert got[i].split() == [w for k, w in enumerate(words) if k not in later]
+
+
+def test_a_row_without_id_stays_only_alone(spark):
+    docs = documents(spark, [(None, "a b c d"), (9, "a b c d"), (None, "quite another text of its own")])
+    assert sorted(str(r.doc_id) for r in simhash.keep_one_per_group(docs).collect()) == ["9", "None"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import random
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from cohortlab.llm import bpe_stream, ngram_scores, quality_rules, rule_ensemble
 from cohortlab.llm.suffix_order import suffix_order
 from cohortlab.llm.token_counts import TokenCounter, token_counts
-from cohortlab.llm.tokenizer_files import read_tokenizer
+from cohortlab.llm.tokenizer_files import byte_letters, read_tokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORD, BYTE = f"{FOLDER}/word_bpe_49k.json", f"{FOLDER}/byte_bpe_50k.json"
@@ -50,6 +51,28 @@ def test_streaming_bpe_equals_the_tokenizer(monkeypatch, block):
         assert "".join(codec.decode(pieces)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_ordinary_words_pass_through_several_windows(monkeypatch):
+    """With a short merge list, the lookahead is shorter than a word, so words leave the window token by token."""
+    merges = [("t", "h"), ("th", "e"), ("i", "n"), ("e", "r"), ("in", "g"), ("a", "n"), ("an", "d"), ("r", "e"), ("o", "n")]
+    model = json.loads(read_tokenizer(BYTE))
+    letters = sorted(set(byte_letters()))
+    model["model"]["vocab"] = {v: i for i, v in enumerate([*letters, *["".join(m) for m in merges]])}
+    model["model"]["merges"], model["added_tokens"] = [list(m) for m in merges], []
+    text = json.dumps(model)
+    codec, library = bpe_stream.Transducer(text), Tokenizer.from_str(text)
+    assert codec.lookahead < 10
+    monkeypatch.setattr(bpe_stream, "AHEAD", 3)
+    windows, merge = [], codec.model.tokenize
+    codec.model = type("Model", (), {"tokenize": staticmethod(lambda part: windows.append(part) or merge(part))})
+    words = ["the", "interweathering", "thunderingandanother", "onandonandon" * 9, "reinanerthe"]
+    assert np.frombuffer(b"".join(codec.encode(" ".join(words))), "<u4").tolist() == library.encode(" ".join(words)).ids
+    assert len(windows) > 3 * len(words)
+    rng = random.Random(6)
+    for _ in range(2000):
+        word = "".join(rng.choices("theingrado", k=rng.randint(1, 60)))
+        assert np.frombuffer(b"".join(codec.encode(word)), "<u4").tolist() == library.encode(word).ids, word
+
+
 def test_encoded_documents_decode_to_their_texts(spark):
     docs = spark.createDataFrame([(1, "Zwei  Wörter\n"), (2, ""), (3, None)], "doc_id long, text string")
     encoded = bpe_stream.encode_documents(docs, BYTE)
