@@ -245,7 +245,7 @@ def repeated_bytes(docs: DataFrame, text: str = "text", id_column: str = "doc_id
         F.col(id_column).cast("long").alias("row"), F.coalesce(F.col(id_column).cast("long"), F.lit(last)).alias("id"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
     )
-    sketch = build_sketch(source.select("text"), LENGTH, by_bytes, ANCHOR)
+    sketch = build_sketch(source.select("text"), LENGTH, by_bytes, ANCHOR, unit_bytes=1)
     # Several shards for each task, so that a task holds a small part of the contexts at a time.
     shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = (

@@ -2,8 +2,10 @@
 
 A window is a run of consecutive words of one document. Counting all windows
 of a corpus exactly would shuffle one row for every word. Most windows occur
-once, so a first pass counts them in a count-min sketch of fixed size, which
-can only overestimate. The second pass groups exactly those windows that the
+once, so a first pass counts them in a count-min sketch, which can only
+overestimate. Its counters are spread over the executors and grow in number with
+the corpus; what travels to the tasks is a bitmap of fixed size, of the counters
+that passed one. The second pass groups exactly those windows that the
 sketch calls repeated; those which turn out to stand alone are sent back to
 their document, and what is left is repeated for certain.
 
@@ -35,10 +37,12 @@ from .frames import pieces
 WINDOW = 35
 #: Words in an anchor.
 ANCHOR = 20
-#: Counters of the sketch, in two rows. Only whether a counter passed one is kept, in one bit each.
-CELLS = 1 << 29
-#: Counters that are merged together, so that a place in them takes 16 bits.
-_BLOCK = 1 << 16
+#: Bits that tell which counters passed one. Beyond so many counters, several share a bit.
+FILTER = 1 << 29
+#: Blocks of counters that are merged on their own.
+BLOCKS = 1 << 13
+#: Counters for each anchor, at least, so that few anchors meet by chance.
+ROOM = 32
 #: Entries that a task gathers before it hands them on.
 _GATHER = 8 << 20
 
@@ -80,13 +84,14 @@ def windowed(column: pa.Array, window: int, units: Units = by_words, anchor: int
         yield Slice(texts, words, hashes, starts, runs[least[new].astype(np.int64)], np.cumsum(new) - 1)
 
 
-def _cells(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    half = np.uint64(CELLS // 2)
-    return (anchors % half).astype(np.int64), (anchors // half % half + half).astype(np.int64)
+def _cells(anchors: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
+    """The counters of each anchor, one in either half."""
+    half = np.uint64(counters // 2)
+    return (anchors % half).astype(np.int64), (W.mix(anchors + np.uint64(1)) % half + half).astype(np.int64)
 
 
-def _sketch_entries(cells: np.ndarray) -> pa.RecordBatch:
-    """Counted places by block; more than two of one place tell nothing more.
+def _sketch_entries(cells: np.ndarray, width: int) -> pa.RecordBatch:
+    """Counted places by block of ``width`` counters; more than two of one place tell nothing more.
 
     A place is stored as its distance from the one before. The low bytes come first;
     the high ones are mostly zero, so the shuffle's compression takes them away.
@@ -95,74 +100,107 @@ def _sketch_entries(cells: np.ndarray) -> pa.RecordBatch:
     more = np.zeros(len(cells), bool)
     more[2:] = cells[2:] == cells[:-2]
     cells = cells[~more]
-    blocks, first = np.unique(cells // _BLOCK, return_index=True)
-    places = cells % _BLOCK
+    blocks, first = np.unique(cells // width, return_index=True)
+    places = cells % width
     steps = np.diff(places, prepend=0)
     steps[first] = places[first]
-    parts = np.split(steps.astype("<u2").view(np.uint8).reshape(-1, 2), first[1:])
+    used = _place_bytes(width)
+    parts = np.split(steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :used], first[1:])
     return pa.RecordBatch.from_pydict(
         {"block": pa.array(blocks, pa.int64()), "cells": pa.array([p.T.tobytes() for p in parts], pa.binary())}
     )
 
 
+def _place_bytes(width: int) -> int:
+    return ((width - 1).bit_length() + 7) // 8
+
+
+def _passed_one(parts: list[bytes], width: int) -> np.ndarray:
+    """Counters of a block that passed one, from the entries of all tasks."""
+    places = []
+    for part in parts:
+        planes = np.frombuffer(part, np.uint8).reshape(_place_bytes(width), -1)
+        places.append(np.cumsum(sum(plane.astype(np.int64) << 8 * i for i, plane in enumerate(planes))))
+    places = np.sort(np.concatenate(places))
+    return places[1:][places[1:] == places[:-1]]
+
+
+def counters_for(texts: DataFrame, anchor_gap: float) -> int:
+    """How many counters the texts need, when an anchor comes every ``anchor_gap`` bytes."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = FILTER
+    while counters < ROOM * size / anchor_gap and counters < FILTER * BLOCKS // 8:
+        counters *= 2
+    return counters
+
+
 def build_sketch(
-    texts: DataFrame, window: int = WINDOW, units: Units = by_words, anchor: int = ANCHOR
+    texts: DataFrame, window: int = WINDOW, units: Units = by_words, anchor: int = ANCHOR, unit_bytes: int = 6
 ) -> Broadcast:
     """The merged sketch of all texts (one column ``text``): which counters passed one, packed as bits.
 
     Tasks count their own part; counters are summed block by block on the
-    executors. What reaches the driver has at most ``CELLS`` bits.
+    executors. What reaches the driver has at most ``FILTER`` bits. A unit has
+    about ``unit_bytes``, which only decides on the number of counters.
     """
+    # Of so many runs in a window, the least changes about every half of their number.
+    counters = counters_for(texts, unit_bytes * (window - min(anchor, 1 + 2 * window // 3) + 2) / 2)
+    width = counters // BLOCKS
+    groups = FILTER // width  # blocks whose bits fall together are merged together
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
         for batch in batches:
             for s in windowed(batch["text"], window, units, anchor):
-                gathered.extend(_cells(s.anchors))
+                gathered.extend(_cells(s.anchors, counters))
                 size += 2 * len(s.anchors)
                 if size > _GATHER:
-                    yield _sketch_entries(np.concatenate(gathered))
+                    yield _sketch_entries(np.concatenate(gathered), width)
                     gathered, size = [], 0
         if size:
-            yield _sketch_entries(np.concatenate(gathered))
+            yield _sketch_entries(np.concatenate(gathered), width)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, 64):
             bits = []
             for parts in batch["parts"]:
-                counted = np.zeros(_BLOCK, np.int64)
+                passed, by_block = np.zeros(width, bool), {}
                 for part in parts:
-                    low, high = np.frombuffer(part.as_py(), np.uint8).reshape(2, -1).astype(np.int64)
-                    counted += np.bincount(np.cumsum(low + 256 * high), minlength=_BLOCK)
-                bits.append(zlib.compress(np.packbits(counted > 1).tobytes(), 1))
-            yield pa.RecordBatch.from_pydict({"block": batch["block"], "bits": pa.array(bits, pa.binary())})
+                    by_block.setdefault(part["block"].as_py(), []).append(part["cells"].as_py())
+                for own in by_block.values():
+                    passed[_passed_one(own, width)] = True
+                bits.append(zlib.compress(np.packbits(passed).tobytes(), 1))
+            yield pa.RecordBatch.from_pydict({"place": batch["place"], "bits": pa.array(bits, pa.binary())})
 
     merged = (
         texts.mapInArrow(count, "block long, cells binary")
-        .groupBy("block").agg(F.collect_list("cells").alias("parts"))
-        .mapInArrow(merge, "block long, bits binary")
+        .groupBy((F.col("block") % groups).alias("place")).agg(F.collect_list(F.struct("block", "cells")).alias("parts"))
+        .mapInArrow(merge, "place long, bits binary")
     )
-    blocks = [(row.block, bytes(row.bits)) for row in merged.collect()]
-    return texts.sparkSession.sparkContext.broadcast(Sketch(blocks))
+    parts = [(row.place * width // 8, bytes(row.bits)) for row in merged.collect()]
+    return texts.sparkSession.sparkContext.broadcast(Sketch(counters, FILTER, parts))
 
 
 class Sketch:
     """A merged sketch; the bits are unpacked where they are first looked at."""
 
-    def __init__(self, blocks: list[tuple[int, bytes]]):
-        self.blocks = blocks
+    def __init__(self, counters: int, size: int, parts: list[tuple[int, bytes]]):
+        self.counters = counters
+        self.size = size
+        self.parts = parts  # first byte and compressed bits
 
     @cached_property
     def bits(self) -> np.ndarray:
-        bits = np.zeros(CELLS // 8, np.uint8)
-        for block, packed in self.blocks:
-            at = block * _BLOCK // 8
-            bits[at : at + _BLOCK // 8] = np.frombuffer(zlib.decompress(packed), np.uint8)
+        bits = np.zeros(self.size // 8, np.uint8)
+        for at, packed in self.parts:
+            part = np.frombuffer(zlib.decompress(packed), np.uint8)
+            bits[at : at + len(part)] = part
         return bits
 
     def repeated(self, anchors: np.ndarray) -> np.ndarray:
         """Whether each anchor may have been counted more than once."""
-        one, two = (self.bits[c >> 3] >> (7 - (c & 7)).astype(np.uint8) & 1 for c in _cells(anchors))
+        places = (c % self.size for c in _cells(anchors, self.counters))
+        one, two = (self.bits[c >> 3] >> (7 - (c & 7)).astype(np.uint8) & 1 for c in places)
         return (one & two).astype(bool)
 
     def suspects(self, s: Slice) -> np.ndarray:

@@ -7,10 +7,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from cohortlab.llm import decontamination, simhash
+from cohortlab.llm import decontamination, simhash, substring_dedup
 from cohortlab.llm.byte_dedup import repeated_bytes
 from cohortlab.llm.graph import components
 from cohortlab.llm.substring_dedup import remove_repeated_passages, repeated_passages
@@ -192,3 +194,21 @@ def test_first_copies_stay(spark):
 def test_a_row_without_id_stays_only_alone(spark):
     docs = documents(spark, [(None, "a b c d"), (9, "a b c d"), (None, "quite another text of its own")])
     assert sorted(str(r.doc_id) for r in simhash.keep_one_per_group(docs).collect()) == ["9", "None"]
+
+
+@pytest.mark.parametrize("filled", [0.1, 2.0])
+def test_sketch_grows_with_the_corpus(spark, monkeypatch, filled):
+    """Few lone anchors pass, even with twice as many of them as the bitmap has bits; no repeated one is lost."""
+    size = 1 << 17
+    monkeypatch.setattr(substring_dedup, "FILTER", size)
+    monkeypatch.setattr(substring_dedup, "BLOCKS", 1 << 10)
+    rng = np.random.default_rng(1)
+    gap = 8.5  # words from one anchor to the next
+    text = lambda words: " ".join(map("{:05d}".format, rng.integers(0, 100_000, words)))
+    shared = text(2000)
+    rows = [(text(int(filled * size * gap / 40)),) for _ in range(40)] + [(shared,), (shared,)]
+    sketch = substring_dedup.build_sketch(spark.createDataFrame(rows, "text string").repartition(3)).value
+    passed = [sketch.repeated(s.anchors) for r in rows for s in substring_dedup.windowed(pa.array(r), substring_dedup.WINDOW)]
+    assert passed[-1].all() and passed[-2].all()
+    lone = np.concatenate(passed[:-2])
+    assert len(lone) > 0.8 * filled * size and lone.mean() < 0.05
