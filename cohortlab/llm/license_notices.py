@@ -6,6 +6,7 @@ A license without a stated version has a name without one (``Apache``, ``BSD``,
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -27,12 +28,16 @@ TITLES = {
     "Apache": ("Apache License", "Apache Software License"),
     "Apache-1.1": ("Apache License, Version 1.1", "Apache Software License, Version 1.1"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License", "Apache Software License, Version 2.0"),
+    "MPL": ("Mozilla Public License", "MPL"),
     "MPL-1.1": ("Mozilla Public License, Version 1.1", "MPL 1.1"),
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "MPL 2.0"),
+    "EPL": ("Eclipse Public License", "EPL"),
     "EPL-1.0": ("Eclipse Public License, Version 1.0", "EPL 1.0"),
     "EPL-2.0": ("Eclipse Public License, Version 2.0", "EPL 2.0"),
+    "EUPL": ("European Union Public Licence", "EUPL"),
     "EUPL-1.1": ("European Union Public Licence, Version 1.1", "EUPL 1.1"),
     "EUPL-1.2": ("European Union Public Licence, Version 1.2", "EUPL 1.2"),
+    "CDDL": ("Common Development and Distribution License", "CDDL"),
     "CDDL-1.0": ("Common Development and Distribution License, Version 1.0", "CDDL 1.0"),
     "CDDL-1.1": ("Common Development and Distribution License, Version 1.1", "CDDL 1.1"),
     "GFDL-1.2-only": ("GNU Free Documentation License, Version 1.2",),
@@ -64,6 +69,17 @@ def _titled() -> list[tuple[str, str]]:
     return found
 
 
+def _chosen() -> list[tuple[str, str]]:
+    """Short names as they stand in a choice of licenses, such as "MIT OR Apache-2.0"."""
+    found = [(name, name) for name in TITLES if re.search(r"\d\.\d$", name)]
+    for name in ("MIT", "ISC", "BSD", "Unlicense", "MPL", "EUPL"):
+        found += [(name, text) for text in (
+            f"{name} or", f"or {name}", f"{name} and", f"under {name}", f"License: {name}", f"or {name} License", f"or the {name} License",
+            f"and {name} License", f"and the {name} License",
+        )]
+    return found
+
+
 def _gnu() -> list[tuple[str, str]]:
     found = []
     for short, kind, versions in (
@@ -85,6 +101,7 @@ def _gnu() -> list[tuple[str, str]]:
                 (only, f"{_GNU}{title} {_MADE}, version {version} of the License."),
                 (only, f"{_GNU}{title} version {version} {_MADE}."),
                 (later, f"{_GNU}{title} {_MADE}, either version {version} of the License, or (at your option) any later version."),
+                (only, f"{short}-{version}"), (later, later),
                 (only, f"SPDX-License-Identifier: {only}"), (later, f"SPDX-License-Identifier: {later}"),
                 (only, f"SPDX-License-Identifier: {short}-{version}"), (later, f"SPDX-License-Identifier: {short}-{version}+"),
             ]
@@ -94,7 +111,7 @@ def _gnu() -> list[tuple[str, str]]:
         ("LGPL-2.1-or-later", "Lesser General", "LGPL"), ("AGPL-3.0-or-later", "Affero General", "AGPL"),
     ):
         found += [(name, f"Licensed under the GNU {kind} Public License."), (name, f"Licensed under the GNU {short}.")]
-    return found
+    return [*found, ("GPL-1.0-or-later", "Licensed under the GPL."), ("AGPL-3.0-or-later", "Licensed under the AGPL.")]
 
 
 def _creative_commons() -> list[tuple[str, str]]:
@@ -138,7 +155,7 @@ NOTICES = (
              "be held liable for any damages arising from the use of this software."),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("all-rights-reserved", "All rights reserved."),
-    *_gnu(), *_creative_commons(), *_titled(),
+    *_gnu(), *_creative_commons(), *_titled(), *_chosen(),
 )
 
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -41,6 +42,8 @@ _TELLING = _KINDS | frozenset(
 
 _WORD = re.compile(r"(\d+(?:\.[1-9]\d*)*|[al]?gpl(?=v\d)|[^\W\d_]+)(?:\.0\b)*")
 _SILENT = frozenset(("v", "version"))
+#: Shortly before a notice, these deny it.
+_DENIALS = frozenset("not never nor cannot isn aren wasn nicht".split())
 
 
 def words_of(text: str) -> list[str]:
@@ -76,10 +79,6 @@ class _Template:
         # Dice >= t needs the smaller set to have at least t / (2 - t) of the larger one's size (less a rounding error).
         part = threshold / (2 - threshold) - 1e-9
         self.least, self.most = math.ceil(part * self.size), int(self.size / part)
-        self.places: dict[tuple[str, str], list[int]] = {}
-        if self.long:
-            for i, pair in enumerate(self.order):
-                self.places.setdefault(pair, []).append(i)
 
 
 class Match(NamedTuple):
@@ -122,17 +121,25 @@ class Scanner:
                 for low, high in _around(anchors, t.most, len(pairs)):
                     found += self._short(t, words, pairs, low, high)
         if self.long and len(pairs) >= self.long[0].least:
-            own = set(pairs)
+            own, before = set(pairs), None
             for t in self.long:
                 if t.least > len(own):
                     break
                 if len(own & t.pairs) >= t.least:
-                    found += self._long(t, words, pairs)
+                    before = _places_before(pairs) if before is None else before
+                    found += self._long(t, words, pairs, before)
         return found
 
     def _match(self, t: _Template, words: list[str], score: float, start: int, end: int) -> Iterator[Match]:
         # The title may stand just before what a long text shares with its template.
         first = max(0, start - 3) if t.long else start
+        if not t.long:
+            begin = start - t.order.index((words[start], words[start + 1]))
+            if not _DENIALS.isdisjoint(words[max(0, begin - 2) : start]):
+                return
+            # "BSD 3-Clause" is no mention of BSD without a version.
+            if words[end + 1] in _TELLING and re.fullmatch(r"\d{1,2}(\.\d+)?", "".join(words[end + 2 : end + 3])):
+                return
         if score >= self.threshold and telling(words[first : end + 2], t.size) == t.telling:
             yield Match(score * score * (end - start + 1 + t.size), score, t.name, start, end)
 
@@ -141,7 +148,7 @@ class Scanner:
         at = [i for i in range(low, high) if pairs[i] in t.pairs]
         for k, start in enumerate(at):
             own, shared, done, best = set(), set(), start, []
-            for i in at[k:]:
+            for i in at[k : k + t.most]:
                 if i - start >= t.most:
                     break
                 own.update(pairs[done : i + 1])
@@ -155,33 +162,19 @@ class Scanner:
                     yield match
                     break
 
-    def _long(self, t: _Template, words: list[str], pairs: list[tuple[str, str]]) -> Iterator[Match]:
-        """Windows where the template's pairs stand in about its own order."""
-        # Where the template would begin, by each pair that it has once.
-        begins = sorted(i - t.places[p][0] for i, p in enumerate(pairs) if len(t.places.get(p, ())) == 1)
-        slack, seen = max(8, len(t.order) // 4), set()
-        groups: dict[int, list[int]] = {}
-        for begin in begins:
-            groups.setdefault(begin // slack, []).append(begin)
-        for group, first in groups.items():
-            both = first + groups.get(group + 1, [])
-            if len(both) < t.least // 4:
-                continue
-            begin = both[len(both) // 2]
-            # The stretch with the largest sum of 2 - threshold for each shared pair and -threshold for others.
-            best, total, start, window = 0.0, 0.0, None, None
-            for i in range(max(0, begin - slack), min(len(pairs), begin + len(t.order) + slack)):
-                if any(abs(i - place - begin) <= slack for place in t.places.get(pairs[i], ())):
-                    start = i if total <= 0 else start
-                    total = max(total, 0.0) + 2 - self.threshold
-                    if total > best:
-                        best, window = total, (start, i)
-                else:
-                    total -= self.threshold
-            if window and window not in seen:
-                seen.add(window)
-                own = set(pairs[window[0] : window[1] + 1])
-                yield from self._match(t, words, 2 * len(own & t.pairs) / (len(own) + t.size), *window)
+    def _long(self, t: _Template, words: list[str], pairs: list[tuple[str, str]], before: np.ndarray) -> Iterator[Match]:
+        """The best window from every start that can reach the threshold, counted over all of its ends at once."""
+        shared = np.fromiter((p in t.pairs for p in pairs), bool, len(pairs))
+        so_far = np.concatenate([[0], np.cumsum(shared)])
+        at = np.flatnonzero(shared)
+        at = at[so_far[np.minimum(at + t.most, len(pairs))] - so_far[at] >= t.least]
+        for start in at.tolist():
+            window = slice(start, start + 2 * t.most)
+            new = before[window] < start  # pairs that the window doesn't have yet
+            own = np.cumsum(new)
+            score = 2 * np.cumsum(new & shared[window]) / (own + t.size)
+            end = int(np.argmax(score))
+            yield from self._match(t, words, float(score[end]), start, start + end)
 
     def scan(self, text: str) -> Mapping[str, float]:
         """Names of the licenses found, with their best coefficient.
@@ -199,6 +192,16 @@ class Scanner:
         return found
 
 
+def _places_before(pairs: list[tuple[str, str]]) -> np.ndarray:
+    """For each pair of a text, where it stood last, or -1."""
+    last: dict[tuple[str, str], int] = {}
+    before = np.full(len(pairs), -1)
+    for i, pair in enumerate(pairs):
+        before[i] = last.get(pair, -1)
+        last[pair] = i
+    return before
+
+
 def _around(places: list[int], reach: int, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of ``reach`` on both sides of sorted places; ranges that meet are one."""
     low = high = None

@@ -44,7 +44,7 @@ BLOCKS = 1 << 13
 #: Counters for each anchor, at least, so that few anchors meet by chance.
 ROOM = 32
 #: Entries that a task gathers before it hands them on.
-_GATHER = 8 << 20
+_GATHER = 4 << 20
 
 
 #: Finds what windows consist of: where each unit lies, and its hash.
@@ -105,14 +105,14 @@ def _sketch_entries(cells: np.ndarray, width: int) -> pa.RecordBatch:
     steps = np.diff(places, prepend=0)
     steps[first] = places[first]
     used = _place_bytes(width)
-    parts = np.split(steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :used], first[1:])
+    parts = np.split(steps.astype("<u2" if used == 2 else "<u4").view(np.uint8).reshape(len(steps), -1)[:, :used], first[1:])
     return pa.RecordBatch.from_pydict(
         {"block": pa.array(blocks, pa.int64()), "cells": pa.array([p.T.tobytes() for p in parts], pa.binary())}
     )
 
 
 def _place_bytes(width: int) -> int:
-    return ((width - 1).bit_length() + 7) // 8
+    return max(2, ((width - 1).bit_length() + 7) // 8)
 
 
 def _passed_one(parts: list[bytes], width: int) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from cohortlab.llm.license_notices import full_texts
 from cohortlab.llm.license_scan import LONG, TEMPLATES, THRESHOLD, Scanner, bigrams, license_matches, telling, words_of
 
@@ -68,3 +71,51 @@ def test_notices_between_other_words():
         "The rights of the public and the license to use the land were discussed under the old law.": [],
     }.items():
         assert sorted(scanner.scan(text)) == names, text[:200]
+
+
+def test_choices_and_denials():
+    scanner = Scanner(TEMPLATES + full_texts(), THRESHOLD)
+    for text, names in {
+        "MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Dual-licensed under MIT and GPL-2.0": ["GPL-2.0-only", "MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: BSD-3-Clause OR GPL-2.0-or-later": ["BSD-3-Clause", "GPL-2.0-or-later"],
+        "Triple license: MPL 1.1/GPL 2.0/LGPL 2.1": ["GPL-2.0-only", "LGPL-2.1-only", "MPL-1.1"],
+        "Licensed under the EUPL": ["EUPL"],
+        "This software is NOT released under the MIT License.": [],
+        "It isn't licensed under the GPL.": [],
+        "Comanche and Apache lived here. Ein Haus mit Garten oder mit Hof.": [],
+    }.items():
+        assert sorted(scanner.scan(text)) == names, text
+
+
+def test_long_texts_equal_all_windows():
+    """Full license texts with words left out, changed, repeated and moved."""
+    rng = random.Random(1)
+    texts = {n: t for n, t in full_texts() if n in ("MIT", "BSD-3-Clause", "ISC", "Zlib")}
+    for name, text in texts.items():
+        scanner, template = Scanner(((name, text),), THRESHOLD), bigrams(text)
+        assert len(template) > LONG
+        for changed in (0.0, 0.04, 0.09, 0.13):
+            words = [w if rng.random() >= changed else rng.choice(["", "other", w + " " + w]) for w in words_of(text)]
+            cut = rng.randint(0, len(words) // 3)
+            piece = words_of(" ".join([*["word"] * 5, *words[:-cut or None], "some more words", *words[-20:]]))
+            best = 0.0
+            for start in range(len(piece) - 1):
+                own, shared = set(), 0
+                for pair in zip(piece[start:], piece[start + 1 :], strict=False):
+                    shared += pair in template and pair not in own
+                    own.add(pair)
+                    best = max(best, 2 * shared / (len(own) + len(template)))
+            found = max((m.score for m in scanner.matches(" ".join(piece))), default=None)
+            assert found == (best if best >= THRESHOLD else None), (name, changed)
+
+
+def test_time_grows_with_the_text():
+    scanner = Scanner(TEMPLATES + full_texts(), THRESHOLD)
+    seconds = []
+    for times in (1500, 6000):
+        started = time.process_time()
+        assert sorted(scanner.scan("Released under the MIT License. All rights reserved. " * times)) == ["MIT", "all-rights-reserved"]
+        seconds.append(time.process_time() - started)
+    assert seconds[1] < 10 * seconds[0]
