@@ -85,9 +85,10 @@ def windowed(column: pa.Array, window: int, units: Units = by_words, anchor: int
 
 
 def _cells(anchors: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
-    """The counters of each anchor, one in either half."""
-    half = np.uint64(counters // 2)
-    return (anchors % half).astype(np.int64), (W.mix(anchors + np.uint64(1)) % half + half).astype(np.int64)
+    """The counters of each anchor, one in either half; there are a power of two."""
+    half = counters // 2
+    other = anchors * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(65 - half.bit_length())
+    return (anchors & np.uint64(half - 1)).view(np.int64), other.view(np.int64) + half
 
 
 def _sketch_entries(cells: np.ndarray, width: int) -> pa.RecordBatch:
@@ -100,14 +101,14 @@ def _sketch_entries(cells: np.ndarray, width: int) -> pa.RecordBatch:
     more = np.zeros(len(cells), bool)
     more[2:] = cells[2:] == cells[:-2]
     cells = cells[~more]
-    blocks, first = np.unique(cells // width, return_index=True)
-    places = cells % width
+    places = cells & (width - 1)
+    first = np.flatnonzero(np.diff(cells - places, prepend=-1))
     steps = np.diff(places, prepend=0)
     steps[first] = places[first]
     used = _place_bytes(width)
     parts = np.split(steps.astype("<u2" if used == 2 else "<u4").view(np.uint8).reshape(len(steps), -1)[:, :used], first[1:])
     return pa.RecordBatch.from_pydict(
-        {"block": pa.array(blocks, pa.int64()), "cells": pa.array([p.T.tobytes() for p in parts], pa.binary())}
+        {"block": pa.array(cells[first] // width), "cells": pa.array([p.T.tobytes() for p in parts], pa.binary())}
     )
 
 
@@ -199,7 +200,7 @@ class Sketch:
 
     def repeated(self, anchors: np.ndarray) -> np.ndarray:
         """Whether each anchor may have been counted more than once."""
-        places = (c % self.size for c in _cells(anchors, self.counters))
+        places = (c & (self.size - 1) for c in _cells(anchors, self.counters))
         one, two = (self.bits[c >> 3] >> (7 - (c & 7)).astype(np.uint8) & 1 for c in places)
         return (one & two).astype(bool)
 
