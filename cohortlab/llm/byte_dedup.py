@@ -122,7 +122,7 @@ def _gather(sketch: Broadcast, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, GATHERED):
             ids, parts = batch["id"].to_numpy(), []
-            for s in windowed(batch["text"], LENGTH, by_bytes, ANCHOR):
+            for s in windowed(batch["text"], LENGTH, by_bytes, ANCHOR, unit_bytes=1):
                 if not len(s.starts):
                     continue
                 anchor, begin, end, whole = _contexts(s, sketch.value.repeated(s.anchors))
@@ -258,7 +258,7 @@ def repeated_bytes(docs: DataFrame, text: str = "text", id_column: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sizes, removed, spans, digests = [], [], [], []
-            for s in windowed(batch["text"], LENGTH, by_bytes, ANCHOR):
+            for s in windowed(batch["text"], LENGTH, by_bytes, ANCHOR, unit_bytes=1):
                 gone, at = _removed(s, sketch, batch["told"]), s.texts.offsets
                 opens = gone.copy()
                 opens[1:] &= ~gone[:-1]

@@ -37,6 +37,8 @@ from .frames import pieces
 WINDOW = 35
 #: Words in an anchor.
 ANCHOR = 20
+#: Units (words or bytes) in a slice of texts; arrays over them fit a core's cache.
+SLICE_UNITS = 1 << 15
 #: Bits that tell which counters passed one. Beyond so many counters, several share a bit.
 FILTER = 1 << 29
 #: Blocks of counters that are merged on their own.
@@ -69,10 +71,15 @@ class Slice:
     anchor_of: np.ndarray  # index into ``anchors`` for each window
 
 
-def windowed(column: pa.Array, window: int, units: Units = by_words, anchor: int = ANCHOR) -> Iterator[Slice]:
-    """Slices of a text column, cut into windows of ``window`` units each (words, unless told otherwise)."""
+def windowed(
+    column: pa.Array, window: int, units: Units = by_words, anchor: int = ANCHOR, unit_bytes: int = 6
+) -> Iterator[Slice]:
+    """Slices of a text column, cut into windows of ``window`` units each (words, unless told otherwise).
+
+    A unit has about ``unit_bytes``, which decides on the size of the slices.
+    """
     length = min(anchor, 1 + 2 * window // 3)
-    for texts in W.slices(column):
+    for texts in W.slices(column, SLICE_UNITS * unit_bytes):
         words, hashes = units(texts)
         starts = np.flatnonzero(W.whole_runs(words, window))
         runs = W.run_hashes(hashes, length)
@@ -142,7 +149,7 @@ def build_sketch(
 
     Tasks count their own part; counters are summed block by block on the
     executors. What reaches the driver has at most ``FILTER`` bits. A unit has
-    about ``unit_bytes``, which only decides on the number of counters.
+    about ``unit_bytes``, which decides on the number of counters.
     """
     # Of so many runs in a window, the least changes about every half of their number.
     counters = counters_for(texts, unit_bytes * (window - min(anchor, 1 + 2 * window // 3) + 2) / 2)
@@ -152,7 +159,7 @@ def build_sketch(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
         for batch in batches:
-            for s in windowed(batch["text"], window, units, anchor):
+            for s in windowed(batch["text"], window, units, anchor, unit_bytes):
                 gathered.extend(_cells(s.anchors, counters))
                 size += 2 * len(s.anchors)
                 if size > _GATHER:
