@@ -6,8 +6,9 @@ to look for the rarest one. Documents are joined with those rarest shingles
 only; the place of a match tells where the window would start, which must lie
 inside the document, and then every word of the window is compared.
 
-Benchmarks are small beside the corpus, but not without bound: they are
-indexed in blocks of limited size, each of which is held against all documents.
+Benchmarks are small beside the corpus, but not without bound: their distinct
+windows are found on Spark, where copies of an item fall together, and indexed in
+blocks of limited size, each of which is held against all documents.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..operators.lineage import materialize
@@ -30,8 +31,8 @@ from .frames import pieces
 WINDOW = 13
 #: Words in a shingle; shorter windows are one shingle.
 SHINGLE = 3
-#: Characters of benchmark text that are indexed, sent to the executors and searched at a time.
-BLOCK_CHARS = 32 << 20
+#: Windows that are indexed, sent to the executors and searched at a time.
+BLOCK = 1 << 19
 #: A document counts as contaminated from this part of its words on (1 in ...).
 LEAST_PART = 20
 
@@ -111,24 +112,36 @@ class Windows:
         return np.concatenate(starts), np.concatenate(windows)
 
 
-def windows_of(items: list[tuple[str | None, str]]) -> Windows | None:
-    """The distinct windows of items (id, text); None if no item has a word."""
-    found: dict[bytes, list[str]] = {}
-    for _, words, hashes in _hashed(pa.array([text for _, text in items], pa.large_string())):
-        for i in range(len(words.first) - 1):
-            own = hashes[words.first[i] : words.first[i + 1]]
-            for at in range(max(1, len(own) - WINDOW + 1) if len(own) else 0):
-                ids = found.setdefault(own[at : at + WINDOW].tobytes(), [])
-                if items[i][0] is not None:
-                    ids.append(items[i][0])
-        items = items[len(words.first) - 1 :]
-    if not found:
+def item_windows(items: DataFrame) -> DataFrame:
+    """The distinct windows of items (id, text): hashes of their words, and the ids that have each (window, ids)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            for texts, words, hashes in _hashed(batch["text"]):
+                windows, rows = [], []
+                for i in range(len(texts)):
+                    own = hashes[words.first[i] : words.first[i + 1]]
+                    if len(own):
+                        cuts = np.lib.stride_tricks.sliding_window_view(own, min(WINDOW, len(own)))
+                        windows += [w.tobytes() for w in cuts]
+                        rows += [texts.first_row + i] * len(cuts)
+                yield pa.RecordBatch.from_pydict({
+                    "window": pa.array(windows, pa.binary()), "id": batch["id"].take(pa.array(rows, pa.int64()))
+                })
+
+    found = items.mapInArrow(cut, "window binary, id string").distinct()
+    return found.groupBy("window").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+
+
+def windows_of(rows: list[Row]) -> Windows | None:
+    """Windows (window, ids) as a search takes them; None if there are none."""
+    if not rows:
         return None
-    matrix = np.zeros((len(found), WINDOW), np.uint64)
-    lengths = np.array([len(key) // 8 for key in found])
-    for i, key in enumerate(found):
-        matrix[i, : lengths[i]] = np.frombuffer(key, np.uint64)
-    return Windows(matrix, lengths, [sorted(set(ids)) for ids in found.values()])
+    matrix = np.zeros((len(rows), WINDOW), np.uint64)
+    lengths = np.array([len(row.window) // 8 for row in rows])
+    for i, row in enumerate(rows):
+        matrix[i, : lengths[i]] = np.frombuffer(row.window, np.uint64)
+    return Windows(matrix, lengths, [row.ids for row in rows])
 
 
 def shingle_counts(texts: DataFrame, windows: Windows) -> dict[int, int]:
@@ -195,11 +208,10 @@ def _searched(
     )
     texts = rows.select("text")
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.coalesce(item_text, F.lit("")).alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // BLOCK_CHARS
+    found = materialize(item_windows(items))
+    blocks = 1 + found.count() // BLOCK
     for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        windows = windows_of([(row.id, row.text) for row in own.collect()])
+        windows = windows_of(found.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).collect())
         if windows is not None:
             windows = windows.look_up_by(shingle_counts(texts, windows))
         if block:

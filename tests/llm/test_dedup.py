@@ -145,9 +145,9 @@ def test_near_duplicates(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(root.values()))
 
 
-@pytest.mark.parametrize("block", [40, 1 << 25])
+@pytest.mark.parametrize("block", [3, 1 << 19])
 def test_benchmark_overlap(spark, monkeypatch, block):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+    monkeypatch.setattr(decontamination, "BLOCK", block)
     rows = [*odd_texts(2, "aBbc"), (60, "x-y é a, b! c")]
     items = [(1, "a b"), (2, "c"), (3, "A a, a b"), (4, None), (None, "b b b"), (5, "!!"), (5, "c c"), (6, rows[3][1]), (7, rows[9][1])]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -212,3 +212,10 @@ def test_sketch_grows_with_the_corpus(spark, monkeypatch, filled):
     assert passed[-1].all() and passed[-2].all()
     lone = np.concatenate(passed[:-2])
     assert len(lone) > 0.8 * filled * size and lone.mean() < 0.05
+
+
+def test_copies_of_an_item_are_one_set_of_windows(spark):
+    item = " ".join(f"w{i}" for i in range(30))
+    items = spark.range(5000).selectExpr("'same' as id", f"'{item}' as text")
+    windows = decontamination.item_windows(items).collect()
+    assert len(windows) == 18 and {tuple(r.ids) for r in windows} == {("same",)}
