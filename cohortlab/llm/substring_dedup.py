@@ -25,6 +25,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -387,12 +388,14 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", id_column: str
     last = F.xxhash64("row").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     order = F.coalesce(F.col("id").cast("long"), last) if whole else F.xxhash64("id", "row")
     owned = source.select("row", "text", order.alias("owner"))
-    rows = owned.join(first_owners(owned.select("owner", "text"), sketch, window), "owner", "left").select("row", "text", "first")
+    first = first_owners(owned.select("owner", "text"), sketch, window)
+    # The text travels once, inside its row.
+    rows = owned.select("owner", "row").join(first, "owner", "left").select("row", "first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             cut: list[str | None] = []
-            for s in windowed(batch["text"], window):
+            for s in windowed(pc.struct_field(batch["row"], text), window):
                 removed = _later_words(s, sketch.value, batch["first"], window)
                 total = np.concatenate([[0], np.cumsum(removed)])[s.words.first]
                 cut += [_cut_out(s, i, removed) if n else None for i, n in enumerate(np.diff(total))]
